@@ -54,10 +54,13 @@ def _values() -> list[Column]:
 
 def _pick(candidates: DataFrame, priority: Column, latest: bool) -> DataFrame:
     """One row per (code, date): the candidate with the least (or greatest)
-    (priority, fetched_at, run_id); bar values break remaining ties so the
-    result is deterministic."""
+    (priority, fetched_at, run_id); the more complete row, then the bar
+    values, break remaining ties so the result is deterministic."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS + ["volume"]), F.lit(0))
+    # Fewer missing values win among otherwise tied rows.
+    completeness = -nulls if latest else nulls
     key = F.struct(priority.alias("p"), F.col("fetched_at").alias("f"), F.col("run_id").alias("r"),
-                   *_values(), "source")
+                   completeness.alias("n"), *_values(), "source")
     agg = F.max(key) if latest else F.min(key)
     return (candidates.groupBy("code", "date").agg(agg.alias("w"))
             .select("code", "date", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ["volume"]],

@@ -33,5 +33,6 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, out: str | Non
     omitted) and return the written table, which also cuts the lineage."""
     path = out or new_output_dir(spark, name)
     write_table(df, path, partition_by)
-    result = spark.read.parquet(path)
-    return result.select(*df.columns)
+    # Read back with the written schema: partition values (codes) must stay
+    # text with their leading zeros rather than be inferred as numbers.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
