@@ -52,7 +52,7 @@ def _values() -> list[Column]:
     return [F.col(c) for c in PRICE_COLUMNS + ["volume"]]
 
 
-def _pick(candidates: DataFrame, priority: Column, latest: bool) -> DataFrame:
+def pick_winners(candidates: DataFrame, priority: Column, latest: bool) -> DataFrame:
     """One row per (code, date): the candidate with the least (or greatest)
     (priority, fetched_at, run_id); the more complete row, then the bar
     values, break remaining ties so the result is deterministic."""
@@ -78,7 +78,7 @@ def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     cands = stored_candidates(stored).unionByName(download_candidates(downloads))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return _pick(cands, prio, latest=False)
+    return pick_winners(cands, prio, latest=False)
 
 
 def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     cands = stored_candidates(stored).unionByName(download_candidates(downloads))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return _pick(cands, prio, latest=True)
+    return pick_winners(cands, prio, latest=True)
 
 
 def bar_columns(bars: DataFrame) -> DataFrame:

@@ -154,6 +154,14 @@ def security_forecasts(history: DataFrame, code: str) -> DataFrame:
     return ranked.select("position", *HISTORY_COLUMNS)
 
 
+def most_forecast_code(history: DataFrame) -> str | None:
+    """The code with the most forecasts in ``history`` (ties: smallest)."""
+    top = (history.groupBy(code_of_ticker(F.col("symbol")).alias("code"))
+           .agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("code")).first())
+    return top["code"] if top else None
+
+
 def pct_error_quantiles(evaluation: DataFrame, levels=(0.5, 0.9, 0.99),
                         accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of pct_error (rank error at most 1/accuracy)."""

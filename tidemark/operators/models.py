@@ -43,7 +43,7 @@ def fit_classifier(train: DataFrame, features: list[str],
                         subsamplingRate=settings.row_sampling,
                         featureSubsetStrategy=str(settings.feature_sampling),
                         seed=settings.seed, lossType="logistic",
-                        checkpointInterval=settings.checkpoint_interval)
+                        checkpointInterval=settings.checkpoint_interval, cacheNodeIds=True)
     data = train.select(*features, F.col("target").cast("double").alias("target"))
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
 
@@ -56,7 +56,7 @@ def fit_regressor(train: DataFrame, features: list[str],
                        subsamplingRate=settings.row_sampling,
                        featureSubsetStrategy=str(settings.feature_sampling),
                        seed=settings.seed, lossType="squared",
-                       checkpointInterval=settings.checkpoint_interval)
+                       checkpointInterval=settings.checkpoint_interval, cacheNodeIds=True)
     data = train.select(*features, "target_return")
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
 

@@ -37,3 +37,38 @@ def security_detail(spark: SparkSession, tables: str, predictions: DataFrame) ->
     choice = bar_ops.best_price_source(u, stored, downloads)
     return detail.security_detail(u, choice, stored, downloads, predictions,
                                   led.latest_evaluation(evaluation(spark, tables)))
+
+
+def industry_weight_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Universe industries with the user's weight (1.0 when unset)."""
+    from pyspark.sql import functions as F
+    from tidemark.operators import universe as uni_ops
+    weights = F.broadcast(load(spark, tables, "industry_weights"))
+    inds = uni_ops.industry_list(universe(spark, tables))
+    return (inds.join(weights, "industry", "left")
+            .select("industry", "position", F.coalesce("weight", F.lit(1.0)).alias("weight")))
+
+
+def dashboard_job(spark: SparkSession, tables: str, out: str | None = None,
+                  predictions: str | None = None) -> DataFrame:
+    """Materialise every table the dashboard serves and return the cards.
+
+    Writes below ``out``: ``cards`` (watchlist cards of every session),
+    ``detail`` (per-security detail), ``accuracy`` (ledger accuracy summary),
+    ``ledger`` (reconciled forecasts, newest first) and ``industries`` (the
+    weighting list). ``predictions`` is the path of a scan's predictions;
+    without it the daily scan runs first with the trained models.
+    """
+    from tidemark.plans import jobs
+    from tidemark.plans.common import write_and_read, write_table
+    from tidemark.session import new_output_dir
+
+    out = out or new_output_dir(spark, "dashboard")
+    preds = (spark.read.parquet(predictions) if predictions
+             else jobs.daily_scan_job(spark, tables, f"{out}/scan"))
+    ev = evaluation(spark, tables)
+    write_table(security_detail(spark, tables, preds), f"{out}/detail")
+    write_table(led.accuracy_summary(ev), f"{out}/accuracy")
+    write_table(led.ledger_listing(ev), f"{out}/ledger")
+    write_table(industry_weight_table(spark, tables), f"{out}/industries")
+    return write_and_read(spark, watchlist_snapshot(spark, tables, preds), "cards", f"{out}/cards")

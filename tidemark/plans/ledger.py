@@ -68,9 +68,16 @@ def ledger_listing(spark: SparkSession, tables: str) -> DataFrame:
     return led.ledger_listing(evaluation(spark, tables))
 
 
-def security_forecasts(spark: SparkSession, tables: str, code: str) -> DataFrame:
-    """One security's recorded forecasts, newest target date first."""
-    return led.security_forecasts(forecast_history(spark, tables), code)
+def security_forecasts(spark: SparkSession, tables: str, code: str | None = None) -> DataFrame:
+    """One security's recorded forecasts, newest target date first.
+
+    Without a code, the security with the most recorded forecasts (ties: the
+    smallest code) is shown, as the dashboard opens on it.
+    """
+    history = forecast_history(spark, tables)
+    if code is None:
+        code = led.most_forecast_code(history)
+    return led.security_forecasts(history, code)
 
 
 def pct_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,19 +45,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder jobs write their tables and checkpoints below.
 
-    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory). Jobs write their tables and stream checkpoints below it, so the
-    folder must be visible to every executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    SparkContext's checkpoint directory). When neither is set, the SQL
+    warehouse directory is used and registered as the checkpoint directory,
+    so model training can checkpoint too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "(for example an object-store prefix) before running tidemark jobs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark-checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
