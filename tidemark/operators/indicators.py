@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import bound, ratio
 from tidemark.schemas import FEATURES, FEATURES_13, RETURN_BOUND
 
-BY_CODE = Window.partitionBy("code").orderBy("date")
+def by_code():
+    """Each security's bars in date order (the one window all features share)."""
+    return Window.partitionBy("code").orderBy("date")
 
 
 def trailing(n: int):
-    return BY_CODE.rowsBetween(-(n - 1), 0)
+    return by_code().rowsBetween(-(n - 1), 0)
 
 
 def full(fn, x: Column, n: int) -> Column:
@@ -31,7 +33,7 @@ def full(fn, x: Column, n: int) -> Column:
 
 def pct_change(x: Column, k: int) -> Column:
     """x / (x k rows back) - 1; null when the older value is 0 or null."""
-    return ratio(x, F.lag(x, k).over(BY_CODE)) - 1
+    return ratio(x, F.lag(x, k).over(by_code())) - 1
 
 
 def _positive_part(x: Column) -> Column:
@@ -50,7 +52,7 @@ def add_indicators(bars: DataFrame, industry_score: Column | None = None,
     """
     close = F.col("close")
     volume = F.col("volume").cast("double")
-    change = close - F.lag(close, 1).over(BY_CODE)
+    change = close - F.lag(close, 1).over(by_code())
     layer1 = bars.select(
         "*",
         full(F.avg, close, 5).alias("ma5"),
@@ -64,7 +66,7 @@ def add_indicators(bars: DataFrame, industry_score: Column | None = None,
         full(F.avg, _positive_part(change), 14).alias("_gain"),
         full(F.avg, _positive_part(-change), 14).alias("_loss"),
         ratio(volume, full(F.avg, volume, 20)).alias("volume_ratio"),
-        *([F.lead(close, 1).over(BY_CODE).alias("next_close")] if with_labels else []),
+        *([F.lead(close, 1).over(by_code()).alias("next_close")] if with_labels else []),
     )
     ret = F.col("return")
     rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio(F.col("_gain"), F.col("_loss")))
@@ -74,13 +76,13 @@ def add_indicators(bars: DataFrame, industry_score: Column | None = None,
         full(F.stddev_samp, ret, 20).alias("volatility20"),
         full(F.stddev_samp, ret, 5).alias("vol_5d"),
         full(F.stddev_samp, ret, 10).alias("vol_10d"),
-        (F.col("ma20") - F.lag("ma20", 1).over(BY_CODE)).alias("ma20_slope"),
-        (F.col("ma60") - F.lag("ma60", 1).over(BY_CODE)).alias("ma60_slope"),
+        (F.col("ma20") - F.lag("ma20", 1).over(by_code())).alias("ma20_slope"),
+        (F.col("ma60") - F.lag("ma60", 1).over(by_code())).alias("ma60_slope"),
         ratio(close - F.col("ma20"), F.col("ma20")).alias("ma20_gap"),
         ratio(close - F.col("ma60"), F.col("ma60")).alias("ma60_gap"),
     )
     layer3 = layer2.select(
-        "*", (F.col("rsi14") - F.lag("rsi14", 1).over(BY_CODE)).alias("rsi_trend"))
+        "*", (F.col("rsi14") - F.lag("rsi14", 1).over(by_code())).alias("rsi_trend"))
     score = industry_score if industry_score is not None else F.lit(1.0)
     out = layer3.select(
         "*",
@@ -118,7 +120,7 @@ def feature_table(bars: DataFrame) -> DataFrame:
 def next_day_labels(bars: DataFrame) -> DataFrame:
     """Next-bar direction and bounded return for every bar, before filtering."""
     close = F.col("close")
-    nxt = F.lead(close, 1).over(BY_CODE)
+    nxt = F.lead(close, 1).over(by_code())
     with_next = bars.select("code", "date", "close", nxt.alias("next_close"))
     return with_next.select(
         "code", "date", "next_close",
