@@ -29,10 +29,12 @@ def test_split_by_position_eleven_rows(spark):
 
 def test_split_fails_on_empty_side(spark):
     clean = spark.createDataFrame([("a", 1, day(0))], "code string, ordinal bigint, date date")
-    with pytest.raises(ds.EmptySplitError):
-        ds.split_by_position(clean)
-    with pytest.raises(ds.EmptySplitError):
-        ds.split_by_date(clean, "2000-01-01")
+    with pytest.raises(Exception, match="side empty"):
+        ds.split_by_position(clean).collect()
+    with pytest.raises(Exception, match="side empty"):
+        ds.split_by_date(clean, "2000-01-01").collect()
+    empty = clean.where("false")
+    assert ds.split_by_position(empty).count() == 0
 
 
 def test_active_features_resolution():

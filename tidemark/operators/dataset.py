@@ -70,39 +70,55 @@ def clean_dataset(dataset: DataFrame, active: list[str]) -> DataFrame:
             .withColumn("target_return", bound(F.col("target_return"), RETURN_BOUND)))
 
 
-class EmptySplitError(ValueError):
-    """A train/test split left one side empty."""
+def with_position_split(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """``clean`` plus its position in (ordinal, date) order and its split.
+
+    Positions are numbered per security in parallel and offset by the row
+    counts of the securities before it (a small table, one row per
+    security, which also yields the total), so no global window is needed.
+    The first floor(0.8 n) rows train, the rest test. The plan stays lazy: a
+    split that would leave a side empty raises when the rows are computed.
+    """
+    numbered = global_positions(clean, "ordinal", F.col("ordinal"), [F.col("date")],
+                                total="_total")
+    cut = F.floor(F.col("_total") * F.lit(train_fraction))
+    guarded = F.when((cut == 0) | (cut == F.col("_total")),
+                     F.raise_error(F.concat(F.lit("split leaves a side empty: rows="),
+                                            F.col("_total").cast("string"))))
+    return (numbered.withColumn("split", F.coalesce(
+        guarded.cast("string"),
+        F.when(F.col("position") <= cut, F.lit("train")).otherwise(F.lit("test"))))
+        .drop("_total"))
 
 
 def split_by_position(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """80/20 split by position in (ordinal, date) order.
+    """80/20 split by position in (ordinal, date) order: code, date,
+    position, split."""
+    return with_position_split(clean, train_fraction).select("code", "date", "position", "split")
 
-    Positions are numbered per security in parallel and offset by the row
-    counts of the securities before it, so no global window is needed. The
-    first floor(0.8 n) rows train. Fails when a side would be empty.
-    Columns: code, date, position, split.
-    """
-    n = clean.count()
-    cut = int(n * train_fraction)
-    if cut == 0 or n - cut == 0:
-        raise EmptySplitError(f"split of {n} rows leaves a side empty")
-    numbered = global_positions(clean.select("code", "ordinal", "date"), "ordinal",
-                                F.col("ordinal"), [F.col("date")])
-    return numbered.select("code", "date", "position",
-                           F.when(F.col("position") <= F.lit(cut), F.lit("train"))
-                           .otherwise(F.lit("test")).alias("split"))
+
+def with_date_split(clean: DataFrame, cutoff) -> DataFrame:
+    """``clean`` plus a split at ``cutoff``: earlier dates train. Side sizes
+    come from per-date counts (one row per date); a split that would leave a
+    side empty raises when the rows are computed."""
+    is_train = F.col("date") < F.lit(cutoff).cast("date")
+    per_day = clean.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
+    everywhere = Window.partitionBy()
+    sides = per_day.select(
+        "date",
+        F.sum(F.when(is_train, F.col("_n")).otherwise(0)).over(everywhere).alias("_train"),
+        F.sum(F.when(is_train, 0).otherwise(F.col("_n"))).over(everywhere).alias("_test"))
+    guarded = F.when((F.col("_train") == 0) | (F.col("_test") == 0),
+                     F.raise_error(F.lit(f"cut-off {cutoff} leaves a side empty")))
+    return (clean.join(F.broadcast(sides), "date")
+            .withColumn("split", F.coalesce(guarded.cast("string"),
+                                            F.when(is_train, F.lit("train")).otherwise(F.lit("test"))))
+            .drop("_train", "_test"))
 
 
 def split_by_date(clean: DataFrame, cutoff) -> DataFrame:
-    """Rows dated before ``cutoff`` train, the rest test. Fails when a side
-    would be empty."""
-    is_train = F.col("date") < F.lit(cutoff).cast("date")
-    sides = clean.agg(F.count_if(is_train).alias("train"),
-                      F.count_if(~is_train).alias("test")).first()
-    if not sides["train"] or not sides["test"]:
-        raise EmptySplitError(f"cut-off {cutoff} leaves a side empty: {sides.asDict()}")
-    return clean.select("code", "date",
-                        F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    """Split at a cut-off date: code, date, split."""
+    return with_date_split(clean, cutoff).select("code", "date", "split")
 
 
 def forward_returns(dataset: DataFrame, carry: list[str] = ()) -> DataFrame:

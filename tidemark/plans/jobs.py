@@ -73,8 +73,7 @@ def _training_frames(spark: SparkSession, tables: str):
 
 
 def _with_split(clean: DataFrame) -> DataFrame:
-    split = ds.split_by_position(clean)
-    return clean.join(split.select("code", "date", "split"), ["code", "date"])
+    return ds.with_position_split(clean).drop("position")
 
 
 def model_train_job(spark: SparkSession, tables: str, out: str | None = None,

@@ -166,7 +166,8 @@ def dataset_clean(spark: SparkSession, tables: str, out: str | None = None) -> D
     return write_and_read(spark, ds.clean_dataset(data, active), "dataset_clean", out)
 
 
-def _clean(spark, tables):
+def clean_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned labelled dataset (not written)."""
     data = dataset(spark, tables)
     active, _ = ds.resolve_active_features(data.columns)
     return ds.clean_dataset(data, active)
@@ -174,12 +175,12 @@ def _clean(spark, tables):
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     """80/20 split of the cleaned dataset in listing-then-date order."""
-    return ds.split_by_position(_clean(spark, tables))
+    return ds.split_by_position(clean_dataset(spark, tables))
 
 
 def train_test_split_by_date(spark: SparkSession, tables: str, cutoff: str = "2026-01-01") -> DataFrame:
     """Split of the cleaned dataset at a cut-off date."""
-    return ds.split_by_date(_clean(spark, tables), cutoff)
+    return ds.split_by_date(clean_dataset(spark, tables), cutoff)
 
 
 def forward_returns(spark: SparkSession, tables: str) -> DataFrame:
