@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.codes import code_of_ticker
 from tidemark.functions.dates import iso_date
 from tidemark.functions.numeric import finite_or_null
+from tidemark.functions.text import strip_ws
 from tidemark.schemas import BAR_COLUMNS
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -41,33 +42,43 @@ def stored_candidates(stored: DataFrame) -> DataFrame:
             .where(F.col("date").isNotNull()))
 
 
-def download_candidates(downloads: DataFrame) -> DataFrame:
-    """Download rows with a date, keyed by the code of their ticker."""
-    return (downloads.where(F.col("date").isNotNull())
-            .select(code_of_ticker(F.col("ticker")).alias("code"), "date", *_clean_prices(),
-                    "volume", F.lit(SOURCE_DOWNLOAD).alias("source"), "fetched_at", "run_id"))
-
-
 def _values() -> list[Column]:
     return [F.col(c) for c in PRICE_COLUMNS + ["volume"]]
 
 
-def pick_winners(candidates: DataFrame, priority: Column, latest: bool) -> DataFrame:
-    """One row per (code, date): the candidate with the least (or greatest)
-    (priority, fetched_at, run_id); the more complete row, then the bar
-    values, break remaining ties so the result is deterministic."""
+def pick_winners(candidates: DataFrame, priority: Column, latest: bool,
+                 keys: tuple[str, str] = ("code", "date")) -> DataFrame:
+    """One row per key (code, date): the candidate with the least (or
+    greatest) (priority, fetched_at, run_id); the more complete row, then
+    the bar values, break remaining ties so the result is deterministic."""
     nulls = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS + ["volume"]), F.lit(0))
     # Fewer missing values win among otherwise tied rows.
     completeness = -nulls if latest else nulls
     key = F.struct(priority.alias("p"), F.col("fetched_at").alias("f"), F.col("run_id").alias("r"),
                    completeness.alias("n"), *_values(), "source")
     agg = F.max(key) if latest else F.min(key)
-    return (candidates.groupBy("code", "date").agg(agg.alias("w"))
-            .select("code", "date", *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ["volume"]],
+    return (candidates.groupBy(*keys).agg(agg.alias("w"))
+            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ["volume"]],
                     F.col("w.source").alias("source"), F.col("w.f").alias("fetched_at"),
                     F.col("w.r").alias("run_id")))
 
 
+def download_winners(downloads: DataFrame, latest: bool) -> DataFrame:
+    """Per (code, date) candidates from downloads, reduced per raw ticker first.
+
+    Rows are first reduced to the earliest (or latest) row per (ticker as
+    written, date), a partial aggregate that collapses a hot ticker's many
+    re-downloads map-side; deriving the code from the ticker then runs once
+    per reduced row instead of once per downloaded row.
+    """
+    rows = (downloads.where(F.col("date").isNotNull())
+            .select("ticker", "date", *_clean_prices(), "volume",
+                    F.lit(SOURCE_DOWNLOAD).alias("source"), "fetched_at", "run_id"))
+    per_ticker = pick_winners(rows, F.lit(1), latest, keys=("ticker", "date"))
+    return per_ticker.select(code_of_ticker(F.col("ticker")).alias("code"),
+                             *[c for c in per_ticker.columns if c != "ticker"])
+
+
 def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """Bar table where the first-seen bar wins.
 
@@ -76,7 +87,7 @@ def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     downloads restate it. Arrival order does not matter. Columns: the bar
     columns plus provenance (source, fetched_at, run_id).
     """
-    cands = stored_candidates(stored).unionByName(download_candidates(downloads))
+    cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=False))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
     return pick_winners(cands, prio, latest=False)
 
@@ -87,7 +98,7 @@ def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     The latest download carrying a date (greatest fetched_at, then run_id)
     wins; a valid stored row fills dates no download carries.
     """
-    cands = stored_candidates(stored).unionByName(download_candidates(downloads))
+    cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=True))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
     return pick_winners(cands, prio, latest=True)
 
@@ -127,11 +138,9 @@ def bar_conflicts(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     stored_rows = (stored_candidates(stored)
                    .groupBy("code", "date").agg(F.min(F.struct(*_values())).alias("s"))
                    .select("code", "date", F.col("s.close").alias("stored_close")))
-    latest = (download_candidates(downloads)
-              .groupBy("code", "date")
-              .agg(F.max(F.struct("fetched_at", "run_id", *_values())).alias("w"))
-              .select("code", "date", F.col("w.close").alias("latest_close"),
-                      F.col("w.fetched_at").alias("latest_fetched_at")))
+    latest = (pick_winners(download_winners(downloads, latest=True), F.lit(1), latest=True)
+              .select("code", "date", F.col("close").alias("latest_close"),
+                      F.col("fetched_at").alias("latest_fetched_at")))
     joined = stored_rows.join(latest, ["code", "date"])
     return (joined.where(F.col("stored_close").isNotNull() & F.col("latest_close").isNotNull()
                          & (F.col("stored_close") != F.col("latest_close")))
@@ -142,13 +151,14 @@ def bar_conflicts(stored: DataFrame, downloads: DataFrame) -> DataFrame:
 def latest_runs(downloads: DataFrame, tickers: DataFrame) -> DataFrame:
     """Latest download run (greatest fetched_at, then run_id) per ticker.
 
-    ``tickers`` (one ``ticker`` column, e.g. the universe's) restricts the
-    result to known tickers; it is bounded by the universe and broadcast.
+    Runs are first reduced per ticker as written (a partial aggregate), then
+    trimmed and restricted to ``tickers`` (one ``ticker`` column, e.g. the
+    universe's, bounded by the code space and broadcast).
     """
-    runs = (downloads.select(F.regexp_replace(F.col("ticker"), r"(?U)^\s+|\s+$", "").alias("ticker"),
-                             "fetched_at", "run_id")
-            .join(F.broadcast(tickers.select("ticker")), "ticker"))
-    return (runs.groupBy("ticker").agg(F.max(F.struct("fetched_at", "run_id")).alias("w"))
+    per_raw = downloads.groupBy("ticker").agg(F.max(F.struct("fetched_at", "run_id")).alias("w"))
+    trimmed = (per_raw.select(strip_ws(F.col("ticker")).alias("ticker"), "w")
+               .join(F.broadcast(tickers.select("ticker")), "ticker"))
+    return (trimmed.groupBy("ticker").agg(F.max("w").alias("w"))
             .select("ticker", F.col("w.fetched_at").alias("fetched_at"), F.col("w.run_id").alias("run_id")))
 
 

@@ -23,9 +23,12 @@ from tidemark.schemas import HISTORY_COLUMNS, PREDICTION_COLUMNS, RETURN_BOUND
 
 
 def downloaded_tickers(downloads: DataFrame) -> DataFrame:
-    """Distinct trimmed tickers that returned at least one dated bar."""
-    return (downloads.where(F.col("date").isNotNull())
-            .select(strip_ws(F.col("ticker")).alias("ticker")).distinct())
+    """Distinct trimmed tickers that returned at least one dated bar.
+
+    Tickers are de-duplicated as written first, so trimming runs once per
+    distinct ticker rather than once per downloaded row."""
+    raw = downloads.where(F.col("date").isNotNull()).select("ticker").distinct()
+    return raw.select(strip_ws(F.col("ticker")).alias("ticker")).distinct()
 
 
 def scan_rows(latest: DataFrame, universe: DataFrame, downloads: DataFrame) -> DataFrame:

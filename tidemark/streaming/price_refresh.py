@@ -25,7 +25,7 @@ CANDIDATE_COLUMNS = ["code", "date", "open", "high", "low", "close", "volume",
 
 def batch_candidates(batch: DataFrame) -> DataFrame:
     """One first-seen candidate per (code, date) from one download batch."""
-    cands = bar_ops.download_candidates(batch)
+    cands = bar_ops.download_winners(batch, latest=False)
     return bar_ops.pick_winners(cands, F.lit(1), latest=False).select(*CANDIDATE_COLUMNS)
 
 
