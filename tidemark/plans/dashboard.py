@@ -7,14 +7,18 @@ take that table as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import detail
 from tidemark.operators import ledger as led
+from tidemark.operators import universe as uni_ops
 from tidemark.operators import watchlist as wl
-from tidemark.plans.common import load
+from tidemark.plans import jobs
+from tidemark.plans.common import load, write_and_read, write_table
 from tidemark.plans.ledger import evaluation
 from tidemark.plans.market import universe
+from tidemark.session import new_output_dir
 
 
 def watchlist_state(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,9 +44,8 @@ def security_detail(spark: SparkSession, tables: str, predictions: DataFrame) ->
 
 
 def industry_weight_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Universe industries with the user's weight (1.0 when unset)."""
-    from pyspark.sql import functions as F
-    from tidemark.operators import universe as uni_ops
+    """Universe industries with the user's weight (1.0 when unset); the
+    weights table has one row per industry and is broadcast."""
     weights = F.broadcast(load(spark, tables, "industry_weights"))
     inds = uni_ops.industry_list(universe(spark, tables))
     return (inds.join(weights, "industry", "left")
@@ -59,10 +62,6 @@ def dashboard_job(spark: SparkSession, tables: str, out: str | None = None,
     weighting list). ``predictions`` is the path of a scan's predictions;
     without it the daily scan runs first with the trained models.
     """
-    from tidemark.plans import jobs
-    from tidemark.plans.common import write_and_read, write_table
-    from tidemark.session import new_output_dir
-
     out = out or new_output_dir(spark, "dashboard")
     preds = (spark.read.parquet(predictions) if predictions
              else jobs.daily_scan_job(spark, tables, f"{out}/scan"))
