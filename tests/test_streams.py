@@ -134,13 +134,15 @@ def test_watchlist_stream_with_late_events(spark, scratch, medium):
 
 
 def test_watchlist_state_helpers():
-    codes = wl_stream.apply_events({}, {"code": ["a", "b", "a"], "action": ["add", "add", "remove"],
-                                        "t": [1, 2, 3], "event_id": [1, 2, 3]})
-    assert wl_stream.pinned_list(codes) == ["b"]
-    codes = wl_stream.apply_events(codes, {"code": ["a", "a"], "action": ["add", "add"],
-                                           "t": [5, 4], "event_id": [5, 4]})
-    assert wl_stream.pinned_list(codes) == ["b", "a"]
-    assert min(codes["a"]["a"]) == [4, 4]
+    state = wl_stream.apply_events({}, {"action": ["add", "remove"], "t": [1, 3], "event_id": [1, 3]})
+    assert wl_stream.pinned_at(state) is None
+    # Adds arriving out of order after the remove; the earliest one pins.
+    state = wl_stream.apply_events(state, {"action": ["add", "add", "add"], "t": [5, 4, 4],
+                                           "event_id": [5, 4, 4]})
+    assert wl_stream.pinned_at(state) == [4, 4] and len(state["a"]) == 2
+    # A late remove between the two adds: the later add now pins.
+    state = wl_stream.apply_events(state, {"action": ["remove"], "t": [4], "event_id": [9]})
+    assert wl_stream.pinned_at(state) == [5, 5]
 
 
 @pytest.mark.parametrize("in_fetch_order", [True, False])

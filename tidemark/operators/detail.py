@@ -24,9 +24,13 @@ def security_detail(universe: DataFrame, choice: DataFrame, stored: DataFrame,
     runs = latest_runs(downloads, universe.select("ticker"))
     bars = chosen_source_bars(choice_t, stored, downloads, runs)
     latest = latest_rows(feature_table(bars).select("code", "date", "close", "ma20", "ma60", "rsi14"))
-    pred = F.broadcast(predictions.select("code", "prob_up", "pred_return"))
-    ev = F.broadcast(latest_eval.select("code", F.col("direction_correct").alias("last_direction_correct"),
-                                        F.col("abs_error").alias("last_abs_error")))
+    listed = F.broadcast(universe.select("code"))
+    # Both sides are cut to listed codes, which bounds them before broadcast.
+    pred = F.broadcast(predictions.join(listed, "code", "left_semi")
+                       .select("code", "prob_up", "pred_return"))
+    ev = F.broadcast(latest_eval.join(listed, "code", "left_semi")
+                     .select("code", F.col("direction_correct").alias("last_direction_correct"),
+                             F.col("abs_error").alias("last_abs_error")))
     out = (universe.select("code").join(choice.select("code", "source"), "code", "left")
            .join(latest, "code", "left").join(pred, "code", "left").join(ev, "code", "left"))
     return out.select(

@@ -48,9 +48,13 @@ def watchlist_snapshot(state: DataFrame, universe: DataFrame, predictions: DataF
     the latest reconciliation. Every side but the watchlist is keyed by code
     and bounded by the universe, so each is broadcast."""
     uni = F.broadcast(universe.select("code", "name", "industry"))
-    pred = F.broadcast(predictions.select("code", "prob_up", "pred_return", "signal"))
+    pred = F.broadcast(predictions.join(F.broadcast(universe.select("code")), "code", "left_semi")
+                       .select("code", "prob_up", "pred_return", "signal"))
     w = F.broadcast(weights.select("industry", F.col("weight").alias("_w")))
-    ev = F.broadcast(latest_eval.select("code", F.col("direction_correct").alias("last_direction_correct"),
+    # Ledger codes come from free-text symbols; keeping listed codes bounds
+    # this side by the universe before it is broadcast.
+    listed_eval = latest_eval.join(F.broadcast(universe.select("code")), "code", "left_semi")
+    ev = F.broadcast(listed_eval.select("code", F.col("direction_correct").alias("last_direction_correct"),
                                         F.col("abs_error").alias("last_abs_error")))
     out = (state.join(uni, "code", "left").join(pred, "code", "left")
            .join(w, "industry", "left").join(ev, "code", "left"))

@@ -26,6 +26,8 @@ def forecast_record_job(spark: SparkSession, tables: str, out: str | None = None
     win their keys. The result is written to ``out`` (a new version, so the
     table being read is never overwritten) and returned.
     """
+    if history and out and history.rstrip("/") == out.rstrip("/"):
+        raise ValueError("write the upserted history to a new path, not over the one being read")
     incoming = forecast_history(spark, tables)
     merged = incoming
     if history:
@@ -43,6 +45,8 @@ def forecast_evaluation_job(spark: SparkSession, tables: str, out: str | None =
                             ledger: str | None = None) -> DataFrame:
     """Reconcile pending forecasts with the close on their target date and
     upsert the evaluation ledger; evaluated keys are never revised."""
+    if ledger and out and ledger.rstrip("/") == out.rstrip("/"):
+        raise ValueError("write the upserted ledger to a new path, not over the one being read")
     current = spark.read.parquet(ledger).select(*EVALUATION_COLUMNS) if ledger else None
     merged = led.reconcile(forecast_history(spark, tables), bars(spark, tables), current)
     return write_and_read(spark, merged, "evaluation", out)
