@@ -151,3 +151,22 @@ def test_ledger_replay_brute_force(spark, request, which):
 
 def test_history_columns(spark, small):
     assert plans.forecast_history(spark, small).columns == HISTORY_COLUMNS
+
+
+def test_record_and_evaluation_jobs_upsert_and_rerun(spark, small, scratch):
+    first = plans.forecast_record_job(spark, small, f"{scratch}/h1")
+    again = plans.forecast_record_job(spark, small, f"{scratch}/h2", history=f"{scratch}/h1")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    with pytest.raises(ValueError):
+        plans.forecast_record_job(spark, small, f"{scratch}/h1", history=f"{scratch}/h1")
+    ev1 = plans.forecast_evaluation_job(spark, small, f"{scratch}/e1")
+    ev2 = plans.forecast_evaluation_job(spark, small, f"{scratch}/e2", ledger=f"{scratch}/e1")
+    assert sorted(map(tuple, ev2.collect())) == sorted(map(tuple, ev1.collect()))
+
+
+def test_price_refresh_rerun_writes_the_same_table(spark, small, scratch):
+    a = sorted(map(tuple, market.price_refresh_job(spark, small, f"{scratch}/bars").collect()))
+    b = sorted(map(tuple, market.price_refresh_job(spark, small, f"{scratch}/bars").collect()))
+    assert a == b
+    codes = {r["code"] for r in spark.read.parquet(f"{scratch}/bars").select("code").distinct().collect()}
+    assert len(codes) > 0

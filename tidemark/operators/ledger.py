@@ -51,7 +51,8 @@ def forecast_history(log: DataFrame) -> DataFrame:
 
 def upsert_new_wins(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """Existing rows whose key is not in ``incoming``, plus all of ``incoming``."""
-    return existing.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
+    kept = existing.join(incoming.select(*key), key, "left_anti").select(*existing.columns)
+    return kept.unionByName(incoming)
 
 
 def upsert_keep_existing(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
