@@ -97,7 +97,8 @@ def reconcile(history: DataFrame, bars: DataFrame, ledger: DataFrame | None = No
 
 
 def pending_forecasts(history: DataFrame, evaluation: DataFrame) -> DataFrame:
-    return history.join(evaluation.select(*KEY), KEY, "left_anti")
+    """History rows whose key has no evaluation yet."""
+    return history.join(evaluation.select(*KEY), KEY, "left_anti").select(*history.columns)
 
 
 def accuracy_summary(evaluation: DataFrame) -> DataFrame:
