@@ -1,6 +1,5 @@
 """Listing pages to rows and universe, against a plain-Python parser."""
 
-import html
 import re
 from html.parser import HTMLParser
 

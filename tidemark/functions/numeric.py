@@ -24,11 +24,6 @@ def bound(x: Column, limit: float) -> Column:
             .otherwise(x))
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round to a number of decimals, halves away from zero."""
-    return F.round(x, digits)
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den, null when den is 0 or either side is null."""
     return F.try_divide(num.cast("double"), den.cast("double"))

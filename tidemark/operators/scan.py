@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.codes import code_of_ticker
 from tidemark.functions.dates import next_weekday
 from tidemark.functions.formatting import num_text, pct_text, security_label
 from tidemark.functions.numeric import bound
@@ -154,6 +153,3 @@ def scan_forecasts(predictions: DataFrame, run_date) -> DataFrame:
         F.col("pred_price").alias("predicted_close"),
         *forecast_fields(F.col("close"), F.col("pred_price"))).select(*HISTORY_COLUMNS)
 
-
-def symbol_code(symbol: Column) -> Column:
-    return code_of_ticker(symbol)
