@@ -79,6 +79,17 @@ def download_winners(downloads: DataFrame, latest: bool) -> DataFrame:
                              *[c for c in per_ticker.columns if c != "ticker"])
 
 
+def by_code(candidates: DataFrame) -> DataFrame:
+    """Hash-partition already reduced candidates by code.
+
+    Candidates reach this point reduced to about one row per (ticker, date),
+    so a code's partition holds at most a few rows per trading day. The
+    (code, date) merge and the per-code indicator windows downstream both
+    reuse this partitioning, saving a shuffle each.
+    """
+    return candidates.repartition("code")
+
+
 def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """Bar table where the first-seen bar wins.
 
@@ -89,7 +100,7 @@ def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=False))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return pick_winners(cands, prio, latest=False)
+    return pick_winners(by_code(cands), prio, latest=False)
 
 
 def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -100,7 +111,7 @@ def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=True))
     prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return pick_winners(cands, prio, latest=True)
+    return pick_winners(by_code(cands), prio, latest=True)
 
 
 def bar_columns(bars: DataFrame) -> DataFrame:

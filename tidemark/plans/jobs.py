@@ -83,9 +83,10 @@ def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
     return the metrics row.
 
     Layout below ``out``: ``dataset_clean/``, ``models/`` and ``metrics/``.
+    Without ``out`` the set is saved where ``trained_models`` looks for the
+    models of these inputs and settings, so later jobs reuse it.
     """
-    out = out or new_output_dir(spark, "model")
-    checkpoint_root(spark)
+    out = out or model_folder(spark, tables, settings)
     clean, active, missing = _training_frames(spark, tables)
     write_table(clean, f"{out}/dataset_clean")
     clean = spark.read.schema(clean.schema).parquet(f"{out}/dataset_clean")
@@ -122,11 +123,16 @@ def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
     return write_and_read(spark, record, "metrics", f"{out}/metrics")
 
 
+def model_folder(spark: SparkSession, tables: str, settings: mdl.TreeSettings) -> str:
+    """Where the model set trained on these inputs with these settings lives."""
+    return f"{checkpoint_root(spark)}/tidemark/model-{_input_fingerprint(spark, tables, settings)}"
+
+
 def trained_models(spark: SparkSession, tables: str,
                    settings: mdl.TreeSettings = mdl.TreeSettings()) -> tuple[str, mdl.ModelSet]:
     """The saved model set for these inputs and settings, training it first
     when no complete set exists. Returns the job folder and the models."""
-    folder = f"{checkpoint_root(spark)}/tidemark/model-{_input_fingerprint(spark, tables, settings)}"
+    folder = model_folder(spark, tables, settings)
     try:
         models = mdl.load_models(spark, f"{folder}/models")
         spark.read.parquet(f"{folder}/metrics").schema

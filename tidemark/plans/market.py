@@ -74,7 +74,7 @@ def price_refresh_job(spark: SparkSession, tables: str, out: str | None = None)
     """Merge stored history with every download batch and write the bar
     table partitioned by code (provenance columns included). Rerunning, or
     rerunning after a stop, writes the same table."""
-    merged = bars_with_source(spark, tables).repartition("code")
+    merged = bars_with_source(spark, tables)
     written = write_and_read(spark, merged, "bars", out, partition_by=["code"])
     return written.select(*BAR_COLUMNS)
 
@@ -82,8 +82,7 @@ def price_refresh_job(spark: SparkSession, tables: str, out: str | None = None)
 def bars_latest_wins(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Bar table restated by the latest download, written partitioned by code."""
     merged = bar_ops.merge_latest(_stored(spark, tables), _downloads(spark, tables))
-    written = write_and_read(spark, merged.repartition("code"), "bars_latest", out,
-                             partition_by=["code"])
+    written = write_and_read(spark, merged, "bars_latest", out, partition_by=["code"])
     return written.select(*BAR_COLUMNS)
 
 
