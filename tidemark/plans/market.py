@@ -149,8 +149,9 @@ def dataset(spark: SparkSession, tables: str) -> DataFrame:
 def feature_build_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Compute features and labels for every security and write the
     labelled dataset, one folder of feature rows per security."""
-    data = dataset(spark, tables).repartition("code")
-    return write_and_read(spark, data, "dataset", out, partition_by=["code"])
+    # The dataset is already hash-partitioned by code (its windows), so each
+    # task writes whole securities: one file per security folder.
+    return write_and_read(spark, dataset(spark, tables), "dataset", out, partition_by=["code"])
 
 
 def active_features(spark: SparkSession, tables: str) -> DataFrame:
