@@ -70,4 +70,6 @@ def listing_rows(pages: DataFrame) -> DataFrame:
         F.regexp_extract(code_name, _CODE_NAME, 1).alias("code"),
         strip_ws(F.regexp_extract(code_name, _CODE_NAME, 2)).alias("name"),
         F.coalesce(industry, F.lit("")).alias("industry_raw"))
-    return parsed.where(F.col("code").rlike(r"(?U)^\d{4}$") & (F.col("name") != ""))
+    # The code is the cell's leading digit run, so four characters means
+    # four digits.
+    return parsed.where((F.length("code") == 4) & (F.col("name") != ""))
