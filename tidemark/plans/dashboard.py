@@ -17,7 +17,7 @@ from tidemark.operators import watchlist as wl
 from tidemark.plans import jobs
 from tidemark.plans.common import load, write_and_read, write_table
 from tidemark.plans.ledger import evaluation
-from tidemark.plans.market import universe
+from tidemark.plans.market import checkpointed_bars, universe
 from tidemark.session import new_output_dir
 
 
@@ -26,21 +26,23 @@ def watchlist_state(spark: SparkSession, tables: str) -> DataFrame:
     return wl.watchlist_state(load(spark, tables, "pin_events"), universe(spark, tables))
 
 
-def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame) -> DataFrame:
+def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame,
+                       bar_table: DataFrame | None = None) -> DataFrame:
     """Card data for every pinned security of every session."""
     return wl.watchlist_snapshot(watchlist_state(spark, tables), universe(spark, tables),
                                  predictions, load(spark, tables, "industry_weights"),
-                                 led.latest_evaluation(evaluation(spark, tables)))
+                                 led.latest_evaluation(evaluation(spark, tables, bar_table)))
 
 
-def security_detail(spark: SparkSession, tables: str, predictions: DataFrame) -> DataFrame:
+def security_detail(spark: SparkSession, tables: str, predictions: DataFrame,
+                    bar_table: DataFrame | None = None) -> DataFrame:
     """Detail view for every security from its best price source."""
     u = universe(spark, tables)
     stored = load(spark, tables, "stored_bars")
     downloads = load(spark, tables, "bar_downloads")
     choice = bar_ops.best_price_source(u, stored, downloads)
     return detail.security_detail(u, choice, stored, downloads, predictions,
-                                  led.latest_evaluation(evaluation(spark, tables)))
+                                  led.latest_evaluation(evaluation(spark, tables, bar_table)))
 
 
 def industry_weight_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,9 +67,11 @@ def dashboard_job(spark: SparkSession, tables: str, out: str | None = None,
     out = out or new_output_dir(spark, "dashboard")
     preds = (spark.read.parquet(predictions) if predictions
              else jobs.daily_scan_job(spark, tables, f"{out}/scan"))
-    ev = evaluation(spark, tables)
-    write_table(security_detail(spark, tables, preds), f"{out}/detail")
+    merged = checkpointed_bars(spark, tables)
+    ev = evaluation(spark, tables, merged)
+    write_table(security_detail(spark, tables, preds, merged), f"{out}/detail")
     write_table(led.accuracy_summary(ev), f"{out}/accuracy")
     write_table(led.ledger_listing(ev), f"{out}/ledger")
     write_table(industry_weight_table(spark, tables), f"{out}/industries")
-    return write_and_read(spark, watchlist_snapshot(spark, tables, preds), "cards", f"{out}/cards")
+    return write_and_read(spark, watchlist_snapshot(spark, tables, preds, merged), "cards",
+                          f"{out}/cards")

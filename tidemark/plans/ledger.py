@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ledger as led
 from tidemark.plans.common import load, write_and_read
-from tidemark.plans.market import bars, bars_with_source
+from tidemark.plans.market import bars, checkpointed_bars
 from tidemark.schemas import EVALUATION_COLUMNS, HISTORY_COLUMNS
 
 
@@ -36,9 +36,10 @@ def forecast_record_job(spark: SparkSession, tables: str, out: str | None = None
     return write_and_read(spark, merged, "forecast_history", out)
 
 
-def evaluation(spark: SparkSession, tables: str) -> DataFrame:
+def evaluation(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """Reconciled forecasts for the whole history (not written)."""
-    return led.evaluate(forecast_history(spark, tables), bars(spark, tables))
+    merged = bar_table if bar_table is not None else bars(spark, tables)
+    return led.evaluate(forecast_history(spark, tables), merged)
 
 
 def forecast_evaluation_job(spark: SparkSession, tables: str, out: str | None = None,
@@ -93,6 +94,6 @@ def ledger_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Day-by-day replay of recorded, reconciled and pending forecasts."""
     log = load(spark, tables, "forecast_log")
     history = led.forecast_history(log)
-    merged = bars_with_source(spark, tables)
+    merged = checkpointed_bars(spark, tables)
     ev = led.evaluate(history, merged)
     return led.ledger_replay(log, history, ev, merged)

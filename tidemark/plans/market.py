@@ -20,6 +20,7 @@ from tidemark.operators import scan
 from tidemark.operators import universe as uni
 from tidemark.plans.common import load, write_and_read
 from tidemark.schemas import BAR_COLUMNS, FEATURES
+from tidemark.session import checkpoint_root
 from tidemark.sources.listings import listing_rows as parse_listing_rows
 
 
@@ -70,6 +71,14 @@ def bars(spark: SparkSession, tables: str) -> DataFrame:
     return bar_ops.bar_columns(bars_with_source(spark, tables))
 
 
+def checkpointed_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """The first-seen bar table (with provenance) computed once and saved to
+    the checkpoint folder, for plans that read it in several branches: the
+    download table is then scanned once instead of once per branch."""
+    checkpoint_root(spark)
+    return bars_with_source(spark, tables).checkpoint(eager=True)
+
+
 def price_refresh_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Merge stored history with every download batch and write the bar
     table partitioned by code (provenance columns included). Rerunning, or
@@ -103,11 +112,15 @@ def best_price_source(spark: SparkSession, tables: str) -> DataFrame:
                                      _downloads(spark, tables))
 
 
+def _bars(spark, tables, bar_table):
+    return bar_ops.bar_columns(bar_table) if bar_table is not None else bars(spark, tables)
+
+
 # -- indicators -------------------------------------------------------------------
 
-def feature_table(spark: SparkSession, tables: str) -> DataFrame:
+def feature_table(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """The 22 indicators for every complete bar row of every security."""
-    return ind.feature_table(bars(spark, tables))
+    return ind.feature_table(_bars(spark, tables, bar_table))
 
 
 def feature_table_thirteen(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,9 +137,9 @@ def next_day_labels(spark: SparkSession, tables: str) -> DataFrame:
     return ind.next_day_labels(bars(spark, tables))
 
 
-def latest_features(spark: SparkSession, tables: str) -> DataFrame:
+def latest_features(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """Each security's most recent complete feature row."""
-    return ind.latest_rows(feature_table(spark, tables))
+    return ind.latest_rows(feature_table(spark, tables, bar_table))
 
 
 def return_quantiles_by_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,9 +154,9 @@ def download_coverage_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- dataset ------------------------------------------------------------------------
 
-def dataset(spark: SparkSession, tables: str) -> DataFrame:
+def dataset(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """Labelled feature rows of listed securities (not written)."""
-    return ds.labelled_dataset(bars(spark, tables), universe(spark, tables))
+    return ds.labelled_dataset(_bars(spark, tables, bar_table), universe(spark, tables))
 
 
 def feature_build_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -166,16 +179,16 @@ def dataset_clean(spark: SparkSession, tables: str, out: str | None = None) -> D
     return write_and_read(spark, ds.clean_dataset(data, active), "dataset_clean", out)
 
 
-def clean_dataset(spark: SparkSession, tables: str) -> DataFrame:
+def clean_dataset(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """The cleaned labelled dataset (not written)."""
-    data = dataset(spark, tables)
+    data = dataset(spark, tables, bar_table)
     active, _ = ds.resolve_active_features(data.columns)
     return ds.clean_dataset(data, active)
 
 
-def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+def train_test_split(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """80/20 split of the cleaned dataset in listing-then-date order."""
-    return ds.split_by_position(clean_dataset(spark, tables))
+    return ds.split_by_position(clean_dataset(spark, tables, bar_table))
 
 
 def train_test_split_by_date(spark: SparkSession, tables: str, cutoff: str = "2026-01-01") -> DataFrame:
@@ -190,9 +203,9 @@ def forward_returns(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- scan eligibility and run overview ----------------------------------------------
 
-def scan_rows(spark: SparkSession, tables: str) -> DataFrame:
+def scan_rows(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """Latest complete feature rows of securities the daily scan can score."""
-    return scan.scan_rows(latest_features(spark, tables), universe(spark, tables),
+    return scan.scan_rows(latest_features(spark, tables, bar_table), universe(spark, tables),
                           _downloads(spark, tables))
 
 
@@ -200,10 +213,11 @@ def run_overview(spark: SparkSession, tables: str) -> DataFrame:
     """One row: securities listed, with bars, in the dataset, scored, failed,
     and training and test rows."""
     u = universe(spark, tables)
-    with_bars = u.join(bars(spark, tables).select("code").distinct(), "code", "left_semi")
-    data_rows = dataset(spark, tables)
-    split = train_test_split(spark, tables)
-    scanned = scan_rows(spark, tables)
+    merged = checkpointed_bars(spark, tables)
+    with_bars = u.join(merged.select("code").distinct(), "code", "left_semi")
+    data_rows = dataset(spark, tables, merged)
+    split = train_test_split(spark, tables, merged)
+    scanned = scan_rows(spark, tables, merged)
     failures = u.join(scanned.select("code"), "code", "left_anti")
 
     def count(df):
