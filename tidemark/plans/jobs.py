@@ -94,9 +94,10 @@ def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("split") == "train").alias("train"),
                       F.count_if(F.col("split") == "test").alias("test")).first()
-    # Boosting runs several small jobs per tree; size the cached training
-    # input by rows so each task does real work at any scale.
-    parts = max(1, -(-counts["train"] // ROWS_PER_TRAINING_PARTITION))
+    # Boosting runs several aggregation jobs per tree: spread the cached
+    # input over at least every core, and more once partitions grow large.
+    parts = max(spark.sparkContext.defaultParallelism,
+                -(-counts["train"] // ROWS_PER_TRAINING_PARTITION))
     train = (rows.where(F.col("split") == "train").select(*active, "target", "target_return")
              .repartition(parts).persist())
     test = rows.where(F.col("split") == "test")
