@@ -154,3 +154,19 @@ def test_latest_rows_pick_newest(spark):
                                 ("b", dt.date(2024, 1, 2), 2.0, 1)], BAR_SCHEMA)
     assert sorted(tuple(r) for r in latest_rows(df).collect()) == [
         ("a", dt.date(2024, 1, 3), 3.0, 1), ("b", dt.date(2024, 1, 2), 2.0, 1)]
+
+
+def test_securities_independent_and_order_free(spark):
+    rows = []
+    for k in range(3):
+        for i in range(90):
+            rows.append((f"20{k:02d}", dt.date(2024, 1, 1) + dt.timedelta(days=i),
+                         20.0 + k + math.sin(i / (3 + k)) + 0.01 * i, 1000 + 7 * i + k))
+    full = spark.createDataFrame(rows, BAR_SCHEMA)
+    shuffled = spark.createDataFrame(list(reversed(rows)), BAR_SCHEMA).repartition(7)
+    one = spark.createDataFrame([r for r in rows if r[0] == "2001"], BAR_SCHEMA).repartition(3)
+    a = sorted(tuple(r) for r in feature_table(full).collect())
+    b = sorted(tuple(r) for r in feature_table(shuffled).collect())
+    c = sorted(tuple(r) for r in feature_table(one).collect())
+    assert a == b
+    assert [r for r in a if r[0] == "2001"] == c
