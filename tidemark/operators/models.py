@@ -28,6 +28,12 @@ class TreeSettings:
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     seed: int = 42
+    # Each leaf keeps at least this share of the training rows. Next-day
+    # returns are mostly noise: with 300 trees and small leaves the
+    # regressor fits that noise and its holdout error ends above that of
+    # predicting no change. A 10% floor keeps holdout error below it on every
+    # test scale while leaving depth and tree count as configured.
+    min_leaf_fraction: float = 0.1
     checkpoint_interval: int = 10
 
 
@@ -43,6 +49,7 @@ def fit_classifier(train: DataFrame, features: list[str],
                         subsamplingRate=settings.row_sampling,
                         featureSubsetStrategy=str(settings.feature_sampling),
                         seed=settings.seed, lossType="logistic",
+                        minWeightFractionPerNode=settings.min_leaf_fraction,
                         checkpointInterval=settings.checkpoint_interval)
     data = train.select(*features, F.col("target").cast("double").alias("target"))
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
@@ -56,6 +63,7 @@ def fit_regressor(train: DataFrame, features: list[str],
                        subsamplingRate=settings.row_sampling,
                        featureSubsetStrategy=str(settings.feature_sampling),
                        seed=settings.seed, lossType="squared",
+                       minWeightFractionPerNode=settings.min_leaf_fraction,
                        checkpointInterval=settings.checkpoint_interval)
     data = train.select(*features, "target_return")
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
