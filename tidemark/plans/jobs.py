@@ -190,12 +190,13 @@ def daily_scan_job(spark: SparkSession, tables: str, out: str | None = None,
     """
     out = out or new_output_dir(spark, "scan")
     _, models = trained_models(spark, tables, settings)
-    rows = market.scan_rows(spark, tables)
+    merged = market.checkpointed_bars(spark, tables)
+    rows = market.scan_rows(spark, tables, merged)
     scored = mdl.score(models.classifier, models.regressor, rows)
     preds = write_and_read(spark, scan.daily_predictions(scored), "predictions", f"{out}/predictions")
     write_table(scan.top_candidates(preds, 10), f"{out}/top_candidates")
     failures = scan.failure_report(market.universe(spark, tables), load(spark, tables, "bar_downloads"),
-                                   market.feature_table(spark, tables).select("code"), preds)
+                                   market.feature_table(spark, tables, merged).select("code"), preds)
     write_table(failures, f"{out}/failures")
     run = run_date or datetime.now(timezone.utc).date().isoformat()
     forecasts = scan.scan_forecasts(preds, run)
