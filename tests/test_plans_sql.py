@@ -1,4 +1,4 @@
-"""Plans against the reference SQL, run on DuckDB over the same tables."""
+"""Plans against their results stated in SQL, run on DuckDB over the same tables."""
 
 import pytest
 

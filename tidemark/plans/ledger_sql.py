@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger plans, used as independent checks.
+"""The ledger plans' results stated in plain SQL, used as independent checks.
 
 Each constant states in plain SQL what the matching plan in
 ``tidemark.plans.ledger`` returns, over views named after the input tables.
