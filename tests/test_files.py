@@ -70,3 +70,11 @@ def test_per_security_csv_requires_columns(spark, scratch):
     write(f"{folder}/2330.csv", "Day,Close,Volume\n2024-01-02,10.5,1\n")
     with pytest.raises(Exception, match="lacks date, close or volume"):
         files.read_per_security_csv(spark, folder).count()
+
+
+def test_saved_or_built_universe(spark, small, scratch):
+    from tidemark.plans import market
+    built = sorted(map(tuple, market.saved_or_built_universe(spark, small, f"{scratch}/none").collect()))
+    market.universe_build_job(spark, small, f"{scratch}/universe")
+    saved = sorted(map(tuple, market.saved_or_built_universe(spark, small, f"{scratch}/universe").collect()))
+    assert built == saved and len(built) > 0

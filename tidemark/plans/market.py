@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.codes import normalize_code
 from tidemark.functions.industry import industry_score
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import dataset as ds
@@ -21,6 +22,7 @@ from tidemark.operators import universe as uni
 from tidemark.plans.common import load, write_and_read
 from tidemark.schemas import BAR_COLUMNS, FEATURES
 from tidemark.session import checkpoint_root
+from tidemark.sources import files
 from tidemark.sources.listings import listing_rows as parse_listing_rows
 
 
@@ -41,6 +43,18 @@ def universe_build_job(spark: SparkSession, tables: str, out: str | None = None)
     return write_and_read(spark, universe(spark, tables), "universe", out)
 
 
+def saved_or_built_universe(spark: SparkSession, tables: str, saved: str | None = None) -> DataFrame:
+    """The universe written earlier at ``saved`` (Parquet, or CSV when the
+    path ends in .csv), else one built from the listing pages. Codes read
+    back as text and normalized either way."""
+    if saved and files.path_exists(spark, saved):
+        if saved.endswith(".csv"):
+            return files.read_universe_csv(spark, saved)
+        written = spark.read.schema(files.UNIVERSE_SCHEMA).parquet(saved)
+        return written.withColumn("code", normalize_code(F.col("code")))
+    return universe(spark, tables)
+
+
 def universe_head(spark: SparkSession, tables: str, n: int = 50) -> DataFrame:
     """The first n securities in listing order (a limited refresh's set)."""
     return uni.universe_head(universe(spark, tables), n)

@@ -19,7 +19,8 @@ from tidemark.functions.dates import iso_date
 PRICE_FIELDS = ["open", "high", "low", "close"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
@@ -85,7 +86,7 @@ def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A written result table, or an empty one with ``schema`` when the path
     does not exist yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
