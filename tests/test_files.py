@@ -78,3 +78,31 @@ def test_saved_or_built_universe(spark, small, scratch):
     market.universe_build_job(spark, small, f"{scratch}/universe")
     saved = sorted(map(tuple, market.saved_or_built_universe(spark, small, f"{scratch}/universe").collect()))
     assert built == saved and len(built) > 0
+
+
+def test_restatements_match_pandas(spark, small):
+    import numpy as np
+    import pandas as pd
+    from tidemark.plans import market
+    dl = pd.read_parquet(f"{small}/bar_downloads.parquet")
+    dl = dl[dl["date"].notna()].copy()
+    dl["close"] = dl["close"].where(np.isfinite(dl["close"]))
+    runs = dl.groupby(["run_id", "ticker", "fetched_at"]).size().reset_index()[["run_id", "ticker", "fetched_at"]]
+    runs = runs.sort_values(["ticker", "fetched_at", "run_id"])
+    runs["prev"] = runs.groupby("ticker")["run_id"].shift(1, fill_value=-1)
+    expected = {}
+    for r in runs[runs["prev"] != -1].itertuples():
+        cur = dl[dl["run_id"] == r.run_id][["date", "close"]]
+        prev = dl[dl["run_id"] == int(r.prev)][["date", "close"]].rename(columns={"close": "p"})
+        m = cur.merge(prev, on="date")
+        ratios = np.sort((m["close"] / m["p"].where(m["p"] != 0)).dropna().to_numpy())
+        if len(ratios) == 0:
+            continue
+        lo, hi = ratios[(len(ratios) - 1) // 2], ratios[len(ratios) // 2]
+        if abs(lo - 1) > 1e-6 and abs(hi - 1) > 1e-6:
+            expected[r.run_id] = (lo, hi, len(m))
+    got = {r["run_id"]: r for r in market.restatement_events(spark, small).collect()}
+    assert set(got) == set(expected)
+    for run_id, (lo, hi, n) in expected.items():
+        assert got[run_id]["overlap_days"] == n
+        assert min(lo, hi) - 1e-12 <= got[run_id]["median_ratio"] <= max(lo, hi) + 1e-12

@@ -11,7 +11,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import code_of_ticker
@@ -224,3 +224,37 @@ def chosen_source_bars(choice: DataFrame, stored: DataFrame, downloads: DataFram
                   .groupBy("code", "date").agg(F.min(F.struct("close", "volume")).alias("w")))
     return (stored_rows.unionByName(fresh_rows)
             .select("code", "date", F.col("w.close").alias("close"), F.col("w.volume").alias("volume")))
+
+
+def restatements(downloads: DataFrame, tolerance: float = 1e-6, accuracy: int = 10000) -> DataFrame:
+    """Downloads that rescale the closes of the same ticker's previous run.
+
+    Each run is paired with the ticker's previous run (by fetched_at, then
+    run_id) and compared on the dates both carry; the median close ratio
+    shows an ex-dividend adjustment (or a split) applied between the two
+    fetches, while the day a partial bar became final barely moves it. Runs
+    whose median ratio differs from 1 by more than ``tolerance`` are
+    reported. The run table has one row per download, far smaller than the
+    bars, and the pairing joins each bar to at most one earlier bar.
+    Columns: ticker, run_id, fetched_at, previous_run_id, overlap_days,
+    median_ratio.
+    """
+    rows = downloads.where(F.col("date").isNotNull()).select(
+        "run_id", "ticker", "fetched_at", "date", finite_or_null(F.col("close")).alias("close"))
+    runs = rows.groupBy("run_id", "ticker", "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("ticker").orderBy("fetched_at", "run_id")
+    paired = runs.select("run_id", "ticker", "fetched_at",
+                         F.lag("run_id").over(order).alias("previous_run_id"))
+    current = rows.join(paired.where(F.col("previous_run_id").isNotNull())
+                        .select("run_id", "previous_run_id"), "run_id")
+    earlier = rows.select(F.col("run_id").alias("previous_run_id"), "date",
+                          F.col("close").alias("_prev_close"))
+    ratios = (current.join(earlier, ["previous_run_id", "date"])
+              .select("run_id", "previous_run_id", F.try_divide("close", "_prev_close").alias("_r")))
+    per_run = (ratios.groupBy("run_id", "previous_run_id")
+               .agg(F.count(F.lit(1)).alias("overlap_days"),
+                    F.percentile_approx("_r", 0.5, accuracy).alias("median_ratio")))
+    return (per_run.join(paired.select("run_id", "ticker", "fetched_at"), "run_id")
+            .where(F.abs(F.col("median_ratio") - 1) > tolerance)
+            .select("ticker", "run_id", "fetched_at", "previous_run_id",
+                    F.col("overlap_days").cast("bigint"), "median_ratio"))

@@ -114,6 +114,12 @@ def bar_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return bar_ops.bar_conflicts(_stored(spark, tables), _downloads(spark, tables))
 
 
+def restatement_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Downloads whose closes are rescaled against the ticker's previous run
+    (ex-dividend adjustments and splits), with the median ratio."""
+    return bar_ops.restatements(_downloads(spark, tables))
+
+
 def download_validation(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Quarantine of stored and downloaded rows failing validation."""
     bad = bar_ops.validation_failures(_stored(spark, tables), _downloads(spark, tables))
