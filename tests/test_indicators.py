@@ -83,7 +83,7 @@ def test_warm_up(spark, n, features, labelled):
     assert labelled_dataset(b, universe).count() == labelled
 
 
-def pandas_features(frame: pd.DataFrame) -> pd.DataFrame:
+def pandas_features(frame: pd.DataFrame, required=FEATURES, scores=None) -> pd.DataFrame:
     """Indicator definitions written directly in pandas, one security at a time."""
     out = []
     for code, g in frame.sort_values(["code", "date"]).groupby("code"):
@@ -113,10 +113,10 @@ def pandas_features(frame: pd.DataFrame) -> pd.DataFrame:
         g["ma60_gap"] = (c - g["ma60"]) / g["ma60"].where(g["ma60"] != 0)
         vm = v.rolling(20).mean()
         g["volume_ratio"] = v / vm.where(vm != 0)
-        g["industryscore"] = 1.0
+        g["industryscore"] = 1.0 if scores is None else scores[code]
         out.append(g)
     full = pd.concat(out)
-    return full.dropna(subset=["close"] + FEATURES)
+    return full.dropna(subset=["close"] + list(required))
 
 
 def test_features_match_pandas(spark):
@@ -170,3 +170,18 @@ def test_securities_independent_and_order_free(spark):
     c = sorted(tuple(r) for r in feature_table(one).collect())
     assert a == b
     assert [r for r in a if r[0] == "2001"] == c
+
+
+def test_thirteen_feature_variant_matches_pandas(spark, small):
+    from tidemark.plans import market
+    universe = {r["code"]: r["industry"] for r in market.universe(spark, small).collect()}
+    score = {c: 1.2 if i == "Semiconductor" else 1.1 if i == "Electronics" else 0.5 for c, i in universe.items()}
+    bars = market.bars(spark, small).select("code", "date", "close", "volume").toPandas()
+    bars = bars[bars["code"].isin(universe)]
+    thirteen = FEATURES[:13]
+    exp = pandas_features(bars, thirteen, score).sort_values(["code", "date"]).reset_index(drop=True)
+    got = market.feature_table_thirteen(spark, small).toPandas().sort_values(["code", "date"]).reset_index(drop=True)
+    assert list(zip(got["code"], got["date"])) == list(zip(exp["code"], exp["date"]))
+    for c in thirteen:
+        for a, b in zip(got[c], exp[c]):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), c
