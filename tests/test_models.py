@@ -73,3 +73,13 @@ def test_training_and_scan_jobs(spark, small, scratch):
     assert len(report) == 17
     daily = jobs.backtest_job(spark, small, f"{scratch}/bt", FEW)
     assert daily.where(F.col("selected_count") > 3).count() == 0
+
+
+def test_signal_transitions_runs_on_trained_scores(spark, small):
+    out = jobs.signal_transitions(spark, small, FEW)
+    rows = out.collect()
+    assert rows and out.columns == ["code", "date", "previous_signal", "signal", "pred_return", "prob_up"]
+    firsts = {}
+    for r in rows:
+        firsts.setdefault(r["code"], []).append(r["previous_signal"])
+    assert all(sum(p is None for p in prevs) == 1 for prevs in firsts.values())

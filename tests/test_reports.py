@@ -187,3 +187,14 @@ def test_failure_reasons(spark):
     got = {r["code"]: r["reason"] for r in scan.failure_report(universe, downloads, feats, preds).collect()}
     assert got == {"1001": "predict_failed: non-finite score", "1002": "feature_failed",
                    "1003": "download_failed"}
+
+
+def test_signal_changes(spark):
+    rows = [("a", day(0), "BUY"), ("a", day(1), "BUY"), ("a", day(2), "WATCH"), ("a", day(3), "BUY"),
+            ("b", day(1), "NO BUY")]
+    df = spark.createDataFrame([(c, d, s, 0.0, 0.5) for c, d, s in rows],
+                               "code string, date date, signal string, pred_return double, prob_up double")
+    got = sorted((r["code"], r["date"], r["previous_signal"], r["signal"])
+                 for r in scan.signal_changes(df).collect())
+    assert got == [("a", day(0), None, "BUY"), ("a", day(2), "BUY", "WATCH"), ("a", day(3), "WATCH", "BUY"),
+                   ("b", day(1), None, "NO BUY")]

@@ -153,3 +153,14 @@ def scan_forecasts(predictions: DataFrame, run_date) -> DataFrame:
         F.col("pred_price").alias("predicted_close"),
         *forecast_fields(F.col("close"), F.col("pred_price"))).select(*HISTORY_COLUMNS)
 
+
+
+def signal_changes(signals: DataFrame) -> DataFrame:
+    """Rows where a security's signal differs from its previous row's (the
+    first row of each security counts as a change). A per-security window:
+    one row per trading day. Columns: code, date, previous_signal, signal,
+    pred_return, prob_up."""
+    w = Window.partitionBy("code").orderBy("date")
+    prev = signals.withColumn("previous_signal", F.lag("signal").over(w))
+    return (prev.where(F.col("previous_signal").isNull() | (F.col("previous_signal") != F.col("signal")))
+            .select("code", "date", "previous_signal", "signal", "pred_return", "prob_up"))

@@ -234,3 +234,13 @@ def holdout_report_job(spark: SparkSession, tables: str, out: str | None = None,
     write_table(ho.holdout_price_metrics(holdout), f"{out}/metrics")
     report = ho.strategy_summary(holdout).unionByName(ho.threshold_sweep(holdout))
     return write_and_read(spark, report, "holdout_report", f"{out}/report")
+
+
+def signal_transitions(spark: SparkSession, tables: str,
+                       settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+    """Dates on which each security's trading signal changed, over every
+    cleaned dataset row scored by the trained models."""
+    folder, models = trained_models(spark, tables, settings)
+    clean = spark.read.parquet(f"{folder}/dataset_clean")
+    scored = mdl.score(models.classifier, models.regressor, clean)
+    return scan.signal_changes(scan.with_signals(scored))
