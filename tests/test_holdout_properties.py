@@ -47,3 +47,17 @@ def test_reports_match_python(spark, data):
                row["net_avg_return"], row["net_total_return"])
         assert got[0] == exp[0]
         assert all(close(a, b) for a, b in zip(got[1:], exp[1:])), (name, t, f, got, exp)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 6), st.text("abc", min_size=1, max_size=3)), max_size=50))
+def test_global_positions_match_sorting(spark, data):
+    from pyspark.sql import functions as F
+    from tidemark.operators.ranking import global_positions
+    df = spark.createDataFrame(data or [(0, "a")], "g int, s string")
+    rows = data or [(0, "a")]
+    got = sorted((r["position"], r["g"], r["s"]) for r in
+                 global_positions(df, "g", F.col("g").desc(), [F.col("s")], total="n").collect())
+    order = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(g, s) for _, g, s in got] == [(g, s) for g, s in order]
+    assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
