@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,13 @@ SHARED, ALL = 4, 3
 # Set sizes band[k] <= n < band[k + 1] share a sketch of the same length.
 BANDS = [1] + [3 ** k * 8 for k in range(40)]
 
+# Sketch segments for each shingle of a band's largest sets: few, to keep the
+# shuffle of all texts' segments small.
+DENSITY = 0.4
+
+# Words of 64 bits in the short sketch that two candidates are compared by.
+SHORT_WORDS = 8
+
 # Bits of the filter that tells which texts are worth comparing.
 FILTER_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
@@ -57,7 +64,7 @@ def sketches(hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     for k in range(band, band + 2):
         if k > band and n * SHARED < BANDS[k] * ALL:
             return
-        segments = int(0.4 * BANDS[k + 1]) + 24
+        segments = int(DENSITY * BANDS[k + 1]) + 24
         place = ((hashes >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         salt = np.uint64(segments << 32) + place[starts]
@@ -92,17 +99,20 @@ def set_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         f"`{id_col}` {kind}, set_id bigint, n_shingles bigint")
 
 
-def segment_table(docs: DataFrame, text_col: str) -> DataFrame:
-    """A row for each sketch segment of each text; a task skips texts it has seen."""
+def promising(docs: DataFrame, text_col: str) -> DataFrame:
+    """``set_id`` of the texts whose sketches agree with others in enough segments.
+
+    A segment found in one text only agrees with nothing. A task skips texts it
+    has seen, so a group of copies shrinks before it is shuffled.
+    """
     def rows(batch, seen):
-        segments, keys, needs = [], [], []
+        segments, keys, needs, size = [], [], [], 0
 
         def flush():
             counts = [len(s) for s in segments]
-            return (pa.array(np.concatenate(segments)), pa.array(np.repeat(keys, counts)),
-                    pa.array(np.repeat(needs, counts)))
+            return [pa.array(x) for x in (np.concatenate(segments), np.repeat(keys, counts),
+                                          np.repeat(needs, counts))]
 
-        size = 0
         for hashes in text_sets(batch.column(0)):
             key = set_key(hashes)
             if not len(hashes) or key in seen:
@@ -119,26 +129,57 @@ def segment_table(docs: DataFrame, text_col: str) -> DataFrame:
         if segments:
             yield flush()
 
-    return docs.select(text_col).mapInArrow(
-        each_batch(rows, ["segment", "set_id", "need"]), "segment bigint, set_id bigint, need bigint")
+    found = docs.select(text_col).mapInArrow(each_batch(rows, ["segment", "set_id", "need"]),
+                                             "segment bigint, set_id bigint, need bigint")
+    return (found.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("segment")))
+            .where("texts > 1").groupBy("set_id", "need").count()
+            .where(F.col("count") >= F.col("need").bitwiseAND(F.lit((1 << 40) - 1)))
+            .select("set_id").distinct())
 
 
-def candidates(docs: DataFrame, text_col: str) -> DataFrame:
-    """Texts under the segments that lead to every possible partner.
+def candidates(sets: DataFrame) -> DataFrame:
+    """Texts under those of their shingles that lead to every possible partner.
 
-    A segment found in one text only agrees with nothing; a text that has too
-    few others has no partner. Of the rest, sorted from rare to common, two
-    linked texts share one among the first ``found - need + 1`` of each.
+    Linked texts share three quarters of either's shingles. Of a text's shingles
+    that others have too, sorted from rare to common, the two have one in common
+    among the first ``common - least + 1`` of each. So a passage that very many
+    texts share is hardly ever needed. ``own`` counts the shingles that no other
+    text here has, ``common`` the rest; ``bits`` is a short parity sketch of those.
     """
-    rows = segment_table(docs, text_col)
-    shared = (rows.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("segment")))
-              .where("texts > 1"))
-    need = F.col("need").bitwiseAND(F.lit((1 << 40) - 1)).cast("int")
-    return (shared.groupBy("set_id", "need")
-            .agg(F.sort_array(F.collect_set(F.struct("texts", "segment"))).alias("found"))
-            .where(F.size("found") >= need)
-            .select("set_id", F.explode(F.slice("found", F.lit(1), F.size("found") - need + 1)).alias("s"))
-            .select(F.col("s.segment").alias("segment"), "set_id"))
+    def rows(batch, _seen):
+        for key, data in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = np.frombuffer(data, "int64")
+            yield [pa.array(x) for x in (hashes, np.full(len(hashes), key), np.full(len(hashes), len(hashes)))]
+
+    found = sets.select("set_id", "hashes").mapInArrow(each_batch(rows, ["segment", "set_id", "size"]),
+                                                       "segment bigint, set_id bigint, size bigint")
+    common = F.size("found")
+    word = F.pmod(F.shiftright("segment", 6), F.lit(SHORT_WORDS))
+    flipped = F.expr("shiftleft(1L, int(segment & 63))")
+    least = F.ceil(F.col("size") * ALL / SHARED).cast("int")
+    return (found.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("segment")))
+            .where("texts > 1").groupBy("set_id", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("texts", "segment"))).alias("found"),
+                 F.array(*[F.bit_xor(F.when(word == i, flipped).otherwise(F.lit(0))) for i in
+                           range(SHORT_WORDS)]).alias("bits"))
+            .where(common >= least)
+            .select("set_id", "bits", (F.col("size") - common).alias("own"), common.alias("common"),
+                    F.explode(F.slice("found", F.lit(1), common - least + 1)).alias("s"))
+            .select(F.col("s.segment").alias("segment"), "set_id", "own", "common", "bits"))
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether what is known of two texts allows a link.
+
+    They differ in both texts' own shingles. Of the others, they differ in at
+    least as many as one has more than the other, and as their sketches have
+    different bits.
+    """
+    own, common = (F.col(f"{a}.{c}") + F.col(f"{b}.{c}") for c in ("own", "common"))
+    more = F.abs(F.col(f"{a}.common") - F.col(f"{b}.common"))
+    bits = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i]))
+               for i in range(SHORT_WORDS))
+    return (own + F.greatest(more, bits)) * (SHARED + ALL) <= (own + common) * (SHARED - ALL)
 
 
 def candidate_sets(docs: DataFrame, text_col: str, wanted: DataFrame) -> DataFrame:
@@ -199,28 +240,29 @@ def set_links(docs: DataFrame, text_col: str) -> DataFrame:
     every two. Then every pair that shares a segment and is still apart is
     compared, so no group stays split.
     """
-    spark = docs.sparkSession
-    under = keep(candidates(docs, text_col), "segments")
-    sets = keep(candidate_sets(docs, text_col, under.select("set_id").distinct()), "shingle-sets")
+    sets = keep(candidate_sets(docs, text_col, keep(promising(docs, text_col), "promising")),
+                "shingle-sets")
+    under = keep(candidates(sets), "segments")
+    text = F.struct("set_id", "own", "common", "bits", "root")
     links = None
     for turn in range(STAR_ROUNDS + 1):
-        last = turn == STAR_ROUNDS
         groups = under.withColumn("root", F.col("set_id"))
         if links is not None:
             groups = (under.join(stars(links).withColumnRenamed("node", "set_id"), "set_id", "left")
                       .withColumn("root", F.coalesce("root", "set_id")))
-        apart = (groups.groupBy("segment").agg(F.min("root").alias("r"), F.max("root").alias("s"),
-                                               F.min_by(F.struct("set_id", "root"),
-                                                        F.xxhash64("set_id", F.lit(turn))).alias("hub"))
-                 .where("r <> s"))
-        if last:
-            left = keep(groups.join(apart.select("segment"), "segment"), "apart")
-            other = left.selectExpr("segment", "set_id b", "root other")
-            pairs = left.withColumnRenamed("set_id", "a").join(other, "segment").where("root < other")
+        groups = groups.select("segment", text.alias("x"))
+        # The text with the fewest shingles of its own is nearest to the others.
+        central = F.struct(F.col("x.own") if turn == 0 else F.lit(0), F.xxhash64("x.set_id", F.lit(turn)))
+        apart = (groups.groupBy("segment").agg(F.min("x.root").alias("r"), F.max("x.root").alias("s"),
+                                               F.min_by("x", central).alias("y")).where("r <> s"))
+        if turn == STAR_ROUNDS:
+            groups = keep(groups.join(apart.select("segment"), "segment"), "apart")
+            pairs = groups.join(groups.select("segment", F.col("x").alias("y")),
+                                "segment").where(F.col("x.root") < F.col("y.root"))
         else:
-            pairs = (groups.join(apart.select("segment", "hub"), "segment")
-                     .where("root <> hub.root").selectExpr("set_id a", "hub.set_id b"))
-        pairs = pairs.selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+            pairs = groups.join(apart.select("segment", "y"), "segment").where("x.root <> y.root")
+        pairs = (pairs.where(may_link("x", "y"))
+                 .selectExpr("least(x.set_id, y.set_id) a", "greatest(x.set_id, y.set_id) b").distinct())
         found = keep(links_of(pairs, sets), "links")
         links = found if links is None else links.unionByName(found)
     return links
