@@ -171,10 +171,10 @@ def test_language_model_prefers_the_target(spark):
     rows = [(i, make("abc " if i % 2 else "xyz "), True if i % 4 == 1 else None, "s") for i in range(60)]
     rows += [(100, None, None, ""), (101, "", True, ""), (102, "中" * 50, None, "")]
     docs = spark.createDataFrame(rows, "id int, text string, good boolean, score string")
-    found = {r["id"]: r for r in language_model.score_by_cross_entropy(docs, "good").collect()}
+    found = {r["id"]: r for r in language_model.score_by_cross_entropy(docs, docs.where("good")).collect()}
     assert all((found[i]["score"] > 0) == bool(i % 2) for i in range(60))
     assert found[100]["score"] == found[101]["score"] == found[100]["n_tokens"] == 0
     assert found[102]["n_tokens"] == 150
-    none = language_model.score_by_cross_entropy(docs.withColumn("good", docs.good & False), "good").collect()
-    assert all(abs(r["score"]) < 20 for r in none)
-    assert language_model.score_by_cross_entropy(docs.limit(0), "good").count() == 0
+    none = language_model.score_by_cross_entropy(docs, docs.limit(0)).collect()
+    assert all(r["score"] == 0 for r in none)
+    assert language_model.score_by_cross_entropy(docs.limit(0), docs).count() == 0

@@ -30,27 +30,27 @@ def text_slices(text: pa.Scalar) -> Iterator[np.ndarray]:
         before = part[-2:].astype("uint8")
 
 
-def count_trigrams(docs: DataFrame, text_col: str, target_col: str) -> DataFrame:
-    """How often each run of three bytes occurs in all texts and in target texts."""
+def count_trigrams(texts: DataFrame) -> DataFrame:
+    """How often each run of three bytes occurs, by whether a text is a target.
+
+    ``texts`` has ``text`` and ``target``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BYTES ** 3), "int64")
         for batch in batches:
             for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
                 for codes in text_slices(text):
                     found, many = np.unique(codes, return_counts=True)
-                    totals[0, found] += many
-                    if target:
-                        totals[1, found] += many
-        seen = np.flatnonzero(totals[0])
+                    totals[int(target), found] += many
+        seen = np.flatnonzero(totals.any(axis=0))
         for at in range(0, len(seen), 100_000):
             part = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(totals[0, part]), pa.array(totals[1, part])],
-                ["code", "everywhere", "target"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, *totals[:, part])],
+                                             ["code", "background", "target"])
 
-    return (docs.select(text_col, target_col)
-            .mapInArrow(count, "code bigint, everywhere bigint, target bigint")
-            .groupBy("code").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")))
+    return (texts.select("text", "target")
+            .mapInArrow(count, "code bigint, background bigint, target bigint")
+            .groupBy("code").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
 
 
 def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -69,11 +69,11 @@ def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return -np.log2(share)
 
 
-def score_by_cross_entropy(docs: DataFrame, target_col: str, text_col: str = "text") -> DataFrame:
+def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
     """Score every row by the difference of two language models' losses.
 
-    The target model learns from rows whose ``target_col`` is true, the
-    background model from all rows. Both are byte trigram models with the same
+    The target model learns from the texts in ``target``, the background model
+    from all of ``docs``. Both are byte trigram models with the same
     smoothing, and background counts are scaled to the target's number of
     tokens, so neither gains from having seen more text.
 
@@ -84,16 +84,18 @@ def score_by_cross_entropy(docs: DataFrame, target_col: str, text_col: str = "te
     time; columns with one of these names are replaced. The model has at most 256 ** 3 entries, whatever the input's size.
     """
     spark = docs.sparkSession
-    model = count_trigrams(docs, text_col, target_col).toArrow()
+    model = count_trigrams(
+        docs.select(F.col(text_col).alias("text"), F.lit(False).alias("target"))
+        .union(target.select(text_col, F.lit(True)))).toArrow()
     codes = model["code"].to_numpy()
     order = np.argsort(codes)
     codes = codes[order]
-    everywhere, target = (model[c].to_numpy()[order].astype("float64") for c in ("everywhere", "target"))
-    scale = target.sum() / max(everywhere.sum(), 1.0)
-    tables = np.stack([losses(codes, target), losses(codes, everywhere * scale)]).astype("float32")
+    wanted, usual = (model[c].to_numpy()[order].astype("float64") for c in ("target", "background"))
+    usual *= wanted.sum() / max(usual.sum(), 1.0)
+    tables = np.stack([losses(codes, wanted), losses(codes, usual)]).astype("float32")
     shared = spark.sparkContext.broadcast((codes.astype("int32"), tables))
     names = ["n_tokens", "target_loss", "background_loss", "score"]
-    kept = [c for c in docs.columns if c not in (text_col, target_col, *names)]
+    kept = [c for c in docs.columns if c not in (text_col, *names)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tables = shared.value
@@ -117,8 +119,10 @@ def score_by_cross_entropy(docs: DataFrame, target_col: str, text_col: str = "te
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score documents by likeness to those labelled as good."""
-    good = read(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    """Score documents by likeness to those labelled as good.
+
+    Labels grow with the documents, so they are never broadcast to join them.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return score_by_cross_entropy(
-        docs.join(good.withColumn("target", F.lit(True)), "doc_id", "left"), "target")
+    good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return score_by_cross_entropy(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
