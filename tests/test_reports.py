@@ -33,8 +33,11 @@ def test_split_fails_on_empty_side(spark):
         ds.split_by_position(clean).collect()
     with pytest.raises(Exception, match="side empty"):
         ds.split_by_date(clean, "2000-01-01").collect()
-    empty = clean.where("false")
-    assert ds.split_by_position(empty).count() == 0
+    for rows in (clean, clean.where("false")):
+        with pytest.raises(Exception, match="side empty"):
+            ds.split_by_position(rows).count()
+        with pytest.raises(Exception, match="side empty"):
+            ds.split_by_date(rows, "2000-01-01").count()
 
 
 def test_active_features_resolution():

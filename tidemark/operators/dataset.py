@@ -70,6 +70,18 @@ def clean_dataset(dataset: DataFrame, active: list[str]) -> DataFrame:
             .withColumn("target_return", bound(F.col("target_return"), RETURN_BOUND)))
 
 
+def _require_both_sides(split: DataFrame, sides: DataFrame, says: str) -> DataFrame:
+    """``split``, failing when it runs if ``sides`` (one row: train, test) has a 0.
+
+    The check is a branch without rows of its own. It runs even if ``split``
+    has no rows, or if only their number is asked for.
+    """
+    failing = sides.where(F.when((F.col("train") < 1) | (F.col("test") < 1),
+                                 F.raise_error(F.lit(says)).cast("boolean")).otherwise(F.lit(False)))
+    return split.unionByName(failing.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in split.schema]))
+
+
 def with_position_split(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """``clean`` plus its position in (ordinal, date) order and its split.
 
@@ -77,18 +89,17 @@ def with_position_split(clean: DataFrame, train_fraction: float = 0.8) -> DataFr
     counts of the securities before it (a small table, one row per
     security, which also yields the total), so no global window is needed.
     The first floor(0.8 n) rows train, the rest test. The plan stays lazy: a
-    split that would leave a side empty raises when the rows are computed.
+    split that leaves a side empty fails when it runs.
     """
     numbered = global_positions(clean, "ordinal", F.col("ordinal"), [F.col("date")],
                                 total="_total")
     cut = F.floor(F.col("_total") * F.lit(train_fraction))
-    guarded = F.when((cut == 0) | (cut == F.col("_total")),
-                     F.raise_error(F.concat(F.lit("split leaves a side empty: rows="),
-                                            F.col("_total").cast("string"))))
-    return (numbered.withColumn("split", F.coalesce(
-        guarded.cast("string"),
-        F.when(F.col("position") <= cut, F.lit("train")).otherwise(F.lit("test"))))
-        .drop("_total"))
+    split = numbered.withColumn("split", F.when(F.col("position") <= cut, F.lit("train"))
+                                .otherwise(F.lit("test"))).drop("_total")
+    sides = clean.agg(F.count(F.lit(1)).alias("n")).select(
+        F.floor(F.col("n") * F.lit(train_fraction)).alias("train"),
+        (F.col("n") - F.floor(F.col("n") * F.lit(train_fraction))).alias("test"))
+    return _require_both_sides(split, sides, "split leaves a side empty")
 
 
 def split_by_position(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
@@ -98,22 +109,13 @@ def split_by_position(clean: DataFrame, train_fraction: float = 0.8) -> DataFram
 
 
 def with_date_split(clean: DataFrame, cutoff) -> DataFrame:
-    """``clean`` plus a split at ``cutoff``: earlier dates train. Side sizes
-    come from per-date counts (one row per date); a split that would leave a
-    side empty raises when the rows are computed."""
+    """``clean`` plus a split at ``cutoff``: earlier dates train. A split that
+    leaves a side empty fails when it runs."""
     is_train = F.col("date") < F.lit(cutoff).cast("date")
-    per_day = clean.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    everywhere = Window.partitionBy()
-    sides = per_day.select(
-        "date",
-        F.sum(F.when(is_train, F.col("_n")).otherwise(0)).over(everywhere).alias("_train"),
-        F.sum(F.when(is_train, 0).otherwise(F.col("_n"))).over(everywhere).alias("_test"))
-    guarded = F.when((F.col("_train") == 0) | (F.col("_test") == 0),
-                     F.raise_error(F.lit(f"cut-off {cutoff} leaves a side empty")))
-    return (clean.join(F.broadcast(sides), "date")
-            .withColumn("split", F.coalesce(guarded.cast("string"),
-                                            F.when(is_train, F.lit("train")).otherwise(F.lit("test"))))
-            .drop("_train", "_test"))
+    split = clean.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
+    sides = clean.agg(F.count_if(is_train).alias("train"),
+                      (F.count(F.lit(1)) - F.count_if(is_train)).alias("test"))
+    return _require_both_sides(split, sides, f"cut-off {cutoff} leaves a side empty")
 
 
 def split_by_date(clean: DataFrame, cutoff) -> DataFrame:

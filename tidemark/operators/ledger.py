@@ -188,7 +188,7 @@ def ledger_replay(log: DataFrame, history: DataFrame, evaluation: DataFrame,
     """
     first_run = (log_forecasts(log).groupBy(*KEY)
                  .agg(F.min("prediction_date").alias("rec_day")))
-    keys = history.select(*KEY).join(first_run, KEY)
+    keys = history.select(*KEY, "prediction_date").join(first_run, KEY)
     bar_known = bars.select(
         F.col("code").alias("_code"), F.col("date").alias("target_date"),
         F.when(F.col("source") == "stored", F.lit(None).cast("date"))
@@ -202,15 +202,18 @@ def ledger_replay(log: DataFrame, history: DataFrame, evaluation: DataFrame,
     rec_daily = keys.groupBy(F.col("rec_day").alias("day")).agg(F.count(F.lit(1)).alias("rec"))
     ev_daily = ev.groupBy("day").agg(F.count(F.lit(1)).alias("ev"),
                                      F.sum("direction_correct").alias("ok"))
-    span = history.agg(F.min("prediction_date").alias("lo"), F.max("target_date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    # A key may have had forecasts before the first day that is shown, replaced
+    # since: the sums start with the first of those.
+    span = keys.agg(F.min("prediction_date").alias("lo"), F.min("rec_day").alias("first"),
+                    F.max("target_date").alias("hi"))
+    days = span.select("lo", F.explode(F.sequence(F.least("lo", "first"), "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     daily = (days.join(rec_daily, "day", "left").join(ev_daily, "day", "left")
-             .select("day",
+             .select("day", "lo",
                      F.sum(F.coalesce("rec", F.lit(0))).over(running).alias("recorded"),
                      F.sum(F.coalesce("ev", F.lit(0))).over(running).alias("evaluated"),
                      F.sum(F.coalesce("ok", F.lit(0))).over(running).alias("_ok")))
-    return daily.select(
+    return daily.where("day >= lo").select(
         "day", F.col("recorded").cast("bigint"), F.col("evaluated").cast("bigint"),
         (F.col("recorded") - F.col("evaluated")).cast("bigint").alias("pending"),
         (F.try_divide(F.col("_ok").cast("double"), F.col("evaluated").cast("double")) * 100)

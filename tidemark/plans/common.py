@@ -19,9 +19,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     Spark's commit protocol makes the new files visible only when every task
     has finished, so a job stopped mid-write leaves the previous table (or
-    nothing) and a rerun simply writes it again.
+    nothing) and a rerun simply writes it again. The whole table is replaced,
+    partitions that got no new rows included.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -29,10 +29,11 @@ from tidemark.operators import scan
 from tidemark.plans import market
 from tidemark.plans.common import load, write_and_read, write_table
 from tidemark.schemas import HISTORY_COLUMNS, RETURN_BOUND
-from tidemark.session import checkpoint_root, new_output_dir
+from tidemark.session import checkpoint_root, is_written, new_output_dir
 
-# Training rows per partition of the cached boosting input.
-ROWS_PER_TRAINING_PARTITION = 250_000
+# Partitions of the boosting input. Rows are sampled per partition, so their
+# number must not follow the cluster, or scores would.
+TRAINING_PARTITIONS = 16
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("train_time_sec", T.DoubleType()),
@@ -94,12 +95,9 @@ def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("split") == "train").alias("train"),
                       F.count_if(F.col("split") == "test").alias("test")).first()
-    # Boosting runs several aggregation jobs per tree: spread the cached
-    # input over at least every core, and more once partitions grow large.
-    parts = max(spark.sparkContext.defaultParallelism,
-                -(-counts["train"] // ROWS_PER_TRAINING_PARTITION))
-    train = (rows.where(F.col("split") == "train").select(*active, "target", "target_return")
-             .repartition(parts).persist())
+    train = (rows.where(F.col("split") == "train")
+             .repartition(TRAINING_PARTITIONS, "code", "date").sortWithinPartitions("code", "date")
+             .select(*active, "target", "target_return").persist())
     test = rows.where(F.col("split") == "test")
     started = time.time()
     # The two fits are independent; submitting them from two threads lets
@@ -132,15 +130,12 @@ def model_folder(spark: SparkSession, tables: str, settings: mdl.TreeSettings) -
 def trained_models(spark: SparkSession, tables: str,
                    settings: mdl.TreeSettings = mdl.TreeSettings()) -> tuple[str, mdl.ModelSet]:
     """The saved model set for these inputs and settings, training it first
-    when no complete set exists. Returns the job folder and the models."""
+    when no run has finished one. A damaged or unreadable set is an error.
+    Returns the job folder and the models."""
     folder = model_folder(spark, tables, settings)
-    try:
-        models = mdl.load_models(spark, f"{folder}/models")
-        spark.read.parquet(f"{folder}/metrics").schema
-        return folder, models
-    except Exception:
+    if not is_written(spark, f"{folder}/metrics"):  # written last
         model_train_job(spark, tables, folder, settings)
-        return folder, mdl.load_models(spark, f"{folder}/models")
+    return folder, mdl.load_models(spark, f"{folder}/models")
 
 
 def _test_rows(spark, folder):

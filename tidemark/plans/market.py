@@ -208,12 +208,13 @@ def clean_dataset(spark: SparkSession, tables: str, bar_table: DataFrame | None
 
 def train_test_split(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """80/20 split of the cleaned dataset in listing-then-date order."""
-    return ds.split_by_position(clean_dataset(spark, tables, bar_table))
+    clean = write_and_read(spark, clean_dataset(spark, tables, bar_table), "dataset_clean")
+    return ds.split_by_position(clean)
 
 
 def train_test_split_by_date(spark: SparkSession, tables: str, cutoff: str = "2026-01-01") -> DataFrame:
     """Split of the cleaned dataset at a cut-off date."""
-    return ds.split_by_date(clean_dataset(spark, tables), cutoff)
+    return ds.split_by_date(write_and_read(spark, clean_dataset(spark, tables), "dataset_clean"), cutoff)
 
 
 def forward_returns(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tidemark.functions.text import html_text, strip_ws
 CODE_NAME_HEADER = "有價證券代號及名稱"
 INDUSTRY_HEADER = "產業別"
 
+# Big5 with the characters that Windows adds to it, which company names use.
+PAGE_CHARSET = "x-windows-950"
+
 _CODE_NAME = r"(?U)^(\d{4,6})\s+(.+)$"
 _CELL = r"(?is)<t[dh][^>]*>(.*?)(?=</t[dh]>|<t[dh][\s>]|</tr>|$)"
 
@@ -35,7 +38,7 @@ def listing_cells(pages: DataFrame) -> DataFrame:
     ``cells`` and the 1-based positions of the code-and-name and industry
     columns found in the header (0 when absent).
     """
-    html = F.decode(F.col("content"), "Big5")
+    html = F.decode(F.col("content"), PAGE_CHARSET)
     first_table = F.regexp_extract(html, r"(?is)<table[^>]*>(.*?)(?:</table>|$)", 1)
     # Element 0 is whatever precedes the first <tr>; element 1 is the header.
     rows = F.split(first_table, r"(?i)<tr(?:\s[^>]*)?>")

@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import ledger as led
 from tidemark.schemas import EVALUATION_COLUMNS
+from tidemark.session import is_written
 from tidemark.sources.tables import read_stream
 from tidemark.streaming import forecast_history, price_refresh
-from tidemark.streaming.batchlog import read_batches, write_batch
+from tidemark.streaming.batchlog import batch_path, read_batches, write_batch
 
 _EVAL_SCHEMA = T.StructType([
     T.StructField("prediction_date", T.DateType()), T.StructField("target_date", T.DateType()),
@@ -55,6 +56,9 @@ def start(spark: SparkSession, tables: str, root: str, checkpoints: str,
     lock = threading.Lock()
 
     def reconcile(target: str, batch_id: int) -> None:
+        done = batch_path(f"{root}/evaluations/{target}", batch_id)
+        if is_written(spark, done):
+            return  # a replay: its forecasts are no longer pending, its output stands
         with lock:
             history = forecast_history.history_table(spark, tables, root)
             bars = price_refresh.bar_table(spark, tables, root)
