@@ -7,7 +7,7 @@ import math
 import duckdb
 
 INPUT_TABLES = ["listing_pages", "stored_bars", "bar_downloads", "forecast_log",
-                "pin_events", "industry_weights"]
+                "pin_events", "industry_weights", "download_arrivals", "exchange_holidays"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

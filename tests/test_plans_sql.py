@@ -9,6 +9,8 @@ CASES = [
     (market.bars, market_sql.BARS_FIRST_SEEN),
     (market.price_refresh_job, market_sql.BARS_FIRST_SEEN),
     (market.bars_latest_wins, market_sql.BARS_LATEST_WINS),
+    (market.price_refresh_increment_job, market_sql.BAR_CHANGES),
+    (market.download_arrival_lag, market_sql.ARRIVAL_LAG),
     (market.bar_conflicts, market_sql.BAR_CONFLICTS),
     (market.download_validation, market_sql.DOWNLOAD_VALIDATION),
     (market.feature_table, market_sql.FEATURE_TABLE),
@@ -17,6 +19,7 @@ CASES = [
     (ledger.forecast_history, ledger_sql.FORECAST_HISTORY),
     (ledger.forecast_record_job, ledger_sql.FORECAST_HISTORY),
     (ledger.forecast_evaluation_job, ledger_sql.EVALUATION),
+    (ledger.holiday_settlement_job, ledger_sql.HOLIDAY_SETTLEMENTS),
     (ledger.pending_forecasts, ledger_sql.PENDING_FORECASTS),
     (ledger.accuracy_summary, ledger_sql.ACCURACY_SUMMARY),
     (ledger.latest_evaluation, ledger_sql.LATEST_EVALUATION),

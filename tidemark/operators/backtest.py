@@ -49,3 +49,19 @@ def backtest_tail(daily: DataFrame, n: int = 10) -> DataFrame:
     return (last.withColumn("position", F.row_number().over(Window.orderBy("date")).cast("int"))
             .select("position", "date", "selected_count", "average_return", "win_rate",
                     "cumulative_return"))
+
+
+def signal_outcomes(signals: DataFrame, forward: DataFrame) -> DataFrame:
+    """Next-day results per trading signal, also against the same day's mean.
+
+    ``signals`` and ``forward`` have one row per (code, date); rows without a
+    forward return do not count.
+    """
+    returns = forward.where(F.col("fwd_return").isNotNull()).select("code", "date", "fwd_return")
+    rows = signals.select("code", "date", "signal", "pred_return").join(returns, ["code", "date"])
+    market = F.avg("fwd_return").over(Window.partitionBy("date"))
+    return (rows.withColumn("excess", F.col("fwd_return") - market).groupBy("signal")
+            .agg(F.count(F.lit(1)).alias("observations"), F.count_distinct("code").alias("securities"),
+                 F.avg("pred_return").alias("mean_pred_return"), F.avg("fwd_return").alias("mean_return"),
+                 F.avg("excess").alias("mean_excess"),
+                 F.avg((F.col("fwd_return") > 0).cast("double")).alias("win_rate")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.codes import code_of_ticker
-from tidemark.functions.dates import iso_date
+from tidemark.functions.dates import iso_date, utc_day
 from tidemark.functions.numeric import finite_or_null
 from tidemark.functions.text import strip_ws
 from tidemark.schemas import BAR_COLUMNS
@@ -46,16 +46,25 @@ def _values() -> list[Column]:
     return [F.col(c) for c in PRICE_COLUMNS + ["volume"]]
 
 
+def _win_key(priority: Column, latest: bool) -> Column:
+    """What candidates are compared by; see ``pick_winners``."""
+    nulls = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS + ["volume"]), F.lit(0))
+    # Fewer missing values win among otherwise tied rows.
+    completeness = -nulls if latest else nulls
+    return F.struct(priority.alias("p"), F.col("fetched_at").alias("f"), F.col("run_id").alias("r"),
+                    completeness.alias("n"), *_values(), "source")
+
+
+def _stored_first() -> Column:
+    return F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
+
+
 def pick_winners(candidates: DataFrame, priority: Column, latest: bool,
                  keys: tuple[str, str] = ("code", "date")) -> DataFrame:
     """One row per key (code, date): the candidate with the least (or
     greatest) (priority, fetched_at, run_id); the more complete row, then
     the bar values, break remaining ties so the result is deterministic."""
-    nulls = sum((F.col(c).isNull().cast("int") for c in PRICE_COLUMNS + ["volume"]), F.lit(0))
-    # Fewer missing values win among otherwise tied rows.
-    completeness = -nulls if latest else nulls
-    key = F.struct(priority.alias("p"), F.col("fetched_at").alias("f"), F.col("run_id").alias("r"),
-                   completeness.alias("n"), *_values(), "source")
+    key = _win_key(priority, latest)
     agg = F.max(key) if latest else F.min(key)
     return (candidates.groupBy(*keys).agg(agg.alias("w"))
             .select(*keys, *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS + ["volume"]],
@@ -99,8 +108,34 @@ def merge_first_seen(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     columns plus provenance (source, fetched_at, run_id).
     """
     cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=False))
-    prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return pick_winners(by_code(cands), prio, latest=False)
+    return pick_winners(by_code(cands), _stored_first(), latest=False)
+
+
+def increment(saved: DataFrame, batch: DataFrame) -> DataFrame:
+    """Bars of newly arrived downloads that enter a saved first-seen bar table.
+
+    ``saved`` has the columns of ``merge_first_seen``. A download fetched
+    before the one that supplied a saved bar takes the bar over; a stored bar
+    stays. Only the batch and the saved table are read. Columns: those of
+    ``saved`` and change: 'insert', 'replace', or null where the bar has a new
+    source but the same values.
+    """
+    fresh = pick_winners(download_winners(batch, latest=False), F.lit(1), latest=False)
+    new = fresh.withColumn("_new", _win_key(_stored_first(), latest=False))
+    old = saved.select("code", "date", _win_key(_stored_first(), latest=False).alias("_old"))
+    entering = (new.join(old, ["code", "date"], "left")
+                .where(F.col("_old").isNull() | (F.col("_new") < F.col("_old"))))
+    altered = F.lit(False)
+    for c in PRICE_COLUMNS + ["volume"]:
+        altered = altered | ~F.col(c).eqNullSafe(F.col(f"_old.{c}"))
+    change = F.when(F.col("_old").isNull(), F.lit("insert")).when(altered, F.lit("replace"))
+    return entering.select(*saved.columns, change.alias("change"))
+
+
+def apply_increment(saved: DataFrame, entering: DataFrame) -> DataFrame:
+    """The saved bar table after ``increment``'s rows entered it."""
+    kept = saved.join(entering.select("code", "date"), ["code", "date"], "left_anti")
+    return kept.select(*saved.columns).unionByName(entering.select(*saved.columns))
 
 
 def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -110,8 +145,7 @@ def merge_latest(stored: DataFrame, downloads: DataFrame) -> DataFrame:
     wins; a valid stored row fills dates no download carries.
     """
     cands = stored_candidates(stored).unionByName(download_winners(downloads, latest=True))
-    prio = F.when(F.col("source") == SOURCE_STORED, 0).otherwise(1)
-    return pick_winners(by_code(cands), prio, latest=True)
+    return pick_winners(by_code(cands), _stored_first(), latest=True)
 
 
 def bar_columns(bars: DataFrame) -> DataFrame:
@@ -226,6 +260,23 @@ def chosen_source_bars(choice: DataFrame, stored: DataFrame, downloads: DataFram
             .select("code", "date", F.col("w.close").alias("close"), F.col("w.volume").alias("volume")))
 
 
+def with_previous_run(runs: DataFrame) -> DataFrame:
+    """``runs`` (run_id, ticker, fetched_at) plus previous_run_id, the run
+    before it in (fetched_at, run_id) order of the same ticker.
+
+    A heavily watched ticker has very many runs, so they are ordered within
+    each fetch day; a day's first run follows the last run of the ticker's
+    previous day, found in a table of one row per ticker and day.
+    """
+    by_day = runs.withColumn("_day", utc_day(F.col("fetched_at")))
+    last = by_day.groupBy("ticker", "_day").agg(F.max(F.struct("fetched_at", "run_id")).alias("_w"))
+    before = last.select("ticker", "_day", F.lag("_w.run_id").over(
+        Window.partitionBy("ticker").orderBy("_day")).alias("_before"))
+    within = Window.partitionBy("ticker", "_day").orderBy("fetched_at", "run_id")
+    return (by_day.withColumn("_prev", F.lag("run_id").over(within)).join(before, ["ticker", "_day"])
+            .select(*runs.columns, F.coalesce("_prev", "_before").alias("previous_run_id")))
+
+
 def restatements(downloads: DataFrame, tolerance: float = 1e-6, accuracy: int = 10000) -> DataFrame:
     """Downloads that rescale the closes of the same ticker's previous run.
 
@@ -239,12 +290,11 @@ def restatements(downloads: DataFrame, tolerance: float = 1e-6, accuracy: int =
     Columns: ticker, run_id, fetched_at, previous_run_id, overlap_days,
     median_ratio.
     """
-    rows = downloads.where(F.col("date").isNotNull()).select(
-        "run_id", "ticker", "fetched_at", "date", finite_or_null(F.col("close")).alias("close"))
-    runs = rows.groupBy("run_id", "ticker", "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy("ticker").orderBy("fetched_at", "run_id")
-    paired = runs.select("run_id", "ticker", "fetched_at",
-                         F.lag("run_id").over(order).alias("previous_run_id"))
+    # One row per run and day: a repeated row must not count a day twice.
+    rows = (downloads.where(F.col("date").isNotNull()).groupBy("run_id", "ticker", "fetched_at", "date")
+            .agg(F.min(finite_or_null(F.col("close"))).alias("close")))
+    runs = downloads.where(F.col("date").isNotNull()).select("run_id", "ticker", "fetched_at").distinct()
+    paired = with_previous_run(runs)
     current = rows.join(paired.where(F.col("previous_run_id").isNotNull())
                         .select("run_id", "previous_run_id"), "run_id")
     earlier = rows.select(F.col("run_id").alias("previous_run_id"), "date",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +11,9 @@ from tidemark.operators.indicators import add_indicators, complete_rows
 from tidemark.operators.ranking import global_positions
 from tidemark.schemas import FEATURES, LABELS, META_COLUMNS, RETURN_BOUND
 
+# Share of the cleaned rows, in listing and date order, that models learn from.
+TRAIN_FRACTION = 0.8
+
 DATASET_COLUMNS = (["code", "date"] + META_COLUMNS + ["close", "volume"] + FEATURES + LABELS)
 
 
@@ -55,18 +58,25 @@ def active_features_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([(active, missing)], schema)
 
 
+def _finite(dataset: DataFrame, name: str) -> Column:
+    """A column with non-finite numbers as null."""
+    floating = isinstance(dataset.schema[name].dataType, (T.DoubleType, T.FloatType))
+    return finite_or_null(F.col(name)) if floating else F.col(name)
+
+
+def is_usable(dataset: DataFrame, active: list[str]) -> Column:
+    """Whether a row has finite active features, labels and close."""
+    cond = F.lit(True)
+    for c in dict.fromkeys(active + LABELS + ["close"]):
+        cond = cond & _finite(dataset, c).isNotNull()
+    return cond
+
+
 def clean_dataset(dataset: DataFrame, active: list[str]) -> DataFrame:
     """Non-finite values to null, rows missing an active feature, a label or
     the close dropped, and the return label bounded again."""
-    numeric = {f.name for f in dataset.schema.fields
-               if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    cleaned = dataset.select(*[finite_or_null(F.col(c)).alias(c) if c in numeric else F.col(c)
-                               for c in dataset.columns])
-    required = list(dict.fromkeys(active + LABELS + ["close"]))
-    cond = F.lit(True)
-    for c in required:
-        cond = cond & F.col(c).isNotNull()
-    return (cleaned.where(cond)
+    cleaned = dataset.select(*[_finite(dataset, c).alias(c) for c in dataset.columns])
+    return (cleaned.where(is_usable(cleaned, active))
             .withColumn("target_return", bound(F.col("target_return"), RETURN_BOUND)))
 
 
@@ -82,7 +92,7 @@ def _require_both_sides(split: DataFrame, sides: DataFrame, says: str) -> DataFr
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in split.schema]))
 
 
-def with_position_split(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+def with_position_split(clean: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """``clean`` plus its position in (ordinal, date) order and its split.
 
     Positions are numbered per security in parallel and offset by the row
@@ -102,7 +112,7 @@ def with_position_split(clean: DataFrame, train_fraction: float = 0.8) -> DataFr
     return _require_both_sides(split, sides, "split leaves a side empty")
 
 
-def split_by_position(clean: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+def split_by_position(clean: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """80/20 split by position in (ordinal, date) order: code, date,
     position, split."""
     return with_position_split(clean, train_fraction).select("code", "date", "position", "split")

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.codes import code_of_ticker, normalize_symbol
+from tidemark.functions.codes import TPEX, TWSE, code_of_ticker, normalize_symbol
 from tidemark.functions.dates import next_weekday, utc_day
 from tidemark.operators.ranking import global_positions
 from tidemark.operators.scan import forecast_fields
-from tidemark.schemas import EVALUATION_COLUMNS, HISTORY_COLUMNS
+from tidemark.schemas import EVALUATION_COLUMNS, HISTORY_COLUMNS, SETTLEMENT_COLUMNS
 
 KEY = ["symbol", "target_date"]
 
@@ -66,22 +66,40 @@ def evaluate(history: DataFrame, bars: DataFrame) -> DataFrame:
     Forecasts without a non-null close for their code on that date stay
     pending and give no row. ``bars`` has one row per (code, date).
     """
+    return _reconciled(history.withColumn("actual_date", F.col("target_date")), bars).select(*EVALUATION_COLUMNS)
+
+
+def settle_holidays(pending: DataFrame, next_sessions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Reconcile pending forecasts whose target date was a holiday of their
+    exchange with the close of its next session.
+
+    ``next_sessions`` holds market, date and session_date, one row per holiday,
+    and is broadcast. Forecasts without a close on that session give no row.
+    """
+    market = F.when(F.col("symbol").endswith(".TWO"), F.lit(TPEX)).otherwise(F.lit(TWSE))
+    moved = (pending.withColumn("market", market)
+             .join(F.broadcast(next_sessions.withColumnRenamed("date", "target_date")), ["market", "target_date"])
+             .withColumnRenamed("session_date", "actual_date"))
+    return _reconciled(moved, bars).withColumnRenamed("actual_date", "session_date").select(*SETTLEMENT_COLUMNS)
+
+
+def _reconciled(history: DataFrame, bars: DataFrame) -> DataFrame:
+    """Forecasts compared with the close on their ``actual_date``."""
     h = history.withColumn("_code", code_of_ticker(F.col("symbol")))
     b = bars.where(F.col("close").isNotNull()).select(
-        F.col("code").alias("_code"), F.col("date").alias("target_date"),
+        F.col("code").alias("_code"), F.col("date").alias("actual_date"),
         F.col("close").alias("actual_close"))
-    j = h.join(b, ["_code", "target_date"])
+    j = h.join(b, ["_code", "actual_date"])
     abs_err = F.abs(F.col("predicted_close") - F.col("actual_close"))
     actual_dir = F.when(F.col("actual_close") >= F.col("today_close"), F.lit("UP")).otherwise(F.lit("DOWN"))
     return j.select(
-        "prediction_date", "target_date", F.col("target_date").alias("actual_date"), "symbol",
+        "prediction_date", "target_date", "actual_date", "symbol",
         "today_close", "predicted_close", "actual_close", "predicted_direction",
         actual_dir.alias("actual_direction"),
         F.when(F.col("predicted_direction") == actual_dir, 1).otherwise(0).cast("int")
         .alias("direction_correct"),
         abs_err.alias("abs_error"),
-        F.try_divide(abs_err, F.col("actual_close")).alias("pct_error"),
-    ).select(*EVALUATION_COLUMNS)
+        F.try_divide(abs_err, F.col("actual_close")).alias("pct_error"))
 
 
 def reconcile(history: DataFrame, bars: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -101,6 +119,14 @@ def pending_forecasts(history: DataFrame, evaluation: DataFrame) -> DataFrame:
     return history.join(evaluation.select(*KEY), KEY, "left_anti").select(*history.columns)
 
 
+def with_outcomes(history: DataFrame, evaluation: DataFrame) -> DataFrame:
+    """Every recorded forecast with its reconciliation, null while pending."""
+    done = evaluation.select(*KEY, F.lit(True).alias("_done"), "actual_close", "direction_correct", "pct_error")
+    return history.join(done, KEY, "left").select(
+        *HISTORY_COLUMNS, F.coalesce("_done", F.lit(False)).alias("evaluated"),
+        "actual_close", "direction_correct", "pct_error")
+
+
 def accuracy_summary(evaluation: DataFrame) -> DataFrame:
     """Count, MAE, MAPE x 100, direction accuracy x 100, and accuracy over
     the last 7 and 30 days before the newest target date.

@@ -175,10 +175,12 @@ def score_panel(spark: SparkSession, tables: str, models_path: str | None = None
 
 def daily_scan_job(spark: SparkSession, tables: str, out: str | None = None,
                    run_date: str | None = None, history: str | None = None,
+                   saved_universe: str | None = None,
                    settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Score each security's latest complete row with the trained models,
     label and rank, and write predictions, the top 10, the failure list and
-    the forecast records (upserted into ``history`` when given).
+    the forecast records (upserted into ``history`` when given). The universe
+    saved at ``saved_universe`` is reused when there is one.
 
     Layout below ``out``: ``predictions/``, ``top_candidates/``,
     ``failures/`` and ``forecast_history/``. Returns the predictions.
@@ -186,11 +188,12 @@ def daily_scan_job(spark: SparkSession, tables: str, out: str | None = None,
     out = out or new_output_dir(spark, "scan")
     _, models = trained_models(spark, tables, settings)
     merged = market.checkpointed_bars(spark, tables)
-    rows = market.scan_rows(spark, tables, merged)
+    listed = market.saved_or_built_universe(spark, tables, saved_universe)
+    rows = market.scan_rows(spark, tables, merged, saved_universe)
     scored = mdl.score(models.classifier, models.regressor, rows)
     preds = write_and_read(spark, scan.daily_predictions(scored), "predictions", f"{out}/predictions")
     write_table(scan.top_candidates(preds, 10), f"{out}/top_candidates")
-    failures = scan.failure_report(market.universe(spark, tables), load(spark, tables, "bar_downloads"),
+    failures = scan.failure_report(listed, load(spark, tables, "bar_downloads"),
                                    market.feature_table(spark, tables, merged).select("code"), preds)
     write_table(failures, f"{out}/failures")
     run = run_date or datetime.now(timezone.utc).date().isoformat()

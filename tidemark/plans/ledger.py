@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ledger as led
+from tidemark.operators import scan
+from tidemark.operators.sessions import next_sessions
 from tidemark.plans.common import load, write_and_read
 from tidemark.plans.market import bars, checkpointed_bars
 from tidemark.schemas import EVALUATION_COLUMNS, HISTORY_COLUMNS
+from tidemark.session import new_output_dir
+from tidemark.sources import files
 
 
 def forecast_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,6 +62,36 @@ def pending_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     return led.pending_forecasts(forecast_history(spark, tables), evaluation(spark, tables))
 
 
+def holiday_settlement_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Settle forecasts for exchange holidays on the next session's close and
+    write them apart from the evaluation ledger, which leaves them pending."""
+    merged = checkpointed_bars(spark, tables)
+    history = forecast_history(spark, tables)
+    pending = led.pending_forecasts(history, led.evaluate(history, merged))
+    settled = led.settle_holidays(pending, next_sessions(load(spark, tables, "exchange_holidays")), merged)
+    return write_and_read(spark, settled, "holiday_settlements", out)
+
+
+def daily_cycle(spark: SparkSession, predictions: DataFrame, bar_table: DataFrame, run_date: str,
+                history: str, ledger: str, out: str | None = None) -> DataFrame:
+    """Close one day: add a scan's forecasts to the history, reconcile what is
+    due, and return every recorded forecast with its outcome.
+
+    ``history`` and ``ledger`` are the paths of the current tables; one not
+    written yet counts as empty. Their next versions are written to
+    ``forecast_history/`` and ``evaluation/`` below ``out``. New forecasts win
+    their keys, evaluations are never revised, and a second run for the same
+    day on the new versions changes nothing.
+    """
+    out = out or new_output_dir(spark, "cycle")
+    recorded = led.upsert_new_wins(files.read_or_empty(spark, history, files.HISTORY_SCHEMA),
+                                   scan.scan_forecasts(predictions, run_date), led.KEY)
+    recorded = write_and_read(spark, recorded, "forecast_history", f"{out}/forecast_history")
+    evaluated = led.reconcile(recorded, bar_table, files.read_or_empty(spark, ledger, files.EVALUATION_SCHEMA))
+    evaluated = write_and_read(spark, evaluated, "evaluation", f"{out}/evaluation")
+    return led.with_outcomes(recorded, evaluated)
+
+
 def accuracy_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Errors and direction accuracy over the ledger, overall and recent."""
     return led.accuracy_summary(evaluation(spark, tables))

@@ -82,3 +82,28 @@ SELECT row_number() OVER (ORDER BY target_date DESC, symbol) AS position,
        actual_close, direction_correct, abs_error, pct_error
 FROM e
 """
+
+# Forecasts for exchange holidays, settled on the next session's close.
+HOLIDAY_SETTLEMENTS = f"""
+WITH p AS (
+  SELECT *, CASE WHEN symbol LIKE '%.TWO' THEN 'TPEX' ELSE 'TWSE' END AS market FROM ({PENDING_FORECASTS})
+),
+s AS (
+  SELECT p.*, (
+    SELECT min(p.target_date + CAST(k AS INTEGER)) FROM range(1, 40) r(k)
+    WHERE isodow(p.target_date + CAST(k AS INTEGER)) <= 5 AND NOT EXISTS (
+      SELECT 1 FROM exchange_holidays h
+      WHERE h.market = p.market AND h.date = p.target_date + CAST(k AS INTEGER))) AS session_date
+  FROM p WHERE EXISTS (SELECT 1 FROM exchange_holidays h WHERE h.market = p.market AND h.date = p.target_date)
+),
+b AS ({BARS_FIRST_SEEN})
+SELECT s.prediction_date, s.target_date, s.session_date, s.symbol, s.today_close, s.predicted_close,
+       b.close AS actual_close, s.predicted_direction,
+       CASE WHEN b.close >= s.today_close THEN 'UP' ELSE 'DOWN' END AS actual_direction,
+       CAST(s.predicted_direction = (CASE WHEN b.close >= s.today_close THEN 'UP' ELSE 'DOWN' END) AS INTEGER)
+         AS direction_correct,
+       abs(s.predicted_close - b.close) AS abs_error,
+       abs(s.predicted_close - b.close) / NULLIF(b.close, 0) AS pct_error
+FROM s JOIN b ON regexp_replace(s.symbol, '\\.TWO?$', '') = b.code AND b.date = s.session_date
+WHERE b.close IS NOT NULL
+"""

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.codes import normalize_code
 from tidemark.functions.industry import industry_score
+from tidemark.operators import arrivals
 from tidemark.operators import bars as bar_ops
 from tidemark.operators import dataset as ds
 from tidemark.operators import indicators as ind
 from tidemark.operators import monitoring as mon
 from tidemark.operators import scan
+from tidemark.operators import sessions
 from tidemark.operators import universe as uni
 from tidemark.plans.common import load, write_and_read
 from tidemark.schemas import BAR_COLUMNS, FEATURES
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, new_output_dir
 from tidemark.sources import files
 from tidemark.sources.listings import listing_rows as parse_listing_rows
 
@@ -45,13 +47,16 @@ def universe_build_job(spark: SparkSession, tables: str, out: str | None = None)
 
 def saved_or_built_universe(spark: SparkSession, tables: str, saved: str | None = None) -> DataFrame:
     """The universe written earlier at ``saved`` (Parquet, or CSV when the
-    path ends in .csv), else one built from the listing pages. Codes read
-    back as text and normalized either way."""
+    path ends in .csv). One is built from the listing pages if none is saved
+    or it is empty. Codes read back as text and normalized either way."""
     if saved and files.path_exists(spark, saved):
         if saved.endswith(".csv"):
-            return files.read_universe_csv(spark, saved)
-        written = spark.read.schema(files.UNIVERSE_SCHEMA).parquet(saved)
-        return written.withColumn("code", normalize_code(F.col("code")))
+            written = files.read_universe_csv(spark, saved)
+        else:
+            written = (spark.read.schema(files.UNIVERSE_SCHEMA).parquet(saved)
+                       .withColumn("code", normalize_code(F.col("code"))))
+        if not written.isEmpty():
+            return written
     return universe(spark, tables)
 
 
@@ -102,6 +107,42 @@ def price_refresh_job(spark: SparkSession, tables: str, out: str | None = None)
     return written.select(*BAR_COLUMNS)
 
 
+def price_refresh_increment_job(spark: SparkSession, tables: str, since: str = "2026-07-01",
+                                saved: str | None = None, out: str | None = None) -> DataFrame:
+    """Merge the downloads that arrived at ``since`` (UTC) or later into the
+    saved bar table and return the bars that this adds or alters.
+
+    ``saved`` is the path of a bar table with provenance, as this job and
+    ``price_refresh_job`` write it; without one, it is built from the downloads
+    that arrived before. The merge reads only the new downloads. It writes
+    ``changes/`` and the next version of the table, ``bars/``, below ``out``;
+    after a stop, running it again on the same saved table gives the same.
+    """
+    out = out or new_output_dir(spark, "increment")
+    before, batch = arrivals.split_by_arrival(_downloads(spark, tables), load(spark, tables, "download_arrivals"),
+                                              since)
+    if saved:
+        table = spark.read.schema(files.BAR_TABLE_SCHEMA).parquet(saved)
+    else:
+        table = write_and_read(spark, bar_ops.merge_first_seen(_stored(spark, tables), before), "bars",
+                               f"{out}/before")
+    entering = write_and_read(spark, bar_ops.increment(table, batch), "changes", f"{out}/changes")
+    write_and_read(spark, bar_ops.apply_increment(table, entering), "bars", f"{out}/bars", partition_by=["code"])
+    return entering.where(F.col("change").isNotNull()).select("code", "date", "change", *BAR_COLUMNS[2:])
+
+
+def download_arrival_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per download: how late it arrived and which bars it supplies."""
+    return arrivals.arrival_lag(_stored(spark, tables), _downloads(spark, tables),
+                                load(spark, tables, "download_arrivals"))
+
+
+def session_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of open trading days without a bar, per listed security."""
+    return sessions.session_gaps(universe(spark, tables), checkpointed_bars(spark, tables),
+                                 load(spark, tables, "exchange_holidays"))
+
+
 def bars_latest_wins(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Bar table restated by the latest download, written partitioned by code."""
     merged = bar_ops.merge_latest(_stored(spark, tables), _downloads(spark, tables))
@@ -217,17 +258,18 @@ def train_test_split_by_date(spark: SparkSession, tables: str, cutoff: str = "20
     return ds.split_by_date(write_and_read(spark, clean_dataset(spark, tables), "dataset_clean"), cutoff)
 
 
-def forward_returns(spark: SparkSession, tables: str) -> DataFrame:
+def forward_returns(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """Unbounded return to each security's next remaining dataset row."""
-    return ds.forward_returns(dataset(spark, tables))
+    return ds.forward_returns(dataset(spark, tables, bar_table))
 
 
 # -- scan eligibility and run overview ----------------------------------------------
 
-def scan_rows(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
+def scan_rows(spark: SparkSession, tables: str, bar_table: DataFrame | None = None,
+              saved_universe: str | None = None) -> DataFrame:
     """Latest complete feature rows of securities the daily scan can score."""
-    return scan.scan_rows(latest_features(spark, tables, bar_table), universe(spark, tables),
-                          _downloads(spark, tables))
+    return scan.scan_rows(latest_features(spark, tables, bar_table),
+                          saved_or_built_universe(spark, tables, saved_universe), _downloads(spark, tables))
 
 
 def run_overview(spark: SparkSession, tables: str) -> DataFrame:
@@ -236,18 +278,19 @@ def run_overview(spark: SparkSession, tables: str) -> DataFrame:
     u = universe(spark, tables)
     merged = checkpointed_bars(spark, tables)
     with_bars = u.join(merged.select("code").distinct(), "code", "left_semi")
-    data_rows = dataset(spark, tables, merged)
-    split = train_test_split(spark, tables, merged)
+    data = dataset(spark, tables, merged)
+    active, _ = ds.resolve_active_features(data.columns)
+    # Both sides of the split follow from the number of usable rows.
+    rows = data.agg(F.count(F.lit(1)).alias("n"), F.count_if(ds.is_usable(data, active)).alias("usable"))
+    rows = write_and_read(spark, rows, "dataset_counts")
+    train = F.floor(F.col("usable") * F.lit(ds.TRAIN_FRACTION))
     scanned = scan_rows(spark, tables, merged)
     failures = u.join(scanned.select("code"), "code", "left_anti")
 
     def count(df):
         return df.agg(F.count(F.lit(1)).alias("n"))
 
-    def count_split(side):
-        return split.agg(F.count_if(F.col("split") == side).alias("n"))
-
     return mon.one_row_counts(
-        securities=count(u), with_bars=count(with_bars), dataset_rows=count(data_rows),
-        train_rows=count_split("train"), test_rows=count_split("test"),
+        securities=count(u), with_bars=count(with_bars), dataset_rows=rows.select("n"),
+        train_rows=rows.select(train.alias("n")), test_rows=rows.select((F.col("usable") - train).alias("n")),
         predictions=count(scanned), failures=count(failures))

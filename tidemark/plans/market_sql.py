@@ -175,3 +175,50 @@ SELECT code, date, next_close,
             ELSE (next_close - close) / NULLIF(close, 0) END AS target_return
 FROM n
 """
+
+# Bars that downloads arriving from July 2026 on add to, or alter in, the table
+# merged from the earlier ones.
+BAR_CHANGES = f"""
+WITH early AS (
+  SELECT * FROM bar_downloads WHERE run_id NOT IN (
+    SELECT run_id FROM download_arrivals WHERE arrived_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+),
+old AS ({BARS_FIRST_SEEN.replace("FROM bar_downloads", "FROM early")}),
+new AS ({BARS_FIRST_SEEN})
+SELECT new.code, new.date, CASE WHEN old.code IS NULL THEN 'insert' ELSE 'replace' END AS change,
+       new.open, new.high, new.low, new.close, new.volume
+FROM new LEFT JOIN old ON new.code = old.code AND new.date = old.date
+WHERE old.code IS NULL
+   OR (new.open, new.high, new.low, new.close, new.volume)
+      IS DISTINCT FROM (old.open, old.high, old.low, old.close, old.volume)
+"""
+
+# How late each download arrived, and the first-seen bars it supplies.
+ARRIVAL_LAG = f"""
+WITH {_CANDIDATES},
+d AS (
+  SELECT DISTINCT c.run_id, c.fetched_at, c.code, c.date, a.arrived_at
+  FROM cand c LEFT JOIN download_arrivals a ON a.run_id = c.run_id WHERE c.prio = 1
+),
+runs AS (
+  SELECT run_id, fetched_at, code, arrived_at, count(*) AS bars FROM d GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY code, date ORDER BY fetched_at, run_id) AS rn,
+         min(arrived_at) OVER (PARTITION BY code, date) AS first_arrival
+  FROM d
+),
+won AS (
+  SELECT run_id, fetched_at, code, count(*) AS bars_won,
+         count(*) FILTER (WHERE first_arrival < arrived_at) AS bars_taken_over
+  FROM ranked WHERE rn = 1 AND (code, date) NOT IN (SELECT (code, date) FROM cand WHERE prio = 0)
+  GROUP BY ALL
+)
+SELECT r.run_id, r.fetched_at, r.code, r.arrived_at,
+       (epoch_us(r.arrived_at) - epoch_us(r.fetched_at)) / 1e6 AS lag_seconds,
+       CASE WHEN r.arrived_at IS NOT NULL THEN EXISTS (
+         SELECT 1 FROM runs o WHERE o.code = r.code AND o.fetched_at > r.fetched_at
+                                AND o.arrived_at < r.arrived_at) END AS late,
+       r.bars, coalesce(w.bars_won, 0) AS bars_won, coalesce(w.bars_taken_over, 0) AS bars_taken_over
+FROM runs r LEFT JOIN won w ON w.run_id = r.run_id AND w.fetched_at = r.fetched_at AND w.code = r.code
+"""

@@ -38,6 +38,13 @@ EVALUATION_COLUMNS = [
     "actual_direction", "direction_correct", "abs_error", "pct_error",
 ]
 
+# Forecasts for a holiday, reconciled on the next session.
+SETTLEMENT_COLUMNS = [
+    "prediction_date", "target_date", "session_date", "symbol", "today_close",
+    "predicted_close", "actual_close", "predicted_direction",
+    "actual_direction", "direction_correct", "abs_error", "pct_error",
+]
+
 STRATEGY_COLUMNS = [
     "strategy", "threshold", "trend_filter", "trades", "win_rate",
     "avg_return", "total_return", "net_avg_return", "net_total_return",

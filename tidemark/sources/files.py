@@ -72,6 +72,30 @@ UNIVERSE_SCHEMA = T.StructType([
 ])
 
 
+BAR_TABLE_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()), T.StructField("date", T.DateType()),
+    *[T.StructField(p, T.DoubleType()) for p in PRICE_FIELDS], T.StructField("volume", T.LongType()),
+    T.StructField("source", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("run_id", T.LongType()),
+])
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("prediction_date", T.DateType()), T.StructField("target_date", T.DateType()),
+    T.StructField("symbol", T.StringType()), T.StructField("today_close", T.DoubleType()),
+    T.StructField("predicted_close", T.DoubleType()), T.StructField("predicted_return", T.DoubleType()),
+    T.StructField("predicted_direction", T.StringType()),
+])
+
+EVALUATION_SCHEMA = T.StructType([
+    T.StructField("prediction_date", T.DateType()), T.StructField("target_date", T.DateType()),
+    T.StructField("actual_date", T.DateType()), T.StructField("symbol", T.StringType()),
+    T.StructField("today_close", T.DoubleType()), T.StructField("predicted_close", T.DoubleType()),
+    T.StructField("actual_close", T.DoubleType()), T.StructField("predicted_direction", T.StringType()),
+    T.StructField("actual_direction", T.StringType()), T.StructField("direction_correct", T.IntegerType()),
+    T.StructField("abs_error", T.DoubleType()), T.StructField("pct_error", T.DoubleType()),
+])
+
+
 def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
     """A universe saved as CSV (UTF-8, byte-order mark allowed): codes stay
     text, a trailing '.0' left by spreadsheet tools is removed."""

@@ -55,6 +55,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("industry", T.StringType()),
         T.StructField("weight", T.DoubleType()),
     ]),
+    "download_arrivals": T.StructType([
+        T.StructField("run_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]),
+    "exchange_holidays": T.StructType([
+        T.StructField("date", T.DateType()),
+        T.StructField("market", T.StringType()),
+    ]),
 }
 
 
