@@ -8,7 +8,7 @@ from tidemark.operators import models as mdl
 from tidemark.plans import jobs, market
 from tidemark.schemas import FEATURES
 
-FEW = mdl.TreeSettings(trees=8, depth=3)
+FEW = mdl.TreeSettings(trees=8, depth=3, min_leaf_rows=40)
 
 
 def planted(spark, n=600, seed=1):
@@ -83,3 +83,21 @@ def test_signal_transitions_runs_on_trained_scores(spark, small):
     for r in rows:
         firsts.setdefault(r["code"], []).append(r["previous_signal"])
     assert all(sum(p is None for p in prevs) == 1 for prevs in firsts.values())
+
+
+def test_walk_forward_trains_on_earlier_years_only(spark, small, scratch):
+    days = jobs.walk_forward_job(spark, small, f"{scratch}/all", FEW).orderBy("date").collect()
+    forward = {(r["code"], r["date"]): r["fwd_return"] for r in market.forward_returns(spark, small).collect()
+               if r["fwd_return"] is not None}
+    first = min(d.year for _, d in forward)
+    assert [r["date"] for r in days] == sorted({d for _, d in forward if d.year > first})
+    growth = 1.0
+    for r in days:
+        returns = [forward[code, r["date"]] for code in r["codes"]]
+        assert r["selected_count"] == len(returns) == min(3, sum(d == r["date"] for _, d in forward))
+        assert r["average_return"] == pytest.approx(np.mean(returns))
+        growth *= 1 + r["average_return"]
+        assert r["cumulative_return"] == pytest.approx(growth - 1)
+    rows_by_year = {r["date"].year: r["train_rows"] for r in days}
+    assert list(rows_by_year.values()) == sorted(set(rows_by_year.values()))
+    assert mdl.PipelineModel.load(f"{scratch}/all/models/{first + 1}/classifier")

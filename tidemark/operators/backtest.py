@@ -33,6 +33,12 @@ def backtest_daily(top: DataFrame) -> DataFrame:
         "cumulative_return", F.product(F.lit(1.0) + F.col("average_return")).over(running) - 1)
 
 
+def picked_codes(top: DataFrame) -> DataFrame:
+    """Per date, the picked codes, best first (at most n of them)."""
+    return (top.groupBy("date").agg(F.sort_array(F.collect_list(F.struct("rank", "code"))).alias("_p"))
+            .select("date", F.col("_p.code").alias("codes")))
+
+
 def backtest_summary(daily: DataFrame) -> DataFrame:
     """Days, final cumulative return, mean daily return and win rate."""
     return daily.agg(

@@ -14,8 +14,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +78,12 @@ def _with_split(clean: DataFrame) -> DataFrame:
     return ds.with_position_split(clean).drop("position")
 
 
+def _training_input(rows: DataFrame, active: list[str]) -> DataFrame:
+    """Training rows dealt and ordered the same way on any cluster."""
+    return (rows.repartition(TRAINING_PARTITIONS, "code", "date").sortWithinPartitions("code", "date")
+            .select(*active, "target", "target_return"))
+
+
 def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
                     settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Train the pooled classifier and regressor, save both with their
@@ -95,9 +102,7 @@ def model_train_job(spark: SparkSession, tables: str, out: str | None = None,
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("split") == "train").alias("train"),
                       F.count_if(F.col("split") == "test").alias("test")).first()
-    train = (rows.where(F.col("split") == "train")
-             .repartition(TRAINING_PARTITIONS, "code", "date").sortWithinPartitions("code", "date")
-             .select(*active, "target", "target_return").persist())
+    train = _training_input(rows.where(F.col("split") == "train"), active).persist()
     test = rows.where(F.col("split") == "test")
     started = time.time()
     # The two fits are independent; submitting them from two threads lets
@@ -219,6 +224,57 @@ def backtest_job(spark: SparkSession, tables: str, out: str | None = None,
     return daily
 
 
+def walk_forward_job(spark: SparkSession, tables: str, out: str | None = None,
+                     settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+    """Out-of-sample backtest: before each calendar year, train the classifier
+    on the rows whose label was known by then, and buy its three best picks on
+    every day of that year.
+
+    The first year only trains, and a year whose training rows all rose, or
+    none did, is left out. Writes ``models/<year>/``, ``daily/`` and
+    ``summary/`` below ``out`` and returns the daily table.
+    """
+    out = out or new_output_dir(spark, "walk_forward")
+    merged = market.checkpointed_bars(spark, tables)
+    data = write_and_read(spark, market.dataset(spark, tables, merged), "dataset", f"{out}/dataset")
+    active, _ = ds.resolve_active_features(data.columns)
+    next_bar = F.lead("date").over(Window.partitionBy("code").orderBy("date"))
+    known = merged.select("code", "date", F.year(next_bar).alias("known"))
+    clean = ds.clean_dataset(data, active).join(known, ["code", "date"])
+    # One row per calendar year.
+    per_year = (clean.groupBy(F.year("date").alias("year"), "known")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("up")).collect())
+    forward = ds.forward_returns(data, carry=active).where(F.col("fwd_return").isNotNull())
+    last = forward.agg(F.year(F.max("date"))).first()[0]
+
+    def picks(year: int) -> DataFrame | None:
+        n = sum(r["n"] for r in per_year if r["known"] < year)
+        up = sum(r["up"] for r in per_year if r["known"] < year)
+        if up in (0, n):
+            return None
+        train = _training_input(clean.where(F.col("known") < year), active).persist()
+        model = mdl.fit_classifier(train, active, settings)
+        train.unpersist()
+        mdl.save_classifier(spark, model, active, f"{out}/models/{year}")
+        scored = mdl.class_probability(model, forward.where(F.year("date") == year))
+        return bt.daily_top_n(scored, 3).withColumn("train_rows", F.lit(n).cast("bigint"))
+
+    years = range(min((r["year"] for r in per_year), default=0) + 1, (last or 0) + 1)
+    # The years' models don't depend on each other; their small jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tops = [top for top in pool.map(picks, years) if top is not None]
+    if not tops:
+        raise ValueError("no calendar year has earlier rows to train on")
+    top = write_and_read(spark, reduce(DataFrame.unionByName, tops), "picks", f"{out}/picks")
+    daily = (bt.backtest_daily(top).join(bt.picked_codes(top), "date")
+             .join(top.select("date", "train_rows").distinct(), "date")
+             .select("date", "train_rows", "selected_count", "codes", "average_return", "win_rate",
+                     "cumulative_return"))
+    daily = write_and_read(spark, daily, "daily", f"{out}/daily")
+    write_table(bt.backtest_summary(daily), f"{out}/summary")
+    return daily
+
+
 def holdout_report_job(spark: SparkSession, tables: str, out: str | None = None,
                        settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """The three trading rules and the 14-cell sweep on holdout rows scored
