@@ -207,23 +207,36 @@ def latest_runs(downloads: DataFrame, tickers: DataFrame) -> DataFrame:
             .select("ticker", F.col("w.fetched_at").alias("fetched_at"), F.col("w.run_id").alias("run_id")))
 
 
-def best_price_source(universe: DataFrame, stored: DataFrame, downloads: DataFrame,
+def latest_run_bars(universe: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The latest download run of each universe security, one row per date.
+
+    Columns: code, date, close, volume. One run per security is a small part of
+    the downloads, so plans that need it twice should save it.
+    """
+    runs = (latest_runs(downloads, universe.select("ticker"))
+            .join(F.broadcast(universe.select("code", "ticker")), "ticker").select("run_id", "code"))
+    return (downloads.where(F.col("date").isNotNull())
+            .select("run_id", "date", finite_or_null(F.col("close")).alias("close"), "volume")
+            .join(F.broadcast(runs), "run_id")
+            .groupBy("code", "date").agg(F.min(F.struct("close", "volume")).alias("w"))
+            .select("code", "date", "w.close", "w.volume"))
+
+
+def best_price_source(universe: DataFrame, stored: DataFrame, latest_run: DataFrame,
                       min_bars: int = 80) -> DataFrame:
     """Per universe security, whether to use stored bars or the latest run.
 
-    stored if it has at least ``min_bars`` distinct valid stored dates, else
-    fresh if its latest run has that many distinct dates, else
-    stored_fallback if any stored date exists, else none.
+    ``latest_run`` comes from ``latest_run_bars``. stored if it has at least
+    ``min_bars`` distinct valid stored dates, else fresh if its latest run has
+    that many distinct dates, else stored_fallback if any stored date exists,
+    else none.
     """
-    uni = universe.select("code", "ticker")
+    uni = universe.select("code")
     stored_count = (stored_candidates(stored).select("code", "date")
-                    .join(F.broadcast(uni.select("code")), "code")
+                    .join(F.broadcast(uni), "code")
                     .groupBy("code").agg(F.countDistinct("date").alias("stored_count")))
-    runs = latest_runs(downloads, universe.select("ticker"))
-    fresh_rows = (downloads.where(F.col("date").isNotNull()).select("run_id", "date")
-                  .join(F.broadcast(runs.select("run_id", "ticker")), "run_id"))
-    fresh_count = fresh_rows.groupBy("ticker").agg(F.countDistinct("date").alias("fresh_count"))
-    out = (uni.join(stored_count, "code", "left").join(fresh_count, "ticker", "left")
+    fresh_count = latest_run.groupBy("code").agg(F.count(F.lit(1)).alias("fresh_count"))
+    out = (uni.join(stored_count, "code", "left").join(fresh_count, "code", "left")
            .select("code", F.coalesce("stored_count", F.lit(0)).cast("bigint").alias("stored_count"),
                    F.coalesce("fresh_count", F.lit(0)).cast("bigint").alias("fresh_count")))
     source = (F.when(F.col("stored_count") >= min_bars, F.lit("stored"))
@@ -236,28 +249,20 @@ def best_price_source(universe: DataFrame, stored: DataFrame, downloads: DataFra
     return out.withColumn("source", source).withColumn("bar_count", bar_count)
 
 
-def chosen_source_bars(choice: DataFrame, stored: DataFrame, downloads: DataFrame,
-                       runs: DataFrame) -> DataFrame:
+def chosen_source_bars(choice: DataFrame, stored: DataFrame, latest_run: DataFrame) -> DataFrame:
     """The bars of each security's chosen source, one row per date.
 
-    ``choice`` holds code, ticker and source (see ``best_price_source``).
-    Stored and stored_fallback use valid stored rows; fresh uses the latest
-    run's rows with a date. Columns: code, date, close, volume.
+    ``choice`` holds code and source (see ``best_price_source``). Stored and
+    stored_fallback use valid stored rows; fresh uses ``latest_run``.
+    Columns: code, date, close, volume.
     """
-    pick = choice.select("code", "source")
-    stored_rows = (stored_candidates(stored)
-                   .join(F.broadcast(pick.where(F.col("source").isin("stored", "stored_fallback"))
-                                     .select("code")), "code")
-                   .groupBy("code", "date").agg(F.min(F.struct("close", "volume")).alias("w")))
-    fresh_runs = (runs.join(F.broadcast(choice.where(F.col("source") == "fresh")
-                                        .select("code", "ticker")), "ticker")
-                  .select("run_id", "code"))
-    fresh_rows = (downloads.where(F.col("date").isNotNull())
-                  .select("run_id", "date", finite_or_null(F.col("close")).alias("close"), "volume")
-                  .join(F.broadcast(fresh_runs), "run_id")
-                  .groupBy("code", "date").agg(F.min(F.struct("close", "volume")).alias("w")))
-    return (stored_rows.unionByName(fresh_rows)
-            .select("code", "date", F.col("w.close").alias("close"), F.col("w.volume").alias("volume")))
+    def codes(*sources: str) -> DataFrame:
+        return F.broadcast(choice.where(F.col("source").isin(*sources)).select("code"))
+
+    stored_rows = (stored_candidates(stored).join(codes("stored", "stored_fallback"), "code")
+                   .groupBy("code", "date").agg(F.min(F.struct("close", "volume")).alias("w"))
+                   .select("code", "date", "w.close", "w.volume"))
+    return stored_rows.unionByName(latest_run.join(codes("fresh"), "code"))
 
 
 def with_previous_run(runs: DataFrame) -> DataFrame:

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.signals import setup_quality, trading_signal
-from tidemark.operators.bars import chosen_source_bars, latest_runs
+from tidemark.operators.bars import chosen_source_bars
 from tidemark.operators.indicators import feature_table, latest_rows
 
 
 def security_detail(universe: DataFrame, choice: DataFrame, stored: DataFrame,
-                    downloads: DataFrame, predictions: DataFrame,
+                    latest_run: DataFrame, predictions: DataFrame,
                     latest_eval: DataFrame) -> DataFrame:
     """One row per universe security; see the module docstring."""
-    choice_t = choice.join(F.broadcast(universe.select("code", "ticker")), "code")
-    runs = latest_runs(downloads, universe.select("ticker"))
-    bars = chosen_source_bars(choice_t, stored, downloads, runs)
+    bars = chosen_source_bars(choice, stored, latest_run)
     latest = latest_rows(feature_table(bars).select("code", "date", "close", "ma20", "ma60", "rsi14"))
     listed = F.broadcast(universe.select("code"))
     # Both sides are cut to listed codes, which bounds them before broadcast.

@@ -37,11 +37,13 @@ def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame,
 def security_detail(spark: SparkSession, tables: str, predictions: DataFrame,
                     bar_table: DataFrame | None = None) -> DataFrame:
     """Detail view for every security from its best price source."""
-    u = universe(spark, tables)
+    u = write_and_read(spark, universe(spark, tables), "universe")
     stored = load(spark, tables, "stored_bars")
-    downloads = load(spark, tables, "bar_downloads")
-    choice = bar_ops.best_price_source(u, stored, downloads)
-    return detail.security_detail(u, choice, stored, downloads, predictions,
+    # Saved: the choice of source and the indicators both read it.
+    latest_run = write_and_read(spark, bar_ops.latest_run_bars(u, load(spark, tables, "bar_downloads")),
+                                "latest_run")
+    choice = write_and_read(spark, bar_ops.best_price_source(u, stored, latest_run), "price_source")
+    return detail.security_detail(u, choice, stored, latest_run, predictions,
                                   led.latest_evaluation(evaluation(spark, tables, bar_table)))
 
 

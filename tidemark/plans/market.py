@@ -169,8 +169,9 @@ def download_validation(spark: SparkSession, tables: str, out: str | None = None
 
 def best_price_source(spark: SparkSession, tables: str) -> DataFrame:
     """Per universe security: stored bars or the latest run, by bar counts."""
-    return bar_ops.best_price_source(universe(spark, tables), _stored(spark, tables),
-                                     _downloads(spark, tables))
+    listed = universe(spark, tables)
+    return bar_ops.best_price_source(listed, _stored(spark, tables),
+                                     bar_ops.latest_run_bars(listed, _downloads(spark, tables)))
 
 
 def _bars(spark, tables, bar_table):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,12 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables and checkpoints below.
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    SparkContext's checkpoint directory). When neither is set, the SQL
-    warehouse directory is used and registered as the checkpoint directory,
-    so model training can checkpoint too.
+    SparkContext's checkpoint directory). When neither is set, a session on one
+    machine uses its SQL warehouse directory; on a cluster that folder may not
+    be shared, so a missing setting is an error. The folder is registered as
+    the checkpoint directory, so model training can checkpoint too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark-checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
