@@ -2,11 +2,12 @@
 
 Two streams run side by side: vendor downloads feed the bar table and the
 forecast log feeds the forecast history (see ``price_refresh`` and
-``forecast_history``). After either stream applies a micro-batch, forecasts
-that are still pending are reconciled against the current bar table and
-the new evaluations are written to that batch's folder, stamped with the
-time they were made. A key is evaluated once: later passes only look at
-pending keys, and readers keep each key's earliest evaluation.
+``forecast_history``). After either stream applies a micro-batch, the pending
+forecasts that it touches are reconciled with the current bar table: those whose
+bar has come, or those that have come themselves. The new evaluations are
+written to that batch's folder, stamped with the time they were made. A key is
+evaluated once: later passes only look at pending keys, and readers keep each
+key's earliest evaluation.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.codes import code_of_ticker
 from tidemark.operators import ledger as led
 from tidemark.schemas import EVALUATION_COLUMNS
 from tidemark.session import is_written
@@ -55,13 +57,13 @@ def start(spark: SparkSession, tables: str, root: str, checkpoints: str,
     """Start both streams; returns the two queries."""
     lock = threading.Lock()
 
-    def reconcile(target: str, batch_id: int) -> None:
+    def reconcile(target: str, batch_id: int, touched: DataFrame) -> None:
         done = batch_path(f"{root}/evaluations/{target}", batch_id)
         if is_written(spark, done):
             return  # a replay: its forecasts are no longer pending, its output stands
         with lock:
-            history = forecast_history.history_table(spark, tables, root)
-            bars = price_refresh.bar_table(spark, tables, root)
+            history = forecast_history.history_table(spark, tables, root, touched)
+            bars = price_refresh.bar_table(spark, tables, root, only=touched)
             ledger = evaluation_table(spark, root)
             pending = history.join(ledger.select(*led.KEY), led.KEY, "left_anti")
             stamp = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -70,11 +72,15 @@ def start(spark: SparkSession, tables: str, root: str, checkpoints: str,
 
     def on_bars(batch: DataFrame, batch_id: int) -> None:
         write_batch(price_refresh.batch_candidates(batch), f"{root}/downloads", batch_id)
-        reconcile("from_bars", batch_id)
+        written = spark.read.schema("code string, date date").parquet(batch_path(f"{root}/downloads", batch_id))
+        reconcile("from_bars", batch_id, written)
 
     def on_forecasts(batch: DataFrame, batch_id: int) -> None:
         write_batch(forecast_history.batch_records(batch), f"{root}/forecasts", batch_id)
-        reconcile("from_forecasts", batch_id)
+        written = (spark.read.schema("symbol string, target_date date")
+                   .parquet(batch_path(f"{root}/forecasts", batch_id)))
+        reconcile("from_forecasts", batch_id, written.select(
+            code_of_ticker(F.col("symbol")).alias("code"), F.col("target_date").alias("date")))
 
     queries = []
     for name, handler, cp in (("bar_downloads", on_bars, "bars"),

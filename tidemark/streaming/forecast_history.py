@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.codes import code_of_ticker
 from tidemark.operators import ledger as led
 from tidemark.sources.tables import read_stream, read_table
 from tidemark.streaming.batchlog import read_batches, write_batch
@@ -41,8 +42,12 @@ def start(spark: SparkSession, tables: str, table_root: str, checkpoint: str,
     return writer.start()
 
 
-def history_table(spark: SparkSession, tables: str, table_root: str) -> DataFrame:
-    """The current forecast history from all batches."""
+def history_table(spark: SparkSession, tables: str, table_root: str, only: DataFrame | None = None) -> DataFrame:
+    """The current forecast history from all batches. With ``only`` (code,
+    date), just the forecasts of those bars."""
     sample = batch_records(read_table(spark, tables, "forecast_log").limit(0))
     rows = read_batches(spark, f"{table_root}/forecasts", sample.schema)
+    if only is not None:
+        wanted = (code_of_ticker(rows["symbol"]) == only["code"]) & (rows["target_date"] == only["date"])
+        rows = rows.join(only, wanted, "left_semi")
     return led.latest_per_key(rows.select(*sample.columns))

@@ -47,12 +47,16 @@ def start(spark: SparkSession, tables: str, table_root: str, checkpoint: str,
     return writer.start()
 
 
-def bar_table(spark: SparkSession, tables: str, table_root: str,
-              with_source: bool = False) -> DataFrame:
-    """The current bar table: stored history merged with all batches."""
+def bar_table(spark: SparkSession, tables: str, table_root: str, with_source: bool = False,
+              only: DataFrame | None = None) -> DataFrame:
+    """The current bar table: stored history merged with all batches. With
+    ``only`` (code, date), just those bars are merged."""
     sample = batch_candidates(read_table(spark, tables, "bar_downloads").limit(0))
     batches = read_batches(spark, f"{table_root}/downloads", sample.schema).select(*CANDIDATE_COLUMNS)
     stored = bar_ops.stored_candidates(read_table(spark, tables, "stored_bars"))
     prio = F.when(F.col("source") == bar_ops.SOURCE_STORED, 0).otherwise(1)
-    merged = bar_ops.pick_winners(stored.unionByName(batches), prio, latest=False)
+    candidates = stored.unionByName(batches)
+    if only is not None:
+        candidates = candidates.join(only, ["code", "date"], "left_semi")
+    merged = bar_ops.pick_winners(candidates, prio, latest=False)
     return merged if with_source else bar_ops.bar_columns(merged)
