@@ -87,6 +87,7 @@ def test_restatements_match_pandas(spark, small):
     dl = pd.read_parquet(f"{small}/bar_downloads.parquet")
     dl = dl[dl["date"].notna()].copy()
     dl["close"] = dl["close"].where(np.isfinite(dl["close"]))
+    dl = dl.drop_duplicates()  # a repeated row doesn't make a day count twice
     runs = dl.groupby(["run_id", "ticker", "fetched_at"]).size().reset_index()[["run_id", "ticker", "fetched_at"]]
     runs = runs.sort_values(["ticker", "fetched_at", "run_id"])
     runs["prev"] = runs.groupby("ticker")["run_id"].shift(1, fill_value=-1)
