@@ -101,6 +101,18 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages, unindexed).where("rule = 'any'").count() == 6
 
 
+def test_host_words_judge_hosts_that_no_rule_names(spark):
+    """The hosts are made up for the test."""
+    block = """lucky-poker-nights.net megacasinoclub.com bet4you.net m.adult-zone.example.com sexy77.net
+        eu.ads.shop.com x.mytracker.tracking9.io buyviagranow.biz cheap.meds-4u.com get-payday-cash.com""".split()
+    allow = """alphabet.com essex.ac.uk specialist.com downloads.net soundtrack.com adulthood.net
+        adult-education.com anti-spam.net www.casino-night.org""".split()
+    pages = spark.createDataFrame([(f"https://{h}/casino/ads",) for h in allow]
+                                  + [(f"http://{h}",) for h in block], "url string")
+    found = {r["host"]: r["verdict"] for r in urls.judge_urls(pages, urls.rule_table(spark)).collect()}
+    assert found == dict.fromkeys(block, "block") | dict.fromkeys(allow, "allow")
+
+
 def test_license_findings(spark):
     far = "word " * 500
     texts = {

@@ -24,6 +24,42 @@ SPAM_RULES = [
     (r"/(casino|slots)-bonus(/|$)", ["bonus"]),
 ]
 
+# Words of hosts by category. They count when no letter touches them, so digits
+# may: bet365 is a bet, alphabet is not.
+HOST_WORDS = {
+    "gambling": """baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers casino casinos
+        craps gamble gambler gambling jackpot jackpots keno lottery lotto poker roulette slots sportsbook
+        sweepstakes wager wagers wagering""",
+    "adult": """adult adults camgirl camgirls cams erotic erotica escort escorts fetish hentai hookup hookups
+        lingerie milf milfs naked nsfw nude nudes playmates porn porno pornography sex sexcam sexo sexy
+        striptease stripper strippers swingers webcams xxx""",
+    "advertising and tracking": """adclick adclicks adnetwork ads adserver adservers adservice adtech advert
+        advertise advertiser advertisers advertising adverts affiliate affiliates banners
+        clickstream popads popunder popunders remarketing retargeting telemetry track tracker
+        trackers tracking""",
+    "pharmacy": """cialis levitra meds painkillers pharmacies pharmacy phentermine pill pills
+        prescriptions rx sildenafil steroids tadalafil tramadol valium viagra xanax""",
+    "spam": """clickbait crackz giveaway giveaways keygen keygens linkfarm malware payday phishing replica
+        replicas serialz spam spammer spammers spyware warez""",
+}
+
+# Words that mean the same within longer ones, as in bestcasinoclub.
+HOST_PARTS = {
+    "gambling": "baccarat blackjack bookmaker casino gambling jackpot poker roulette sportsbook",
+    "adult": "camgirl freeporn hentai pornhub porno pornstar pornvid sexcam sexchat sexshop",
+    "advertising and tracking": "adclick adnetwork adserver adservice adtrack clicktrack doubleclick popunder",
+    "pharmacy": "cheapmeds cheappills levitra onlinepharmacy phentermine sildenafil tadalafil tramadol viagra",
+    "spam": "clickbait keygen linkfarm paydayloan spamlink warez",
+}
+
+# Phrases of hosts that hold such a word and mean something else.
+HARMLESS = """adult-education adult-learning adult-literacy young-adult young-adults sex-education
+    track-and-field anti-spam spam-filter anti-malware malware-removal anti-phishing problem-gambling
+    gambling-addiction gambling-help""".split()
+
+# Parts of words are found by runs of this many characters of the host.
+RUN = 5
+
 # The most rules sent to every task; larger rule tables are joined by shuffling.
 BROADCAST_RULES = 100_000
 
@@ -37,14 +73,28 @@ def site_rule(rule: str, verdict: str) -> tuple[str, str, list[str], str, int]:
     return rule, rf"^([^/]*\.)?\Q{host}\E\Q/{path}\E", whole, verdict, len(rule)
 
 
+def runs(word: str) -> list[str]:
+    return [word[i:i + RUN] for i in range(len(word) - RUN + 1)]
+
+
+def host_rules() -> list[tuple[None, str, list[str], str, int]]:
+    """Rules for words, parts of words and harmless phrases in hosts."""
+    whole = r"^([^/]*[^a-z/])?{}([^a-z]|$)"
+    rows = [(None, whole.format(w), [w], "block", 0) for words in HOST_WORDS.values() for w in words.split()]
+    rows += [(None, rf"^[^/]*{w}", runs(w), "block", 0) for words in HOST_PARTS.values() for w in words.split()]
+    return rows + [(None, whole.format(p), p.split("-"), "allow", 1) for p in HARMLESS]
+
+
 def rule_table(spark: SparkSession) -> DataFrame:
     """The built-in rules: name, pattern, literal tokens, verdict and rank.
 
     Of the rules that fit, the highest rank decides. Site rules rank by length;
-    spam patterns rank below every site rule and have no name.
+    spam patterns and host words rank below every site rule and have no name.
+    Harmless phrases rank between the two.
     """
     rows = [site_rule(*r) for r in SITE_RULES]
     rows += [(None, pattern, tokens, "block", 0) for pattern, tokens in SPAM_RULES]
+    rows += host_rules()
     return spark.createDataFrame(
         rows, "rule string, pattern string, tokens array<string>, rule_verdict string, rank int")
 
@@ -65,15 +115,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
 
     Each rule is indexed under its literal token that the fewest urls hold; a
     rule without tokens is indexed under the empty token, which every url has.
+    A url's tokens are its words, its host's words without digits, and all runs
+    of ``RUN`` characters of its host.
     Only the rules found under a url's tokens are run on it. A url that no rule
     fits, a null and a malformed one get ``default``. Repeated rows are judged
     one by one; an empty rule table gives every url the default.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col(url_col))
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.length("host") - RUN + 1, F.lit(1))),
+                        lambda i: F.substring("host", i, RUN))
     urls = (pages.select(F.struct(*kept).alias("_kept"), host.alias("host"), path.alias("path"))
             .withColumn("_tokens", F.array_distinct(F.concat(
-                F.array(F.lit("")), F.split(F.concat("host", "path"), TOKEN)))))
+                F.array(F.lit("")), F.split(F.concat("host", "path"), TOKEN),
+                F.split("host", "[^a-z]+"), parts))))
     numbered = rules.withColumn("_rule", F.monotonically_increasing_id())
     literal = numbered.select("_rule", F.explode_outer("tokens").alias("_token"))
     few = rules.count() <= BROADCAST_RULES
