@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import language_model, near_duplicates, packing, quality, shingles
@@ -178,3 +179,17 @@ def test_language_model_prefers_the_target(spark):
     none = language_model.score_by_cross_entropy(docs, docs.limit(0)).collect()
     assert all(r["score"] == 0 for r in none)
     assert language_model.score_by_cross_entropy(docs.limit(0), docs).count() == 0
+
+
+def test_language_model_tells_word_order_apart(spark):
+    """All texts have the same words, so only phrases differ."""
+    rng = random.Random(3)
+    phrases = ["red fox runs", "old man sits", "big dog eats", "new car stops"]
+    mixed = ["red man eats", "old dog stops", "big car runs", "new fox sits"]
+    make = lambda own: " ".join(own[j] for _ in range(10) for j in rng.sample(range(4), 4))
+    docs = spark.createDataFrame([(i, make(phrases if i % 2 else mixed)) for i in range(40)], "id int, text string")
+    model = language_model.word_losses(docs, docs.where("id % 4 = 1"))
+    gains = {r["_key"]: r["_gain"] for r in model.collect()}
+    texts = {r["id"]: r["text"] for r in docs.collect()}
+    found = {i: gains[language_model.text_grams(pa.scalar(t))[0]] for i, t in texts.items()}
+    assert min(found[i] for i in found if i % 2) > max(found[i] for i in found if i % 2 == 0)

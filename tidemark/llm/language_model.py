@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read
+from tidemark.llm.shingles import PLACES, mix, word_hashes
+from tidemark.llm.tables import keep, read
 
 # Tokens are the bytes of the UTF-8 text, so both models share one closed
-# vocabulary and no text holds an unknown token.
+# vocabulary and no text holds an unknown token. Words are scored besides, by
+# tables that grow with the texts.
 BYTES = 256
 SLICE_BYTES = 1 << 20
 # How many observations a shorter context's estimate counts for.
@@ -69,24 +71,91 @@ def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return -np.log2(share)
 
 
+def text_grams(text: pa.Scalar) -> tuple[int | None, int, np.ndarray, np.ndarray, np.ndarray]:
+    """A text's key and number of words, and its n-grams, their contexts and counts.
+
+    Each word counts alone, with context 0, and after the two words before it.
+    Texts with the same words in the same order share a key; it is null without words.
+    """
+    data = text.as_buffer() if text.is_valid else None
+    words = word_hashes(np.frombuffer(data, "uint8") if data else np.zeros(0, "uint8"))
+    n = len(words)
+    before = np.concatenate([np.zeros(2, "uint64"), words])
+    context = mix(before[:n] * PLACES[0] + before[1:n + 1] * PLACES[1] + np.uint64(1))
+    phrases = mix(context + words * PLACES[2])
+    grams, first, many = np.unique(np.concatenate([words, phrases]), return_index=True, return_counts=True)
+    contexts = np.concatenate([np.zeros(n, "uint64"), context])[first]
+    place = np.arange(1, n + 1, dtype="uint64")
+    key = int(mix((mix(words + place)).sum(dtype="uint64", keepdims=True)).view("int64")[0]) if n else None
+    return key, n, grams.view("int64"), contexts.view("int64"), many
+
+
+def word_grams(texts: DataFrame) -> DataFrame:
+    """The n-grams of each text in ``text``: key, gram, context and many."""
+    names = ["key", "gram", "context", "many"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, size = [], 0
+            for i, text in enumerate(batch.column(0)):
+                key, n, *found = text_grams(text)
+                if n:
+                    parts.append((np.full(len(found[0]), key), *found))
+                    size += len(found[0])
+                if parts and (size > 200_000 or i == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
+                    parts, size = [], 0
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
+
+    return texts.select("text").mapInArrow(rows, "key bigint, gram bigint, context bigint, many bigint")
+
+
+def word_losses(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """By text key, the mean background loss in bits of a word, and the target's gain.
+
+    Both count tables stay distributed. The target's estimate is the background's
+    times the ratio of the n-gram's count in the target to the count expected
+    there from the background, ``SMOOTHING`` added to both. So rare words and
+    contexts new to the target tell next to nothing.
+    """
+    grams = word_grams(docs)
+    counted = (grams.select("gram", "context", F.col("many").alias("usual"), F.lit(0).cast("bigint").alias("wanted"))
+               .unionByName(word_grams(target).select("gram", "context", F.lit(0).cast("bigint").alias("usual"),
+                                                      F.col("many").alias("wanted")))
+               .groupBy("context", "gram").agg(F.sum("usual").alias("usual"), F.sum("wanted").alias("wanted")))
+    totals = counted.groupBy("context").agg(F.sum("usual").alias("all_usual"), F.sum("wanted").alias("all_wanted"))
+    share = F.col("usual") / F.col("all_usual")
+    model = (counted.where("usual > 0").join(totals, "context")
+             .select("gram", (-F.log2(share)).alias("loss"),
+                     F.log2((F.col("wanted") + SMOOTHING) / (F.col("all_wanted") * share + SMOOTHING)).alias("gain")))
+    mean = lambda c: (F.sum(F.col("many") * F.col(c)) / F.sum("many")).alias(f"_{c}")
+    return (grams.select("key", "gram", "many").join(model, "gram")
+            .groupBy(F.col("key").alias("_key")).agg(mean("loss"), mean("gain")))
+
+
 def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
     """Score every row by the difference of two language models' losses.
 
     The target model learns from the texts in ``target``, the background model
-    from all of ``docs``. Both are byte trigram models with the same
-    smoothing, and background counts are scaled to the target's number of
-    tokens, so neither gains from having seen more text.
+    from all of ``docs``. Half of each loss comes from byte trigrams, which tell
+    spelling apart: both sides have the same smoothing, and background counts
+    are scaled to the target's number of tokens, so neither gains from having
+    seen more text. The other half comes from words, alone and after the two
+    before them (see ``word_losses``).
 
     The text column is replaced by ``n_tokens``, ``target_loss``,
     ``background_loss`` (mean bits a token) and ``score``, background less
     target: above 0, the text is more like the target's. Null and empty texts
     score 0, as all do when there is no target text. Repeated rows count each
-    time; columns with one of these names are replaced. The model has at most 256 ** 3 entries, whatever the input's size.
+    time; columns with one of these names are replaced. The byte table has at
+    most 256 ** 3 entries; the word tables grow with the texts.
     """
     spark = docs.sparkSession
+    target = keep(target.select(F.col(text_col).alias("text")), "target-texts")
     model = count_trigrams(
         docs.select(F.col(text_col).alias("text"), F.lit(False).alias("target"))
-        .union(target.select(text_col, F.lit(True)))).toArrow()
+        .union(target.select("text", F.lit(True)))).toArrow()
     codes = model["code"].to_numpy()
     order = np.argsort(codes)
     codes = codes[order]
@@ -103,6 +172,8 @@ def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "
         place[known] = np.arange(len(known), dtype="int32")
         for batch in batches:
             rows = np.zeros((batch.num_rows, 3))
+            texts = [text_grams(text)[:2] for text in batch.column(len(kept))]
+            keys, words = (pa.array(x, pa.int64()) for x in (zip(*texts) if texts else ([], [])))
             for i, text in enumerate(batch.column(len(kept))):
                 for codes in text_slices(text):
                     rows[i, 0] += len(codes)
@@ -111,11 +182,20 @@ def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "
             target, background = (rows[:, 1:] / np.maximum(tokens, 1)[:, None]).T
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array(tokens), pa.array(target), pa.array(background),
-                 pa.array(background - target)], [*kept, *names])
+                 keys, words], [*kept, *names[:3], "_key", "_words"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
-    return docs.select(*kept, text_col).mapInArrow(
-        score, f"{fields}, n_tokens bigint, target_loss double, background_loss double, score double")
+    spelled = docs.select(*kept, text_col).mapInArrow(
+        score, f"{fields}, n_tokens bigint, target_loss double, background_loss double, "
+               "_key bigint, _words bigint")
+    worded = word_losses(docs.select(F.col(text_col).alias("text")), target)
+    each = F.col("_words") / F.greatest("n_tokens", F.lit(1))
+    loss, gain = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("_loss", "_gain"))
+    return (spelled.join(worded, "_key", "left")
+            .withColumn("target_loss", (F.col("target_loss") + each * (loss - gain)) / 2)
+            .withColumn("background_loss", (F.col("background_loss") + each * loss) / 2)
+            .withColumn("score", F.col("background_loss") - F.col("target_loss"))
+            .select(*kept, *names))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
