@@ -24,10 +24,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the least id.
+
+    Ids may be null or repeated, so rows are told apart by a stored number.
+    """
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+              .agg(F.min_by("_row", order).alias("_row")).select("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,3 +16,14 @@ def test_stages_keep_columns_and_take_effect(spark, odd):
     assert packed.where("piece = 0").count() == counts[3]
     tokens, sequences = packed.selectExpr("sum(length)", "count(distinct sequence_id)").first()
     assert tokens > 0.9 * 4096 * sequences
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (5, text("c")),
+            (5, text("d")), (3, text("e")), (2, text("e")), (None, text("e")), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted(
+        [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("d")), (2, text("e")),
+         (None, None), (7, "")], key=str)
