@@ -36,6 +36,14 @@ def test_largest_products_are_exact(spark, monkeypatch, block):
     assert list(found) == [2000] and found[2000] == [(2001, 256 * 256 * 5)]
 
 
+def test_best_vector_of_a_repeated_id_counts(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0]), (1, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [0.0, 5.0]), (2, [2.0, 0.0]),
+            (3, [0.0, 1.0]), (3, [9.0, 0.0]), (3, [9.0, 0.0]), (4, [1.0, 0.0]), (4, [7.0])]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = lists(inner_product.largest_products(vectors, vectors.where("id = 0"), 3))
+    assert found == {0: [(3, 9 << 16), (4, 7 << 16), (1, 3 << 16)]}
+
+
 def test_huge_components_stay_exact():
     big = np.asarray([[2.0 ** 40, 1.0]])
     assert inner_product.negated_products(big, np.asarray([[2.0 ** 20, 3.0]])).tolist() == [[-(2 ** 60 + 3)]]

@@ -24,6 +24,12 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype("float64")
 
 
+def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows that differ in id or vector, in order of id."""
+    same = rows.assign(vector=rows["vector"].map(lambda v: v.tobytes())).duplicated(["id", "vector"])
+    return rows[~same].sort_values("id", kind="stable")
+
+
 def block_counts(rows: DataFrame, size: int) -> dict:
     """How many blocks of about ``size`` rows each cell needs."""
     return {r["cell"]: -(-r["count"] // size) for r in rows.groupBy("cell").count().collect()}
@@ -38,7 +44,8 @@ def top_in_tiles(rows: DataFrame, queries: DataFrame, k: int, score_type: str,
     of scores, of which a tile keeps ``k`` per query; the lists are then merged
     in a tree. A cell with very many rows, equal ones included, is cut into more
     blocks, so a tile's size never grows. Ties go to the smaller id. A query
-    never finds rows of its own id, and of rows with equal ids counts one.
+    never finds rows of its own id. If an id has several vectors, all are scored
+    and the lowest score counts.
     """
     row_blocks, query_blocks = block_counts(rows, ROW_BLOCK), block_counts(queries, QUERY_BLOCK)
     cells = [(c, row_blocks[c], query_blocks[c]) for c in row_blocks if c in query_blocks]
@@ -54,13 +61,17 @@ def top_in_tiles(rows: DataFrame, queries: DataFrame, k: int, score_type: str,
     right = tiled(queries, "query_blocks", "row_blocks", ("qb", "rb"))
 
     def tile(key: tuple, rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
-        queries = queries.drop_duplicates("id")
+        rows, queries = distinct(rows), distinct(queries)
         names = ["query_id", "vec_id", "score", "part"]
         if not len(rows) or not len(queries):
             return pd.DataFrame({n: [] for n in names})
-        ids, own = rows["id"].to_numpy(), queries["id"].to_numpy()
+        ids, row_starts = np.unique(rows["id"].to_numpy(), return_index=True)
+        own, query_starts = np.unique(queries["id"].to_numpy(), return_index=True)
         scores = score(matrix(queries["vector"]), matrix(rows["vector"]))
+        if len(ids) < len(rows):
+            scores = np.minimum.reduceat(scores, row_starts, axis=1)
+        if len(own) < len(queries):
+            scores = np.minimum.reduceat(scores, query_starts, axis=0)
         out = []
         for i, line in enumerate(scores):
             near = np.arange(len(ids))
@@ -80,6 +91,7 @@ def top_in_tiles(rows: DataFrame, queries: DataFrame, k: int, score_type: str,
         group = ["query_id"] if last else ["query_id", "part"]
         if not last:
             found = found.withColumn("part", F.pmod("part", F.lit(-(-lists // MERGED))))
+        found = found.groupBy(*group, "vec_id").agg(F.min("score").alias("score"))
         order = Window.partitionBy(*group).orderBy("score", "vec_id")
         found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         if last:
