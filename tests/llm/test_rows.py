@@ -62,6 +62,14 @@ def test_mix_meets_targets_and_takes_no_word_more_than_twice(spark, scratch):
     assert sorted(map(str, shares)) == sorted(map(str, again))
 
 
+def test_repeated_rows_all_get_their_share(spark, scratch):
+    rows = [(1, None, "a"), (1, None, "a"), (2, "", "a"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(
+        f"{scratch}/documents.parquet")
+    shares = mixing.document_shares(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in shares) == [1, 1, 2, 2, 3, 3]
+
+
 def test_mixed_texts_hold_only_words_of_their_document(spark):
     docs = mix_rows(spark)
     mixed = mixing.mix_texts(docs)

@@ -137,13 +137,16 @@ def with_words(docs: DataFrame) -> DataFrame:
 
 
 def document_shares(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
-    docs = keep(with_words(read(spark, folder, "documents")).select("doc_id", "source", "size"),
-                "document-words")
+    """How many words of each document the mix takes, repeats counted.
+
+    Every row of the documents gets one, repeated rows included.
+    """
+    docs = keep(with_words(read(spark, folder, "documents")).select(
+        "doc_id", "source", "size", F.monotonically_increasing_id().alias("_row")), "document-words")
     spans, _ = draw_spans(docs, ["doc_id", "size"])
     taken = F.coalesce(F.sum(F.col("words") * F.size("passes")), F.lit(0))
-    return (spans.groupBy("doc_id", "_start", "size", "source", "source_size", "target")
-            .agg(taken.cast("bigint").alias("taken")).drop("_start"))
+    return (spans.groupBy("_row", "doc_id", "size", "source", "source_size", "target")
+            .agg(taken.cast("bigint").alias("taken")).drop("_row"))
 
 
 def mix_texts(docs: DataFrame) -> DataFrame:
