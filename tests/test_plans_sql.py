@@ -3,13 +3,15 @@
 import pytest
 
 from tests.compare import duckdb_rows, same_rows
-from tidemark.plans import ledger, ledger_sql, market, market_sql
+from tidemark.plans import ledger, ledger_sql, market, market_sql, refresh, refresh_sql
 
 CASES = [
     (market.bars, market_sql.BARS_FIRST_SEEN),
     (market.price_refresh_job, market_sql.BARS_FIRST_SEEN),
     (market.bars_latest_wins, market_sql.BARS_LATEST_WINS),
-    (market.price_refresh_increment_job, market_sql.BAR_CHANGES),
+    (refresh.price_refresh_increment_job, market_sql.BAR_CHANGES),
+    (refresh.feature_refresh_increment_job, refresh_sql.FEATURE_CHANGES),
+    (refresh.price_level_job, refresh_sql.PRICE_LEVELS),
     (market.download_arrival_lag, market_sql.ARRIVAL_LAG),
     (market.bar_conflicts, market_sql.BAR_CONFLICTS),
     (market.download_validation, market_sql.DOWNLOAD_VALIDATION),
@@ -20,6 +22,7 @@ CASES = [
     (ledger.forecast_record_job, ledger_sql.FORECAST_HISTORY),
     (ledger.forecast_evaluation_job, ledger_sql.EVALUATION),
     (ledger.holiday_settlement_job, ledger_sql.HOLIDAY_SETTLEMENTS),
+    (ledger.delayed_settlement_job, ledger_sql.DELAYED_SETTLEMENTS),
     (ledger.pending_forecasts, ledger_sql.PENDING_FORECASTS),
     (ledger.accuracy_summary, ledger_sql.ACCURACY_SUMMARY),
     (ledger.latest_evaluation, ledger_sql.LATEST_EVALUATION),

@@ -44,6 +44,30 @@ def trading_signal(pred_return: Column, prob_up: Column, close: Column,
     return sig
 
 
+# How the dashboard colours and explains each signal.
+SIGNAL_NOTES = {
+    "STRONG BUY": ("bull", "Predicted return > 3%, trend is strong (Close > MA20 > MA60), "
+                           "and probability supports entry."),
+    "BUY": ("bull", "Predicted return > 2% and trend filter passes (Close > MA20 > MA60)."),
+    "WATCH": ("neutral", "Predicted return is decent, but trend strength is not fully confirmed yet."),
+    "NO BUY": ("bear", "Predicted return is too low or trend filter does not pass."),
+    "NO DATA": ("neutral", "No prediction data available."),
+}
+
+
+def _note(signal: Column, which: int) -> Column:
+    pairs = [F.lit(x) for name, note in SIGNAL_NOTES.items() for x in (name, note[which])]
+    return F.create_map(*pairs)[signal]
+
+
+def signal_tone(signal: Column) -> Column:
+    return _note(signal, 0)
+
+
+def signal_reason(signal: Column) -> Column:
+    return _note(signal, 1)
+
+
 def setup_quality(pred_return: Column) -> Column:
     return (F.when(pred_return.isNull(), F.lit("No Signal"))
             .when(pred_return >= STRONG_BUY_RETURN, F.lit("High-conviction setup"))

@@ -17,13 +17,6 @@ from tidemark.operators.bars import stored_candidates
 RUN = ["run_id", "fetched_at", "code"]
 
 
-def split_by_arrival(downloads: DataFrame, arrivals: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
-    """Downloads that arrived before ``since``, and the later ones. Those
-    without an arrival count as earlier."""
-    later = arrivals.where(F.col("arrived_at") >= F.lit(since).cast("timestamp")).select("run_id")
-    return downloads.join(later, "run_id", "left_anti"), downloads.join(later, "run_id", "left_semi")
-
-
 def _overtaken(runs: DataFrame) -> DataFrame:
     """``runs`` plus late: whether a run of the same code was fetched later
     but arrived earlier. The earliest arrival among later fetches is found

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.schemas import COST_PER_TRADE
+
 
 def daily_top_n(rows: DataFrame, n: int = 3) -> DataFrame:
     """Per date, the n rows with the highest prob_up (code breaks ties),
@@ -57,6 +59,51 @@ def backtest_tail(daily: DataFrame, n: int = 10) -> DataFrame:
                     "cumulative_return"))
 
 
+def mark_picks(forward: DataFrame, top: DataFrame) -> DataFrame:
+    """``forward`` (see ``dataset.forward_returns``) plus picked and bought.
+
+    A pick is bought unless the security's previous row was a pick too, and so
+    still held. ``top`` has a few rows per trading day and is broadcast.
+    """
+    picks = F.broadcast(top.select("code", "date", F.lit(True).alias("_pick")))
+    before = F.lag("picked", 1, False).over(Window.partitionBy("code").orderBy("date"))
+    return (forward.join(picks, ["code", "date"], "left")
+            .withColumn("picked", F.col("_pick").isNotNull()).drop("_pick")
+            .withColumn("bought", F.col("picked") & ~before))
+
+
+def turnover_backtest(marked: DataFrame, cost: float = COST_PER_TRADE) -> DataFrame:
+    """Per date: picks, those newly bought, and the mean return before and after
+    their cost. One cost covers buying and selling."""
+    daily = marked.where("picked").groupBy("date").agg(
+        F.count(F.lit(1)).alias("selected_count"), F.count_if("bought").alias("bought"),
+        F.avg("fwd_return").alias("gross_return"))
+    net = F.col("gross_return") - F.lit(cost) * F.col("bought") / F.col("selected_count")
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("net_return", net).withColumn(
+        "net_cumulative_return", F.product(1 + F.col("net_return")).over(running) - 1)
+
+
+def turnover_summary(daily: DataFrame) -> DataFrame:
+    return daily.agg(F.count(F.lit(1)).alias("days"),
+                     F.max_by("net_cumulative_return", "date").alias("net_total_return"),
+                     F.avg("net_return").alias("avg_net_return"))
+
+
+def positions(marked: DataFrame, cost: float = COST_PER_TRADE) -> DataFrame:
+    """Unbroken runs of picks of one security, from entry to exit.
+
+    Dates without a row of the security don't end a run. A position is entered at
+    its first pick's close and left at the close after its last.
+    """
+    number = F.count_if("bought").over(Window.partitionBy("code").orderBy("date"))
+    runs = marked.withColumn("_run", number).where("picked").groupBy("code", "_run").agg(
+        F.min("date").alias("entry_date"), F.max("next_date").alias("exit_date"), F.count(F.lit(1)).alias("picks"),
+        F.min_by("close", "date").alias("entry_close"), F.max_by("next_close", "date").alias("exit_close"))
+    return (runs.withColumn("gross_return", F.col("exit_close") / F.col("entry_close") - 1)
+            .withColumn("net_return", F.col("gross_return") - cost).drop("_run"))
+
+
 def signal_outcomes(signals: DataFrame, forward: DataFrame) -> DataFrame:
     """Next-day results per trading signal, also against the same day's mean.
 

@@ -11,6 +11,9 @@ task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,19 +120,22 @@ def increment(saved: DataFrame, batch: DataFrame) -> DataFrame:
     ``saved`` has the columns of ``merge_first_seen``. A download fetched
     before the one that supplied a saved bar takes the bar over; a stored bar
     stays. Only the batch and the saved table are read. Columns: those of
-    ``saved`` and change: 'insert', 'replace', or null where the bar has a new
-    source but the same values.
+    ``saved``; change: 'insert', 'replace', or null where the bar has a new
+    source but the same values; moved: whether its close or volume is new.
     """
     fresh = pick_winners(download_winners(batch, latest=False), F.lit(1), latest=False)
     new = fresh.withColumn("_new", _win_key(_stored_first(), latest=False))
     old = saved.select("code", "date", _win_key(_stored_first(), latest=False).alias("_old"))
     entering = (new.join(old, ["code", "date"], "left")
                 .where(F.col("_old").isNull() | (F.col("_new") < F.col("_old"))))
-    altered = F.lit(False)
-    for c in PRICE_COLUMNS + ["volume"]:
-        altered = altered | ~F.col(c).eqNullSafe(F.col(f"_old.{c}"))
-    change = F.when(F.col("_old").isNull(), F.lit("insert")).when(altered, F.lit("replace"))
-    return entering.select(*saved.columns, change.alias("change"))
+    added = F.col("_old").isNull()
+
+    def differs(*columns: str) -> Column:
+        return reduce(or_, [~F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in columns])
+
+    change = F.when(added, F.lit("insert")).when(differs(*PRICE_COLUMNS, "volume"), F.lit("replace"))
+    return entering.select(*saved.columns, change.alias("change"),
+                           (added | differs("close", "volume")).alias("moved"))
 
 
 def apply_increment(saved: DataFrame, entering: DataFrame) -> DataFrame:

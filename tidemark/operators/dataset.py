@@ -92,20 +92,24 @@ def _require_both_sides(split: DataFrame, sides: DataFrame, says: str) -> DataFr
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in split.schema]))
 
 
-def with_position_split(clean: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+def with_position_split(clean: DataFrame, train_fraction: float = TRAIN_FRACTION,
+                        only: str | None = None) -> DataFrame:
     """``clean`` plus its position in (ordinal, date) order and its split.
 
     Positions are numbered per security in parallel and offset by the row
     counts of the securities before it (a small table, one row per
     security, which also yields the total), so no global window is needed.
     The first floor(0.8 n) rows train, the rest test. The plan stays lazy: a
-    split that leaves a side empty fails when it runs.
+    split that leaves a side empty fails when it runs. To read one side, name it
+    in ``only``: a later filter on the split would filter that check away.
     """
     numbered = global_positions(clean, "ordinal", F.col("ordinal"), [F.col("date")],
                                 total="_total")
     cut = F.floor(F.col("_total") * F.lit(train_fraction))
     split = numbered.withColumn("split", F.when(F.col("position") <= cut, F.lit("train"))
                                 .otherwise(F.lit("test"))).drop("_total")
+    if only:
+        split = split.where(F.col("split") == only)
     sides = clean.agg(F.count(F.lit(1)).alias("n")).select(
         F.floor(F.col("n") * F.lit(train_fraction)).alias("train"),
         (F.col("n") - F.floor(F.col("n") * F.lit(train_fraction))).alias("test"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.signals import setup_quality, trading_signal
+from tidemark.functions.signals import setup_quality, signal_reason, signal_tone, trading_signal
 from tidemark.operators.bars import chosen_source_bars
 from tidemark.operators.indicators import feature_table, latest_rows
 
@@ -37,3 +37,9 @@ def security_detail(universe: DataFrame, choice: DataFrame, stored: DataFrame,
                        F.col("ma60"), no_data_label="NO DATA").alias("signal"),
         setup_quality(F.col("pred_return")).alias("setup_quality"),
         "last_direction_correct", "last_abs_error")
+
+
+def signal_reasons(details: DataFrame) -> DataFrame:
+    """Each security's signal with its tone and a sentence that explains it."""
+    signal = F.col("signal")
+    return details.select("code", "signal", signal_tone(signal).alias("tone"), signal_reason(signal).alias("reason"))

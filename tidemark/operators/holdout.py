@@ -9,7 +9,8 @@ so the 14-cell sweep reads the holdout once and never joins it to the grid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.signals import uptrend
@@ -68,6 +69,77 @@ def threshold_sweep(holdout: DataFrame, thresholds: list[float] = SWEEP_THRESHOL
     return _report(holdout, cells, cost)
 
 
+def strategy_confidence(holdout: DataFrame, draws: int = 2000, level: float = 0.95, seed: int = 42,
+                        cost: float = COST_PER_TRADE) -> DataFrame:
+    """How far each rule's mean net return may be luck: its interval when whole
+    days are drawn anew.
+
+    Each draw takes as many days as the holdout has, with replacement, by a hash
+    of the draw's and the day's number, so reruns agree. A drawn day brings all
+    its trades. Trades are summed per day first; after that, work depends on the
+    number of days and draws alone. Draws without a trade don't count.
+    """
+    totals = []
+    for i, (_, threshold, trend) in enumerate(STRATEGIES):
+        traded = _passes(threshold, trend)
+        totals += [F.count_if(traded).alias(f"n{i}"),
+                   F.coalesce(F.sum(F.when(traded, F.col("r") - cost)), F.lit(0.0)).alias(f"s{i}")]
+    every = Window.partitionBy()
+    # One row per trading day, numbered from 0.
+    days = (holdout.groupBy("date").agg(*totals)
+            .select("*", (F.row_number().over(Window.orderBy("date")) - 1).alias("day"),
+                    F.count(F.lit(1)).over(every).alias("days")))
+    taken = F.pmod(F.xxhash64(F.lit(seed), "draw", "slot"), F.col("days")).cast("int")
+    drawn = (days.select(F.col("day").alias("slot"), "days", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
+             .select("draw", taken.alias("day")).join(F.broadcast(days), "day").groupBy("draw"))
+    cells = range(len(STRATEGIES))
+    means = drawn.agg(*[F.try_divide(F.sum(f"s{i}"), F.sum(f"n{i}")).alias(f"m{i}") for i in cells])
+    ends = [(1 - level) / 2, (1 + level) / 2]
+    bounds = means.agg(*[F.percentile(f"m{i}", F.array(*map(F.lit, ends))).alias(f"b{i}") for i in cells])
+    rows = bounds.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("strategy"), F.col(f"b{i}").alias("b"))
+        for i, (name, *_) in enumerate(STRATEGIES)])).alias("c")).select("c.*")
+    return strategy_summary(holdout, cost).join(F.broadcast(rows), "strategy").select(
+        "strategy", "trades", "net_avg_return", F.col("b")[0].alias("low"), F.col("b")[1].alias("high"))
+
+
+def ranking_quality(holdout: DataFrame, bins: int = 1000) -> DataFrame:
+    """How well prob_up ranks rows (auc) and how near it is to a true chance.
+
+    auc is the share of pairs of a riser and another row in which the riser has
+    the higher prob_up, ties counting half. Rows are counted in bins between
+    quantiles of the risers' prob_up, and the quantiles themselves are bins of
+    their own, so equal values never part. Pairs within a bin count half: as no
+    bin between quantiles holds much more than 1 / ``bins`` of the risers, the
+    error stays near half of that. The calibration error is taken over ten equal
+    ranges of prob_up.
+    """
+    up = F.col("target") == 1
+    cuts = holdout.where(up).agg(F.percentile_approx(
+        "prob_up", [i / bins for i in range(bins + 1)], 20 * bins)).first()[0]
+    cuts = sorted(set(cuts or [0.5]))
+    known = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="prob_up", outputCol="_bin")
+    at = F.col("_bin").cast("int")
+    own = F.get(F.array(*map(F.lit, cuts)), at - 1)
+    counted = (known.transform(holdout.select("prob_up", "target")).groupBy(
+        at.alias("bin"), F.coalesce(F.col("prob_up") > own, F.lit(True)).alias("above"))
+        .agg(F.count_if(up).alias("up"), F.count_if(~up).alias("down")))
+    below = Window.orderBy("bin", "above").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("up") * (F.coalesce(F.sum("down").over(below), F.lit(0)) + F.col("down") / 2)
+    auc = counted.withColumn("won", won).agg(
+        F.try_divide(F.sum("won"), F.sum("up").cast("double") * F.sum("down")).alias("auc"))
+    tenth = F.least(F.floor(F.col("prob_up") * 10), F.lit(9))
+    ranges = holdout.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("prob_up").alias("p"), F.sum("target").alias("t"),
+        F.sum((F.col("prob_up") - F.col("target")) ** 2).alias("square"))
+    quality = ranges.agg(
+        F.try_divide(F.sum("square"), F.sum("n")).alias("brier_score"),
+        F.try_divide(F.sum(F.abs(F.col("p") - F.col("t"))), F.sum("n")).alias("calibration_error"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("test_rows"))
+    one = F.lit(1).alias("one")
+    return auc.select("*", one).join(quality.select("*", one), "one").select("auc", *quality.columns)
+
+
 def holdout_price_metrics(holdout: DataFrame) -> DataFrame:
     """Return and implied-price MAE/RMSE and direction accuracy (p unbounded)."""
     p, r, close = F.col("p"), F.col("r"), F.col("close")

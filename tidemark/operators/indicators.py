@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import bound, ratio
 from tidemark.schemas import FEATURES, FEATURES_13, RETURN_BOUND
 
+# The most bars an indicator depends on, its own included: the slope of the
+# 60-bar average compares two such averages, one bar apart.
+LOOK_BACK = 61
+
 def by_code():
     """Each security's bars in date order (the one window all features share)."""
     return Window.partitionBy("code").orderBy("date")
@@ -100,12 +104,16 @@ def add_indicators(bars: DataFrame, industry_score: Column | None = None,
     return out
 
 
-def complete_rows(df: DataFrame, features: list[str]) -> DataFrame:
-    """Rows whose close and the given features are all non-null."""
+def is_complete(features: list[str]) -> Column:
+    """Whether the close and the given features are all non-null."""
     cond = F.col("close").isNotNull()
     for c in features:
         cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, features: list[str]) -> DataFrame:
+    return df.where(is_complete(features))
 
 
 FEATURE_TABLE_COLUMNS = ["code", "date", "close", "volume"] + FEATURES
@@ -117,6 +125,33 @@ def feature_table(bars: DataFrame) -> DataFrame:
     return complete_rows(add_indicators(bars), FEATURES).select(*FEATURE_TABLE_COLUMNS)
 
 
+def changed_features(saved: DataFrame, bars: DataFrame, moved: DataFrame) -> DataFrame:
+    """Feature rows that new or restated bars affect, computed anew.
+
+    ``saved`` is the feature table before, ``bars`` the bar table after the
+    change, and ``moved`` holds code and date of the bars whose close or volume is
+    new. No indicator looks back over more than ``LOOK_BACK`` bars, so only rows
+    that close behind a moved bar can differ. They are computed from the bars
+    they look back on; all other bars are dropped before the indicators.
+    Columns: those of ``saved`` and change: 'insert', 'replace', or 'delete' for
+    a row that is no longer complete, whose other columns are null.
+    """
+    marks = moved.select("code", "date", F.lit(1).alias("_moved"))
+    near = (bars.join(F.broadcast(moved.select("code").distinct()), "code", "left_semi")
+            .select("code", "date", "close", "volume").join(marks, ["code", "date"], "left")
+            .withColumn("_affected", F.count("_moved").over(trailing(LOOK_BACK)) > 0))
+    ahead = by_code().rowsBetween(0, LOOK_BACK - 1)
+    used = near.withColumn("_used", F.max("_affected").over(ahead)).where("_used")
+    rows = add_indicators(used).where("_affected")
+    before = saved.select("code", "date", F.lit(True).alias("_before"))
+    rows = rows.join(before, ["code", "date"], "left").withColumn("_now", is_complete(FEATURES))
+    change = (F.when(F.col("_now") & F.col("_before").isNotNull(), "replace").when(F.col("_now"), "insert")
+              .when(F.col("_before").isNotNull(), "delete"))
+    return (rows.withColumn("change", change).where("change is not null")
+            .select("code", "date", *[F.when(F.col("_now"), F.col(c)).alias(c) for c in FEATURE_TABLE_COLUMNS[2:]],
+                    "change"))
+
+
 def next_day_labels(bars: DataFrame) -> DataFrame:
     """Next-bar direction and bounded return for every bar, before filtering."""
     close = F.col("close")

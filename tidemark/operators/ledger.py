@@ -16,7 +16,7 @@ from tidemark.functions.codes import TPEX, TWSE, code_of_ticker, normalize_symbo
 from tidemark.functions.dates import next_weekday, utc_day
 from tidemark.operators.ranking import global_positions
 from tidemark.operators.scan import forecast_fields
-from tidemark.schemas import EVALUATION_COLUMNS, HISTORY_COLUMNS, SETTLEMENT_COLUMNS
+from tidemark.schemas import DELAYED_COLUMNS, EVALUATION_COLUMNS, HISTORY_COLUMNS, SETTLEMENT_COLUMNS
 
 KEY = ["symbol", "target_date"]
 
@@ -83,19 +83,46 @@ def settle_holidays(pending: DataFrame, next_sessions: DataFrame, bars: DataFram
     return _reconciled(moved, bars).withColumnRenamed("actual_date", "session_date").select(*SETTLEMENT_COLUMNS)
 
 
+def settle_delayed(pending: DataFrame, bars: DataFrame, max_days: int = 10) -> DataFrame:
+    """Reconcile pending forecasts whose security had no close on the target
+    date, as after a suspension, with its next close within ``max_days``.
+
+    Forecasts and closes of a security are merged into one list, newest date
+    first, in which each forecast takes the last close passed before it. So
+    neither side is joined by a range of dates, and a security's list has no more
+    rows than it has trading days and forecasts. Forecasts without such a close
+    stay pending and give no row.
+    """
+    close = F.struct(F.col("date").alias("settled_date"), F.col("close").alias("actual_close"))
+    waiting = pending.select(code_of_ticker(F.col("symbol")).alias("_code"), F.col("target_date").alias("_date"),
+                             F.struct(*pending.columns).alias("_forecast"))
+    closes = bars.where(F.col("close").isNotNull()).select(F.col("code").alias("_code"), F.col("date").alias("_date"),
+                                                           close.alias("_close"))
+    # On one date forecasts come first, so none sees a close of its own date.
+    later = (Window.partitionBy("_code").orderBy(F.desc("_date"), F.col("_close").isNotNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (waiting.unionByName(closes, allowMissingColumns=True)
+             .withColumn("_next", F.last("_close", ignorenulls=True).over(later))
+             .where(F.col("_forecast").isNotNull()).select("_forecast.*", "_next.*")
+             .withColumn("waited_days", F.datediff("settled_date", "target_date")))
+    return _compared(found.where(F.col("waited_days") <= max_days)).select(*DELAYED_COLUMNS)
+
+
 def _reconciled(history: DataFrame, bars: DataFrame) -> DataFrame:
     """Forecasts compared with the close on their ``actual_date``."""
     h = history.withColumn("_code", code_of_ticker(F.col("symbol")))
     b = bars.where(F.col("close").isNotNull()).select(
         F.col("code").alias("_code"), F.col("date").alias("actual_date"),
         F.col("close").alias("actual_close"))
-    j = h.join(b, ["_code", "actual_date"])
+    return _compared(h.join(b, ["_code", "actual_date"]))
+
+
+def _compared(found: DataFrame) -> DataFrame:
+    """``found``, forecasts with their actual_close, plus how right they were."""
     abs_err = F.abs(F.col("predicted_close") - F.col("actual_close"))
     actual_dir = F.when(F.col("actual_close") >= F.col("today_close"), F.lit("UP")).otherwise(F.lit("DOWN"))
-    return j.select(
-        "prediction_date", "target_date", "actual_date", "symbol",
-        "today_close", "predicted_close", "actual_close", "predicted_direction",
-        actual_dir.alias("actual_direction"),
+    return found.select(
+        "*", actual_dir.alias("actual_direction"),
         F.when(F.col("predicted_direction") == actual_dir, 1).otherwise(0).cast("int")
         .alias("direction_correct"),
         abs_err.alias("abs_error"),

@@ -145,7 +145,7 @@ def trained_models(spark: SparkSession, tables: str,
 
 def _test_rows(spark, folder):
     clean = spark.read.parquet(f"{folder}/dataset_clean")
-    return _with_split(clean).where(F.col("split") == "test")
+    return ds.with_position_split(clean, only="test").drop("position")
 
 
 def train_classifier(spark: SparkSession, tables: str,
@@ -224,6 +224,18 @@ def backtest_job(spark: SparkSession, tables: str, out: str | None = None,
     return daily
 
 
+def turnover_backtest_job(spark: SparkSession, marked: DataFrame, out: str | None = None) -> DataFrame:
+    """Daily backtest that charges costs only for newly bought picks.
+
+    ``marked`` comes from ``backtest.mark_picks``. Writes the daily table and a
+    summary below ``out`` and returns the daily table.
+    """
+    out = out or new_output_dir(spark, "turnover_backtest")
+    daily = write_and_read(spark, bt.turnover_backtest(marked), "daily", f"{out}/daily")
+    write_table(bt.turnover_summary(daily), f"{out}/summary")
+    return daily
+
+
 def walk_forward_job(spark: SparkSession, tables: str, out: str | None = None,
                      settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Out-of-sample backtest: before each calendar year, train the classifier

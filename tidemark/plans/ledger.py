@@ -72,6 +72,17 @@ def holiday_settlement_job(spark: SparkSession, tables: str, out: str | None = N
     return write_and_read(spark, settled, "holiday_settlements", out)
 
 
+def delayed_settlement_job(spark: SparkSession, tables: str, max_days: int = 10,
+                           out: str | None = None) -> DataFrame:
+    """Settle forecasts whose security had no close on the target date on its
+    next close within ``max_days``, and write them apart from the evaluation
+    ledger, which leaves them pending."""
+    merged = checkpointed_bars(spark, tables)
+    history = forecast_history(spark, tables)
+    pending = led.pending_forecasts(history, led.evaluate(history, merged))
+    return write_and_read(spark, led.settle_delayed(pending, merged, max_days), "delayed_settlements", out)
+
+
 def daily_cycle(spark: SparkSession, predictions: DataFrame, bar_table: DataFrame, run_date: str,
                 history: str, ledger: str, out: str | None = None) -> DataFrame:
     """Close one day: add a scan's forecasts to the history, reconcile what is

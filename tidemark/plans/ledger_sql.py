@@ -107,3 +107,23 @@ SELECT s.prediction_date, s.target_date, s.session_date, s.symbol, s.today_close
 FROM s JOIN b ON regexp_replace(s.symbol, '\\.TWO?$', '') = b.code AND b.date = s.session_date
 WHERE b.close IS NOT NULL
 """
+
+# Pending forecasts, settled on the first close within ten days after their date.
+DELAYED_SETTLEMENTS = f"""
+WITH p AS ({PENDING_FORECASTS}), b AS ({BARS_FIRST_SEEN}),
+s AS (
+  SELECT p.*, b.date AS settled_date, b.close AS actual_close,
+         row_number() OVER (PARTITION BY p.symbol, p.target_date ORDER BY b.date) AS n
+  FROM p JOIN b ON regexp_replace(p.symbol, '\\.TWO?$', '') = b.code
+                AND b.date > p.target_date AND b.date <= p.target_date + 10
+  WHERE b.close IS NOT NULL
+)
+SELECT prediction_date, target_date, settled_date, CAST(settled_date - target_date AS INTEGER) AS waited_days, symbol,
+       today_close, predicted_close, actual_close, predicted_direction,
+       CASE WHEN actual_close >= today_close THEN 'UP' ELSE 'DOWN' END AS actual_direction,
+       CAST(predicted_direction = (CASE WHEN actual_close >= today_close THEN 'UP' ELSE 'DOWN' END) AS INTEGER)
+         AS direction_correct,
+       abs(predicted_close - actual_close) AS abs_error,
+       abs(predicted_close - actual_close) / NULLIF(actual_close, 0) AS pct_error
+FROM s WHERE n = 1
+"""

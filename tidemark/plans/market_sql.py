@@ -7,7 +7,7 @@ The statements run unchanged on DuckDB.
 
 # Valid stored rows and dated download rows as bar candidates, prices with
 # NaN and infinities nulled.
-_CANDIDATES = """
+CANDIDATES = """
 cand AS (
   SELECT code, TRY_CAST(date AS DATE) AS date,
          CASE WHEN NOT isfinite(open) THEN NULL ELSE open END AS open,
@@ -32,7 +32,7 @@ _NULL_COUNT = """(CAST(open IS NULL AS INT) + CAST(high IS NULL AS INT) + CAST(l
 
 # Bar table where the first-seen bar wins (stored, then earliest download).
 BARS_FIRST_SEEN = f"""
-WITH {_CANDIDATES},
+WITH {CANDIDATES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY code, date
                                ORDER BY prio, fetched_at, run_id, nnull, open NULLS FIRST,
@@ -45,7 +45,7 @@ SELECT code, date, open, high, low, close, volume FROM ranked WHERE rn = 1
 
 # Bar table where the latest download wins, stored rows filling the rest.
 BARS_LATEST_WINS = f"""
-WITH {_CANDIDATES},
+WITH {CANDIDATES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY code, date
                                ORDER BY prio DESC, fetched_at DESC, run_id DESC, nnull,
@@ -59,7 +59,7 @@ SELECT code, date, open, high, low, close, volume FROM ranked WHERE rn = 1
 
 # Stored closes that differ from the latest download's close.
 BAR_CONFLICTS = f"""
-WITH {_CANDIDATES},
+WITH {CANDIDATES},
 s AS (SELECT code, date, min(close) AS stored_close FROM cand WHERE prio = 0 GROUP BY code, date),
 d AS (
   SELECT code, date, close AS latest_close, fetched_at AS latest_fetched_at,
@@ -195,7 +195,7 @@ WHERE old.code IS NULL
 
 # How late each download arrived, and the first-seen bars it supplies.
 ARRIVAL_LAG = f"""
-WITH {_CANDIDATES},
+WITH {CANDIDATES},
 d AS (
   SELECT DISTINCT c.run_id, c.fetched_at, c.code, c.date, a.arrived_at
   FROM cand c LEFT JOIN download_arrivals a ON a.run_id = c.run_id WHERE c.prio = 1

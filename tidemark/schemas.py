@@ -45,6 +45,13 @@ SETTLEMENT_COLUMNS = [
     "actual_direction", "direction_correct", "abs_error", "pct_error",
 ]
 
+# Forecasts without a close on their date, reconciled with the next one.
+DELAYED_COLUMNS = [
+    "prediction_date", "target_date", "settled_date", "waited_days", "symbol",
+    "today_close", "predicted_close", "actual_close", "predicted_direction",
+    "actual_direction", "direction_correct", "abs_error", "pct_error",
+]
+
 STRATEGY_COLUMNS = [
     "strategy", "threshold", "trend_filter", "trades", "win_rate",
     "avg_return", "total_return", "net_avg_return", "net_total_return",
