@@ -58,12 +58,11 @@ def test_no_evaluation_is_lost_when_a_batch_is_replayed(spark, scratch, medium):
     run = lambda: streams.forecast_evaluation_stream(spark, medium, f"{scratch}/state")
     before = sorted(map(str, run().collect()))
     assert before
-    for stream in ("bars", "forecasts"):
-        commits = [c for c in glob.glob(f"{scratch}/**/{stream}/commits/*", recursive=True)
-                   if os.path.basename(c).isdigit()]
-        last = max(commits, key=lambda c: int(os.path.basename(c)))
-        shutil.move(last, f"{scratch}/removed-{stream}")
-        check = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
-        if os.path.exists(check):
-            shutil.move(check, f"{scratch}/removed-{stream}.crc")
-        assert sorted(map(str, run().collect())) == before
+    commits = [c for c in glob.glob(f"{scratch}/**/checkpoint/commits/*", recursive=True)
+               if os.path.basename(c).isdigit()]
+    last = max(commits, key=lambda c: int(os.path.basename(c)))
+    shutil.move(last, f"{scratch}/removed")
+    check = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(check):
+        shutil.move(check, f"{scratch}/removed.crc")
+    assert sorted(map(str, run().collect())) == before

@@ -1,5 +1,6 @@
 """Streams against the batch plans, with shuffled arrival and restarts."""
 
+import datetime as dt
 import os
 import random
 
@@ -7,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidemark.plans import dashboard, ledger, market, streams
+from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming import forecast_evaluation
 from tidemark.streaming import watchlist as wl_stream
 from tidemark.operators.watchlist import watchlist_state
 
@@ -153,11 +156,13 @@ def test_evaluation_stream(spark, scratch, medium, in_fetch_order):
     log_files = split_table(medium, "forecast_log", scratch, 3, seed=2)
     release(log_files[:2], scratch, "forecast_log")
     release(bars_files[:1], scratch, "bar_downloads")
-    root = f"{scratch}/run"
-    streams.forecast_evaluation_stream(spark, scratch, root, max_files_per_trigger=1)
+    # Files in random order mix all two years, so nothing may expire before the end.
+    run = lambda: streams.forecast_evaluation_stream(spark, scratch, f"{scratch}/run", 1,
+                                                     keep_days=400 if in_fetch_order else 1000)
+    run()
     release(log_files[2:], scratch, "forecast_log")
     release(bars_files[1:], scratch, "bar_downloads")
-    got = streams.forecast_evaluation_stream(spark, scratch, root, max_files_per_trigger=1)
+    got = run()
     batch = ledger.evaluation(spark, medium)
     keys = ["symbol", "target_date"]
     assert same(got.select(*keys), batch.select(*keys))
@@ -165,3 +170,33 @@ def test_evaluation_stream(spark, scratch, medium, in_fetch_order):
         # Bars arrive as they were fetched, so each evaluation saw the final
         # first-seen close; out of order, an early evaluation is kept as made.
         assert same(got, batch)
+
+
+def test_settling_keeps_the_first_bar_and_never_revises():
+    settle = forecast_evaluation.settle
+    state, settled = settle({}, [[20, 1, 0, 5.0], None], [])
+    assert settled == [] and state["bar"] == [20, 1, 0, 5.0]
+    state, settled = settle(state, [[10, 2, 1, None]], [["A", 3, 1, 100, 4.0, 6.0]])
+    assert settled == []  # the first bar seen has no close
+    state, settled = settle(state, [], [["A", 5, 0, 101, 4.5, 6.5], ["A", 4, 9, 100, 4.0, 6.0], ["B", 1, 1, 99, 1.0, 2.0]])
+    assert settled == []
+    state, settled = settle(state, [[5, 3, 0, 7.0]], [])
+    assert settled == [["A", 101, 4.5, 6.5, 7.0], ["B", 99, 1.0, 2.0, 7.0]]
+    assert settle(state, [[1, 1, 0, 9.0]], [["A", 9, 9, 102, 1.0, 1.0]])[1] == []
+
+
+def test_old_months_leave_the_state(spark, scratch):
+    """Made-up downloads and forecasts, one file of each a month apart."""
+    def write(name, row, schema):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+
+    stored = "code string, date string, open double, high double, low double, close double, volume bigint"
+    spark.createDataFrame([], stored).write.parquet(f"{scratch}/stored_bars.parquet")
+    for month in (1, 2, 3, 4):
+        at = dt.datetime(2026, month, 2, 12)
+        write("bar_downloads", (month, at, "1111.TW", at.date(), *[10.0] * 4, 5), SCHEMAS["bar_downloads"])
+        write("forecast_log", (month, at, "2222.TW", 1.0, 2.0), SCHEMAS["forecast_log"])
+        streams.forecast_evaluation_stream(spark, scratch, f"{scratch}/run", keep_days=10)
+    state = spark.read.format("statestore").load(f"{scratch}/run/checkpoint")
+    months = {r["month"] for r in state.select("key.month").distinct().collect()}
+    assert months == {(dt.date(2026, m, 1) - dt.date(1970, 1, 1)).days for m in (3, 4)}

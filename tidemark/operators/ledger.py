@@ -105,7 +105,7 @@ def settle_delayed(pending: DataFrame, bars: DataFrame, max_days: int = 10) -> D
              .withColumn("_next", F.last("_close", ignorenulls=True).over(later))
              .where(F.col("_forecast").isNotNull()).select("_forecast.*", "_next.*")
              .withColumn("waited_days", F.datediff("settled_date", "target_date")))
-    return _compared(found.where(F.col("waited_days") <= max_days)).select(*DELAYED_COLUMNS)
+    return compared(found.where(F.col("waited_days") <= max_days)).select(*DELAYED_COLUMNS)
 
 
 def _reconciled(history: DataFrame, bars: DataFrame) -> DataFrame:
@@ -114,10 +114,10 @@ def _reconciled(history: DataFrame, bars: DataFrame) -> DataFrame:
     b = bars.where(F.col("close").isNotNull()).select(
         F.col("code").alias("_code"), F.col("date").alias("actual_date"),
         F.col("close").alias("actual_close"))
-    return _compared(h.join(b, ["_code", "actual_date"]))
+    return compared(h.join(b, ["_code", "actual_date"]))
 
 
-def _compared(found: DataFrame) -> DataFrame:
+def compared(found: DataFrame) -> DataFrame:
     """``found``, forecasts with their actual_close, plus how right they were."""
     abs_err = F.abs(F.col("predicted_close") - F.col("actual_close"))
     actual_dir = F.when(F.col("actual_close") >= F.col("today_close"), F.lit("UP")).otherwise(F.lit("DOWN"))

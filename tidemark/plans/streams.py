@@ -28,7 +28,7 @@ def price_refresh_stream(spark: SparkSession, tables: str, root: str | None = No
     q = price_refresh.start(spark, tables, f"{root}/table", f"{root}/checkpoint",
                             max_files_per_trigger)
     q.awaitTermination()
-    return price_refresh.bar_table(spark, tables, f"{root}/table")
+    return price_refresh.bar_table(spark, f"{root}/table")
 
 
 def forecast_history_stream(spark: SparkSession, tables: str, root: str | None = None,
@@ -52,10 +52,11 @@ def watchlist_state_stream(spark: SparkSession, tables: str, root: str | None =
 
 
 def forecast_evaluation_stream(spark: SparkSession, tables: str, root: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               keep_days: int = forecast_evaluation.KEEP_DAYS) -> DataFrame:
     """Reconcile forecasts as bars and forecasts arrive as streams."""
     root = _root(spark, "evaluation_stream", root)
-    for q in forecast_evaluation.start(spark, tables, f"{root}/table", f"{root}/checkpoint",
-                                       max_files_per_trigger):
-        q.awaitTermination()
+    q = forecast_evaluation.start(spark, tables, f"{root}/table", f"{root}/checkpoint", max_files_per_trigger,
+                                  keep_days=keep_days)
+    q.awaitTermination()
     return forecast_evaluation.evaluation_table(spark, f"{root}/table")

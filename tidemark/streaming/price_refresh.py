@@ -1,45 +1,38 @@
-"""Continuous merge of vendor download batches into the daily bar table.
-
-Downloads are read as a file stream. Each micro-batch is reduced to one
-candidate per (code, date) (the earliest fetch it carries) and written to
-its own batch folder; the bar table is the first-seen merge of the stored
-history with every batch's candidates. Because the merge is a min over
-(fetched_at, run_id), a download that arrives after a later fetch still
-wins its dates, and the table equals the batch job's however the stream was
-cut into micro-batches or restarted.
+"""Continuous merge of vendor download batches into the saved daily bar table.
+
+Downloads are read as a file stream. Each micro-batch is merged into the bar
+table as a daily refresh is (see ``operators/refresh.py``): only the securities
+it adds to or restates are written. The earliest fetch wins a bar, so a download
+that arrives after a later fetch still wins its dates, and the table equals the
+batch job's however the stream was cut into micro-batches. A micro-batch that is
+replayed after a stop finds its step done, or starts it anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import bars as bar_ops
+from tidemark.operators import refresh
 from tidemark.sources.tables import read_stream, read_table
-from tidemark.streaming.batchlog import read_batches, write_batch
-
-CANDIDATE_COLUMNS = ["code", "date", "open", "high", "low", "close", "volume",
-                     "source", "fetched_at", "run_id"]
-
-
-def batch_candidates(batch: DataFrame) -> DataFrame:
-    """One first-seen candidate per (code, date) from one download batch."""
-    cands = bar_ops.download_winners(batch, latest=False)
-    return bar_ops.pick_winners(cands, F.lit(1), latest=False).select(*CANDIDATE_COLUMNS)
 
 
 def start(spark: SparkSession, tables: str, table_root: str, checkpoint: str,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the refresh stream over ``tables``/bar_downloads.
 
-    ``table_root`` receives the batch folders; ``checkpoint`` holds the
-    stream's progress so a restart resumes where it stopped.
+    ``table_root`` holds the bar table, which starts from the stored history;
+    ``checkpoint`` holds the stream's progress, so a restart resumes where it
+    stopped. One belongs to the other.
     """
+    if not refresh.is_started(spark, table_root):
+        none = read_table(spark, tables, "bar_downloads").limit(0)
+        refresh.start_table(spark, table_root, bar_ops.merge_first_seen(read_table(spark, tables, "stored_bars"), none))
     stream = read_stream(spark, tables, "bar_downloads", max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_candidates(batch), f"{table_root}/downloads", batch_id)
+        refresh.merge_downloads(batch.sparkSession, table_root, f"batch {batch_id}", batch)
 
     writer = (stream.writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -47,16 +40,6 @@ def start(spark: SparkSession, tables: str, table_root: str, checkpoint: str,
     return writer.start()
 
 
-def bar_table(spark: SparkSession, tables: str, table_root: str, with_source: bool = False,
-              only: DataFrame | None = None) -> DataFrame:
-    """The current bar table: stored history merged with all batches. With
-    ``only`` (code, date), just those bars are merged."""
-    sample = batch_candidates(read_table(spark, tables, "bar_downloads").limit(0))
-    batches = read_batches(spark, f"{table_root}/downloads", sample.schema).select(*CANDIDATE_COLUMNS)
-    stored = bar_ops.stored_candidates(read_table(spark, tables, "stored_bars"))
-    prio = F.when(F.col("source") == bar_ops.SOURCE_STORED, 0).otherwise(1)
-    candidates = stored.unionByName(batches)
-    if only is not None:
-        candidates = candidates.join(only, ["code", "date"], "left_semi")
-    merged = bar_ops.pick_winners(candidates, prio, latest=False)
-    return merged if with_source else bar_ops.bar_columns(merged)
+def bar_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The bar table as of the last finished micro-batch."""
+    return bar_ops.bar_columns(refresh.bar_table(spark, table_root))
