@@ -188,8 +188,74 @@ def test_language_model_tells_word_order_apart(spark):
     mixed = ["red man eats", "old dog stops", "big car runs", "new fox sits"]
     make = lambda own: " ".join(own[j] for _ in range(10) for j in rng.sample(range(4), 4))
     docs = spark.createDataFrame([(i, make(phrases if i % 2 else mixed)) for i in range(40)], "id int, text string")
-    model = language_model.word_losses(docs, docs.where("id % 4 = 1"))
-    gains = {r["_key"]: r["_gain"] for r in model.collect()}
-    texts = {r["id"]: r["text"] for r in docs.collect()}
-    found = {i: gains[language_model.text_grams(pa.scalar(t))[0]] for i, t in texts.items()}
+    scored = language_model.score_by_cross_entropy(docs, docs.where("id % 4 = 1")).collect()
+    found = {r["id"]: r["score"] for r in scored}
     assert min(found[i] for i in found if i % 2) > max(found[i] for i in found if i % 2 == 0)
+
+
+def plain_scores(texts, target):
+    """Both models' losses in bits a byte, from dictionaries of counts."""
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c < "\x80" else c for c in t or ""))
+    spelled = lambda w: [(" ", " ", " ", *w.encode().decode("latin1"), " ")[i + 1:i + 4] for i in range(len(w.encode()) + 1)]
+    sides = [[words(t) for t in side if words(t)] for side in (target, texts)]
+    size = [sum(len(w) + 1 for w in side) for side in sides]
+    spellings = [Counter(g for text in side for w in text for g in spelled(w)) for side in sides]
+    letters = [sum(c.values()) for c in spellings]
+    known = Counter(w for text in sides[0] for w in [*text, None])
+    known_pairs = Counter(p for text in sides[0] for p in zip([None, *text], [*text, None]))
+    out = []
+    for side, grams, scale, letter_scale in zip(sides, spellings, (1, size[0] / size[1]), (1, letters[0] / letters[1])):
+        alone = Counter(w for text in side for w in [*text, None] if known[w] > 1)
+        pairs = Counter(p for text in side for p in zip([None, *text], [*text, None]) if known_pairs[p] > 1)
+        spread = {}
+        for n in (1, 2, 3):
+            for g, c in grams.items():
+                spread[g[3 - n:]] = spread.get(g[3 - n:], 0) + c * letter_scale
+                spread["of", g[3 - n:2]] = spread.get(("of", g[3 - n:2]), 0) + c * letter_scale
+
+        def spelling(w):
+            chance = 1.0
+            for g in spelled(w or ""):
+                share = 1 / 256
+                for n in (1, 2, 3):
+                    share = (spread.get(g[3 - n:], 0) + 8 * share) / (spread.get(("of", g[3 - n:2]), 0) + 8)
+                chance *= share
+            return chance
+
+        held = [sum(n for w, n in Counter(w for t in x for w in [*t, None]).items() if known[w] > 1) for x in (sides[0], side)]
+
+        def share(w):
+            return (alone[w] * held[0] / max(held[1], 1) + (size[0] - held[0] + 8) * spelling(w)) / (size[0] + 8)
+
+        def loss(text):
+            rest = size[0] - sum(pairs.values()) * scale + 8
+            chances = [(pairs[u, w] * scale + rest * share(u) * share(w)) / (size[0] + 8)
+                       for u, w in zip([None, *words(text)], [*words(text), None])]
+            return -sum(map(math.log2, chances)) / 2 / len(text.encode())
+
+        out.append({t: loss(t) if words(t) else 0.0 for t in texts})
+    return out
+
+
+@pytest.mark.parametrize("words_a_chunk", [1 << 20, 30])
+def test_language_model_scores_equal_a_plain_version(spark, monkeypatch, words_a_chunk):
+    monkeypatch.setattr(language_model, "CHUNK_WORDS", words_a_chunk)
+    monkeypatch.setattr(language_model, "RANGE_WORDS", words_a_chunk)
+    rng = random.Random(5)
+    known = ["The", "the", "fox", "ÉTÉ", "runs,", "x" * 40, "a", "日本", "b-c"]
+    texts = [rng.choice([" ", "\n\t"]).join(rng.choices(known[i % 3:], k=rng.randint(1, 25))) + " " * (i % 2)
+             for i in range(60)] + [None, "", "  \n", "only once"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    target, background = plain_scores(texts, texts[:20])
+    found = language_model.score_by_cross_entropy(docs.repartition(3), docs.where("id < 20")).collect()
+    assert sorted(r["id"] for r in found) == list(range(len(texts)))
+    for r in found:
+        text = texts[r["id"]]
+        assert r["target_loss"] == pytest.approx(target[text], rel=1e-5)
+        assert r["background_loss"] == pytest.approx(background[text], rel=1e-5)
+        assert r["score"] == pytest.approx(background[text] - target[text], abs=1e-5)
+
+
+def test_language_model_takes_texts_alone(spark):
+    docs = spark.createDataFrame([("a b",), ("c",)], "text string")
+    assert language_model.score_by_cross_entropy(docs, docs).columns == language_model.ADDED

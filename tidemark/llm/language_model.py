@@ -1,47 +1,82 @@
-"""Scoring documents by how much more a target model expects them than a background one."""
+"""Scoring documents by how much more a target model expects them than a background one.
+
+Both models share one vocabulary: the words, and pairs of neighbouring words, that
+the target's texts hold at least twice. What a model saw of other words goes to
+their spelling, and what it saw of other pairs to the two words on their own. So
+every word has a chance, each model's chances add up to 1, and a text gains
+nothing from rare words that only it and one of the models have seen. Counts come
+from all texts, and the vocabulary grows with them.
+
+Texts are handled in chunks of about a million words. A chunk's distinct words
+and pairs are counted before they are shuffled, packed by ranges of their hashes,
+and the counts over all texts come back in the same order. So neither model ever
+stands in one place, and what is shuffled is a few bytes for each word of text.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.shingles import PLACES, mix, word_hashes
+from tidemark.llm.shingles import PLACES, WHITE, mix, word_hashes
 from tidemark.llm.tables import keep, read
 
-# Tokens are the bytes of the UTF-8 text, so both models share one closed
-# vocabulary and no text holds an unknown token. Words are scored besides, by
-# tables that grow with the texts.
 BYTES = 256
+SPACE = 32
 SLICE_BYTES = 1 << 20
-# How many observations a shorter context's estimate counts for.
+CHUNK_WORDS = 1 << 20
+# Words of text for each range of hashes; a range is counted in one task.
+RANGE_WORDS = 1 << 21
+# How many observations a coarser estimate counts for.
 SMOOTHING = 8.0
+KNOWN_FROM = 2
+
+ADDED = ["n_tokens", "target_loss", "background_loss", "score"]
+CHUNK_FIELDS = [
+    ("chunk", T.LongType()), ("bytes", T.ArrayType(T.LongType())), ("lengths", T.ArrayType(T.LongType())),
+    ("tokens", T.ArrayType(T.IntegerType())), ("words", T.ArrayType(T.LongType())),
+    ("target_bits", T.ArrayType(T.FloatType())), ("background_bits", T.ArrayType(T.FloatType()))]
+
+ONE = np.uint64(1)
+PLAIN = np.arange(BYTES, dtype="uint8")
+PLAIN[ord("A"):ord("Z") + 1] += 32
+PLAIN[WHITE] = SPACE
 
 
-def text_slices(text: pa.Scalar) -> Iterator[np.ndarray]:
-    """Codes of all runs of three bytes, two zero bytes put before the text."""
+def plain_bytes(text: pa.Scalar) -> np.ndarray:
+    """A text's words, A-Z taken as a-z, each followed by one space."""
     data = text.as_buffer() if text.is_valid else None
-    data = np.frombuffer(data, "uint8") if data else np.zeros(0, "uint8")
-    before = np.zeros(2, "uint8")
+    data = PLAIN[np.frombuffer(data, "uint8")] if data else PLAIN[:0]
+    data = np.concatenate([[SPACE], data, [SPACE]]).astype("uint8")
+    return data[1:][(data[1:] != SPACE) | (data[:-1] != SPACE)]
+
+
+def spelling_codes(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Codes of each byte with the two before it, of which none lies in another word."""
+    before = np.full(2, SPACE, "uint8")
     for at in range(0, len(data), SLICE_BYTES):
         part = np.concatenate([before, data[at:at + SLICE_BYTES]]).astype("int32")
-        yield part[:-2] << 16 | part[1:-1] << 8 | part[2:]
+        first = np.where(part[1:-1] == SPACE, SPACE, part[:-2])
+        yield first << 16 | part[1:-1] << 8 | part[2:]
         before = part[-2:].astype("uint8")
 
 
-def count_trigrams(texts: DataFrame) -> DataFrame:
-    """How often each run of three bytes occurs, by whether a text is a target.
+def count_spellings(texts: DataFrame) -> DataFrame:
+    """How often each such code occurs, by whether a text is a target.
 
-    ``texts`` has ``text`` and ``target``.
+    ``texts`` has ``text`` and ``target``. There are at most 256 ** 3 codes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BYTES ** 3), "int64")
         for batch in batches:
             for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
-                for codes in text_slices(text):
+                for codes in spelling_codes(plain_bytes(text)):
                     found, many = np.unique(codes, return_counts=True)
                     totals[int(target), found] += many
         seen = np.flatnonzero(totals.any(axis=0))
@@ -55,147 +90,276 @@ def count_trigrams(texts: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
 
 
-def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The loss in bits of the last byte of each run, given the two before.
+def spelling_bits(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The loss in bits of the last byte of each code, given the two before.
 
     Estimates from two bytes of context lean on those from one, these on the
     byte's own share, and that on an even spread.
     """
     share = np.full(len(codes), 1.0 / BYTES)
-    for keep in (1, BYTES, BYTES ** 2):
-        group, at = np.unique(codes % (keep * BYTES), return_inverse=True)
+    for kept in (1, BYTES, BYTES ** 2):
+        group, at = np.unique(codes % (kept * BYTES), return_inverse=True)
         seen = np.bincount(at, counts, len(group))[at]
-        context, at = np.unique(codes % (keep * BYTES) // BYTES, return_inverse=True)
+        context, at = np.unique(codes % (kept * BYTES) // BYTES, return_inverse=True)
         total = np.bincount(at, counts, len(context))[at]
         share = (seen + SMOOTHING * share) / (total + SMOOTHING)
     return -np.log2(share)
 
 
-def text_grams(text: pa.Scalar) -> tuple[int | None, int, np.ndarray, np.ndarray, np.ndarray]:
-    """A text's key and number of words, and its n-grams, their contexts and counts.
+def distinct_keys(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted keys of the words and word pairs of texts that stand in a row.
 
-    Each word counts alone, with context 0, and after the two words before it.
-    Texts with the same words in the same order share a key; it is null without words.
+    ``words`` holds hashes, 0 for the end of a text, which also stands before the
+    next one's first word. Also returns how often each key occurs, and the places
+    among the keys of every word and of every pair.
     """
-    data = text.as_buffer() if text.is_valid else None
-    words = word_hashes(np.frombuffer(data, "uint8") if data else np.zeros(0, "uint8"))
-    n = len(words)
-    before = np.concatenate([np.zeros(2, "uint64"), words])
-    context = mix(before[:n] * PLACES[0] + before[1:n + 1] * PLACES[1] + np.uint64(1))
-    phrases = mix(context + words * PLACES[2])
-    grams, first, many = np.unique(np.concatenate([words, phrases]), return_index=True, return_counts=True)
-    contexts = np.concatenate([np.zeros(n, "uint64"), context])[first]
-    place = np.arange(1, n + 1, dtype="uint64")
-    key = int(mix((mix(words + place)).sum(dtype="uint64", keepdims=True)).view("int64")[0]) if n else None
-    return key, n, grams.view("int64"), contexts.view("int64"), many
-
-
-def word_grams(texts: DataFrame) -> DataFrame:
-    """The n-grams of each text in ``text``: key, gram, context and many."""
-    names = ["key", "gram", "context", "many"]
+    words = words.astype("uint64")
+    pairs = mix(np.roll(words, 1) * PLACES[0] + words * PLACES[1] + np.uint64(1)) | ONE
+    words = words & ~ONE  # the last bit tells words and pairs apart
+    keys, at, counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
+    return keys, counts, at[:len(words)], at[len(words):]
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes of equal weight side by side, which compress well if sorted or small."""
+    return np.ascontiguousarray(values).view("uint8").reshape(len(values), -1 if len(values) else 1).T.tobytes()
+
+
+def unpacked(data: bytes, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(data, "uint8").reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def range_rows(chunk: int | None, words: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """A chunk's keys and counts, one row for each of the equal ranges of hashes."""
+    keys, counts, *_ = distinct_keys(words)
+    numbers = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    found, starts = np.unique(numbers, return_index=True)
+    cut = lambda values: [packed(part) for part in np.split(values, starts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.astype("int64")), pa.array([chunk] * len(found), pa.int64()),
+         pa.array(cut(keys), pa.binary()), pa.array(cut(counts.astype("int64")), pa.binary())],
+        ["range", "chunk", "keys", "counts"])
+
+
+RANGE_SCHEMA = "range bigint, chunk bigint, keys binary, counts binary"
 
+
+def count_keys(rows: pa.Table) -> pa.Table:
+    """One range's counts over all texts, for each chunk of the background.
+
+    Rows without a chunk come from target texts. Keys outside the vocabulary have
+    count 0. One more row holds ``sums``: for the target and the background, all
+    words, and the occurrences of known words and of known pairs.
+    """
+    chunks = rows["chunk"].to_pylist()
+    keys = [unpacked(k, "uint64") for k in rows["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(c, "int64") for c in rows["counts"].to_pylist()])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    wanted = np.repeat([c is None for c in chunks], [len(k) for k in keys])
+    totals = np.stack([np.bincount(at, counts * own, len(distinct)).astype("int64") for own in (wanted, ~wanted)])
+    known, pair = totals[0] >= KNOWN_FROM, (distinct & ONE).astype(bool)
+    sums = [int(t[which].sum()) for t in totals for which in (~pair, known & ~pair, known & pair)]
+    totals = (totals * known)[:, at]
+    ends = np.cumsum([len(k) for k in keys])
+    own = [(chunk, end - len(k), end) for chunk, k, end in zip(chunks, keys, ends) if chunk is not None]
+    return pa.table({
+        "range": pa.array([rows["range"][0].as_py()] * (len(own) + 1), pa.int64()),
+        "chunk": pa.array([*[c for c, *_ in own], None], pa.int64()),
+        **{name: pa.array([*[packed(total[a:b]) for _, a, b in own], None], pa.binary())
+           for name, total in zip(("target", "background"), totals)},
+        "sums": pa.array([*[None] * len(own), sums], pa.list_(pa.int64()))})
+
+
+COUNT_SCHEMA = "range bigint, chunk bigint, target binary, background binary, sums array<bigint>"
+
+
+def token_bits(keyed: tuple[np.ndarray, ...], counts: np.ndarray, spelled: np.ndarray, sums: list[int],
+               target: list[int]) -> np.ndarray:
+    """Half the loss in bits of every pair of neighbouring tokens, which all stand in two pairs.
+
+    ``counts`` belongs to the keys of ``distinct_keys`` and ``sums`` to the model,
+    see ``count_keys``; ``spelled`` holds each token's loss by spelling. Counts are
+    scaled to the target's: those of words to its known words, so that a word
+    outside the vocabulary tells by its spelling alone, and those of pairs to all
+    its words.
+    """
+    *_, word, pair = keyed
+    (every, known_words, known_pairs), (size, size_known, _) = sums, target
+    whole = np.log2(size + SMOOTHING)
+    with np.errstate(divide="ignore"):
+        seen = np.log2(counts)
+    word_scale, pair_scale = (np.log2(max(a, 1) / max(b, 1)) for a, b in ((size_known, known_words), (size, every)))
+    alone = np.logaddexp2(seen[word] + word_scale, np.log2(size - size_known + SMOOTHING) - spelled) - whole
+    both = alone + np.roll(alone, 1)
+    other = np.log2((every - known_pairs) * 2.0 ** pair_scale + SMOOTHING)
+    return (whole - np.logaddexp2(seen[pair] + pair_scale, other + both)) / 2
+
+
+class Spellings:
+    """Both models' losses by spelling, for the codes that occur in any text."""
+
+    def __init__(self, counted: pa.Table) -> None:
+        # A text's end is spelled as a word without letters, which no text holds.
+        end = SPACE << 16 | SPACE << 8 | SPACE
+        codes = np.append(counted["code"].to_numpy(), end)
+        order = np.argsort(codes)
+        wanted, usual = (np.append(counted[c].to_numpy(), 0)[order].astype("float64") for c in ("target", "background"))
+        self.codes = codes[order].astype("int32")
+        self.words = int(wanted[self.codes % BYTES == SPACE].sum() + usual[self.codes % BYTES == SPACE].sum())
+        usual *= wanted.sum() / max(usual.sum(), 1.0)
+        self.bits = np.stack([spelling_bits(self.codes, x) for x in (wanted, usual)]).astype("float32")
+        self.end = self.bits[:, np.searchsorted(self.codes, end)]
+
+    def places(self) -> np.ndarray:
+        """By code, where its losses stand."""
+        place = np.zeros(BYTES ** 3, "int32")
+        place[self.codes] = np.arange(len(self.codes), dtype="int32")
+        return place
+
+    def token_bits(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Losses of a text's words and its end, by model."""
+        space = data == SPACE
+        word = np.cumsum(space) - space
+        total = np.zeros((2, np.count_nonzero(space) + 1))
+        total[:, -1] = self.end
+        for at, codes in enumerate(spelling_codes(data)):
+            inside = word[at * SLICE_BYTES:at * SLICE_BYTES + len(codes)]
+            for model, bits in enumerate(self.bits):
+                found = np.bincount(inside - inside[0], bits[place[codes]])
+                total[model, inside[0]:inside[0] + len(found)] += found
+        return total
+
+
+def chunked(docs: DataFrame, kept: list[str], text_col: str, spellings: Callable[[], Spellings]) -> DataFrame:
+    """Rows of up to about a million words: texts as numbers into a list of distinct words.
+
+    ``docs`` holds the kept columns of those texts, ``bytes`` and ``lengths`` their
+    sizes in bytes and tokens. A text without words has no tokens.
+    """
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, number = spellings(), TaskContext.get().partitionId() << 32
+        place = known.places()
+        pieces, sizes, words, bits, held = [], [], [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+            rows = pa.Table.from_batches(pieces).combine_chunks().to_struct_array().combine_chunks()
+            distinct, first, tokens = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+            numbers = [np.asarray(sizes, "int64"), np.asarray([len(w) for w in words], "int64"), tokens.astype("int32"),
+                       distinct.view("int64"), *np.concatenate(bits, axis=1)[:, first].astype("float32")]
+            return pa.RecordBatch.from_arrays([one(rows), pa.array([number]), *[one(pa.array(x)) for x in numbers]],
+                                              ["docs", *[name for name, _ in CHUNK_FIELDS]])
+
+        for batch in batches:
+            rows, start = batch.select(range(len(kept))), 0
+            for i, text in enumerate(batch.column(len(kept))):
+                data = plain_bytes(text)
+                sizes.append(text.as_buffer().size if text.is_valid and text.as_buffer() else 0)
+                words.append(np.append(word_hashes(data), np.uint64(0)) if len(data) else np.zeros(0, "uint64"))
+                bits.append(known.token_bits(data, place)[:, :len(words[-1])])
+                held += len(words[-1])
+                if held >= CHUNK_WORDS:
+                    pieces.append(rows.slice(start, i + 1 - start))
+                    yield flush()
+                    start, number = i + 1, number + 1
+                    pieces, sizes, words, bits, held = [], [], [], [], 0
+            if start < batch.num_rows:
+                pieces.append(rows.slice(start))
+        if sizes:
+            yield flush()
+
+    own = T.StructType([docs.schema[c] for c in kept])
+    schema = T.StructType([T.StructField("docs", T.ArrayType(own)), *[T.StructField(*f) for f in CHUNK_FIELDS]])
+    return docs.select(*kept, text_col).mapInArrow(chunks, schema)
+
+
+def target_ranges(target: DataFrame, ranges: int) -> DataFrame:
+    """Keys and counts of all target texts, see ``range_rows``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held = [], 0
         for batch in batches:
-            parts, size = [], 0
-            for i, text in enumerate(batch.column(0)):
-                key, n, *found = text_grams(text)
-                if n:
-                    parts.append((np.full(len(found[0]), key), *found))
-                    size += len(found[0])
-                if parts and (size > 200_000 or i == batch.num_rows - 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
-                    parts, size = [], 0
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], names)
-
-    return texts.select("text").mapInArrow(rows, "key bigint, gram bigint, context bigint, many bigint")
-
-
-def word_losses(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """By text key, the mean background loss in bits of a word, and the target's gain.
-
-    Both count tables stay distributed. The target's estimate is the background's
-    times the ratio of the n-gram's count in the target to the count expected
-    there from the background, ``SMOOTHING`` added to both. So rare words and
-    contexts new to the target tell next to nothing.
-    """
-    grams = word_grams(docs)
-    counted = (grams.select("gram", "context", F.col("many").alias("usual"), F.lit(0).cast("bigint").alias("wanted"))
-               .unionByName(word_grams(target).select("gram", "context", F.lit(0).cast("bigint").alias("usual"),
-                                                      F.col("many").alias("wanted")))
-               .groupBy("context", "gram").agg(F.sum("usual").alias("usual"), F.sum("wanted").alias("wanted")))
-    totals = counted.groupBy("context").agg(F.sum("usual").alias("all_usual"), F.sum("wanted").alias("all_wanted"))
-    share = F.col("usual") / F.col("all_usual")
-    model = (counted.where("usual > 0").join(totals, "context")
-             .select("gram", (-F.log2(share)).alias("loss"),
-                     F.log2((F.col("wanted") + SMOOTHING) / (F.col("all_wanted") * share + SMOOTHING)).alias("gain")))
-    mean = lambda c: (F.sum(F.col("many") * F.col(c)) / F.sum("many")).alias(f"_{c}")
-    return (grams.select("key", "gram", "many").join(model, "gram")
-            .groupBy(F.col("key").alias("_key")).agg(mean("loss"), mean("gain")))
+            for text in batch.column(0):
+                found = word_hashes(plain_bytes(text))
+                if len(found):
+                    words.append(np.append(found, np.uint64(0)))
+                    held += len(found)
+                if held >= CHUNK_WORDS:
+                    yield range_rows(None, np.concatenate(words), ranges)
+                    words, held = [], 0
+        if words:
+            yield range_rows(None, np.concatenate(words), ranges)
+
+    return target.select("text").mapInArrow(rows, RANGE_SCHEMA)
+
+
+def chunk_ranges(chunks: DataFrame, ranges: int) -> DataFrame:
+    """Keys and counts of all chunks, see ``range_rows``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, tokens, words in zip(batch["chunk"].to_pylist(), batch["tokens"], batch["words"]):
+                if len(tokens):
+                    yield range_rows(chunk, words.values.to_numpy()[tokens.values.to_numpy()], ranges)
+
+    return chunks.select("chunk", "tokens", "words").mapInArrow(rows, RANGE_SCHEMA)
 
 
 def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
     """Score every row by the difference of two language models' losses.
 
     The target model learns from the texts in ``target``, the background model
-    from all of ``docs``. Half of each loss comes from byte trigrams, which tell
-    spelling apart: both sides have the same smoothing, and background counts
-    are scaled to the target's number of tokens, so neither gains from having
-    seen more text. The other half comes from words, alone and after the two
-    before them (see ``word_losses``).
-
-    The text column is replaced by ``n_tokens``, ``target_loss``,
-    ``background_loss`` (mean bits a token) and ``score``, background less
-    target: above 0, the text is more like the target's. Null and empty texts
-    score 0, as all do when there is no target text. Repeated rows count each
-    time; columns with one of these names are replaced. The byte table has at
-    most 256 ** 3 entries; the word tables grow with the texts.
+    from all of ``docs``. Both have the same smoothing, and background counts are
+    scaled to the target's number of words, so neither gains from having seen more
+    text.
+
+    The text column is replaced by ``n_tokens`` (the text's bytes),
+    ``target_loss``, ``background_loss`` (mean bits a byte, over all its words and
+    its end) and ``score``, background less target: above 0, the text is more like
+    the target's. Texts that are null or have no words score 0, as all do when
+    there is no target text. Repeated rows count each time; columns with one of
+    these names are replaced. A text longer than a chunk is a chunk of its own.
     """
     spark = docs.sparkSession
+    kept = [c for c in docs.columns if c != text_col and c.lower() not in ADDED]
+    docs = docs.select(*kept, text_col) if kept else docs.select(F.lit(0).alias("none"), text_col)
     target = keep(target.select(F.col(text_col).alias("text")), "target-texts")
-    model = count_trigrams(
+    known = Spellings(count_spellings(
         docs.select(F.col(text_col).alias("text"), F.lit(False).alias("target"))
-        .union(target.select("text", F.lit(True)))).toArrow()
-    codes = model["code"].to_numpy()
-    order = np.argsort(codes)
-    codes = codes[order]
-    wanted, usual = (model[c].to_numpy()[order].astype("float64") for c in ("target", "background"))
-    usual *= wanted.sum() / max(usual.sum(), 1.0)
-    tables = np.stack([losses(codes, wanted), losses(codes, usual)]).astype("float32")
-    shared = spark.sparkContext.broadcast((codes.astype("int32"), tables))
-    names = ["n_tokens", "target_loss", "background_loss", "score"]
-    kept = [c for c in docs.columns if c not in (text_col, *names)]
+        .union(target.select("text", F.lit(True)))).toArrow())
+    shared = spark.sparkContext.broadcast(known)
+    chunks = keep(chunked(docs, docs.columns[:-1], text_col, lambda: shared.value), "text-chunks")
+    ranges = 1 + known.words // RANGE_WORDS
+    counted = keep(chunk_ranges(chunks, ranges).unionByName(target_ranges(target, ranges)).groupBy("range")
+                   .applyInArrow(count_keys, COUNT_SCHEMA), "word-counts")
+    sums = counted.agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(6)]).first()
+    models = [(list(sums[:3]), "target"), (list(sums[3:]), "background")]
+    carried = docs.columns[:-1]
+    counted = counted.where("chunk is not null").groupBy("chunk").agg(
+        F.sort_array(F.collect_list(F.struct("range", "target", "background"))).alias("counts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, tables = shared.value
-        place = np.zeros(BYTES ** 3, "int32")
-        place[known] = np.arange(len(known), dtype="int32")
         for batch in batches:
-            rows = np.zeros((batch.num_rows, 3))
-            texts = [text_grams(text)[:2] for text in batch.column(len(kept))]
-            keys, words = (pa.array(x, pa.int64()) for x in (zip(*texts) if texts else ([], [])))
-            for i, text in enumerate(batch.column(len(kept))):
-                for codes in text_slices(text):
-                    rows[i, 0] += len(codes)
-                    rows[i, 1:] += tables[:, place[codes]].sum(axis=1, dtype="float64")
-            tokens = rows[:, 0].astype("int64")
-            target, background = (rows[:, 1:] / np.maximum(tokens, 1)[:, None]).T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], pa.array(tokens), pa.array(target), pa.array(background),
-                 keys, words], [*kept, *names[:3], "_key", "_words"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
-    spelled = docs.select(*kept, text_col).mapInArrow(
-        score, f"{fields}, n_tokens bigint, target_loss double, background_loss double, "
-               "_key bigint, _words bigint")
-    worded = word_losses(docs.select(F.col(text_col).alias("text")), target)
-    each = F.col("_words") / F.greatest("n_tokens", F.lit(1))
-    loss, gain = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("_loss", "_gain"))
-    return (spelled.join(worded, "_key", "left")
-            .withColumn("target_loss", (F.col("target_loss") + each * (loss - gain)) / 2)
-            .withColumn("background_loss", (F.col("background_loss") + each * loss) / 2)
-            .withColumn("score", F.col("background_loss") - F.col("target_loss"))
-            .select(*kept, *names))
+            for at in range(batch.num_rows):
+                row = {name: batch[name][at] for name in batch.schema.names}
+                array = lambda name: row[name].values.to_numpy()
+                sizes, lengths, tokens = array("bytes"), array("lengths"), array("tokens")
+                losses = np.zeros((2, len(sizes)))
+                if len(tokens):
+                    keyed = distinct_keys(array("words")[tokens])
+                    found = row["counts"].as_py()
+                    has = lengths > 0
+                    starts = (np.cumsum(lengths) - lengths)[has]
+                    for i, (own, name) in enumerate(models):
+                        counts = np.concatenate([unpacked(part[name], "int64") for part in found])
+                        bits = token_bits(keyed, counts, array(f"{name}_bits")[tokens], own, models[0][0])
+                        losses[i, has] = np.add.reduceat(bits, starts) / sizes[has]
+                yield pa.RecordBatch.from_arrays(
+                    [*row["docs"].values.flatten(), pa.array(sizes), *map(pa.array, losses), pa.array(losses[1] - losses[0])],
+                    [*carried, *ADDED])
+
+    schema = T.StructType([*docs.schema.fields[:-1], T.StructField("n_tokens", T.LongType()),
+                           *[T.StructField(name, T.DoubleType()) for name in ADDED[1:]]])
+    return chunks.join(counted, "chunk", "left").mapInArrow(score, schema).select(*kept, *ADDED)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
