@@ -189,7 +189,7 @@ def token_bits(keyed: tuple[np.ndarray, ...], counts: np.ndarray, spelled: np.nd
     whole = np.log2(size + SMOOTHING)
     with np.errstate(divide="ignore"):
         seen = np.log2(counts)
-    word_scale, pair_scale = (np.log2(max(a, 1) / max(b, 1)) for a, b in ((size_known, known_words), (size, every)))
+        word_scale, pair_scale = np.log2([size_known / max(known_words, 1), size / max(every, 1)])
     alone = np.logaddexp2(seen[word] + word_scale, np.log2(size - size_known + SMOOTHING) - spelled) - whole
     both = alone + np.roll(alone, 1)
     other = np.log2((every - known_pairs) * 2.0 ** pair_scale + SMOOTHING)
