@@ -101,3 +101,48 @@ def test_walk_forward_trains_on_earlier_years_only(spark, small, scratch):
     rows_by_year = {r["date"].year: r["train_rows"] for r in days}
     assert list(rows_by_year.values()) == sorted(set(rows_by_year.values()))
     assert mdl.PipelineModel.load(f"{scratch}/all/models/{first + 1}/classifier")
+
+
+def test_importance_of_a_planted_feature(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for day in range(40):
+        for i in range(12):
+            x = rng.normal(size=3)
+            rows.append((f"{i:04d}", day, float(x[0]), float(x[1]), float(day), int(x[0] > 0), 0.01 * float(x[0])))
+    data = spark.createDataFrame(rows, "code string, date int, f0 double, f1 double, same double, target int, "
+                                       "target_return double").checkpoint()
+    feats = ["same", "f1", "f0"]
+    model = mdl.fit_classifier(data, feats, FEW)
+    found = {r["feature"]: r for r in mdl.feature_importance(model, data, feats).collect()}
+    assert {f: found[f]["rank"] for f in feats} == {"f0": 1, "f1": found["f1"]["rank"], "same": found["same"]["rank"]}
+    assert found["f0"]["importance"] > 0.3 and abs(found["f1"]["importance"]) < 0.05
+    assert found["same"]["importance"] == 0  # equal for all securities of a date
+    scored = mdl.class_probability(model, data).collect()
+    right = np.mean([(r["prob_up"] > 0.5) == (r["target"] == 1) for r in scored])
+    assert all(r["baseline_accuracy"] == pytest.approx(right) for r in found.values())
+    again = {r["feature"]: r for r in mdl.feature_importance(model, data.repartition(5), feats).collect()}
+    assert again == found
+
+
+def test_learning_curve_ends_at_the_models_error(spark):
+    data = planted(spark)
+    feats = ["f0", "f1", "f2", "f3", "f4"]
+    train, test = data.where("i < 450"), data.where("i >= 450")
+    model = mdl.fit_regressor(train, feats, FEW)
+    curve = mdl.learning_curve(model, train, test)
+    mean = np.mean([r["target_return"] for r in train.collect()])
+    for side, at in ((train, 1), (test, 2)):
+        rows = mdl.predicted_return(model, side).collect()
+        rmse = lambda guess: np.sqrt(np.mean([(guess(r) - r["target_return"]) ** 2 for r in rows]))
+        assert curve[0][at] == pytest.approx(rmse(lambda r: mean))
+        assert curve[-1][at] == pytest.approx(rmse(lambda r: r["raw_pred_return"]))
+    assert [row[0] for row in curve] == list(range(FEW.trees + 1))
+
+
+def test_importance_and_curve_jobs(spark, small):
+    ranked = jobs.feature_importance(spark, small, FEW).collect()
+    assert sorted(r["feature"] for r in ranked) == sorted(FEATURES)
+    assert next(r for r in ranked if r["feature"] == "industryscore")["importance"] == 0
+    curve = jobs.regressor_learning_curve(spark, small, FEW).collect()
+    assert [r["trees"] for r in curve] == list(range(FEW.trees + 1)) and sum(r["best"] for r in curve) == 1

@@ -23,6 +23,7 @@ CASES = [
     (ledger.forecast_evaluation_job, ledger_sql.EVALUATION),
     (ledger.holiday_settlement_job, ledger_sql.HOLIDAY_SETTLEMENTS),
     (ledger.delayed_settlement_job, ledger_sql.DELAYED_SETTLEMENTS),
+    (ledger.forecast_skill, ledger_sql.FORECAST_SKILL),
     (ledger.pending_forecasts, ledger_sql.PENDING_FORECASTS),
     (ledger.accuracy_summary, ledger_sql.ACCURACY_SUMMARY),
     (ledger.latest_evaluation, ledger_sql.LATEST_EVALUATION),

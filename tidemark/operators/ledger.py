@@ -193,6 +193,21 @@ def latest_evaluation(evaluation: DataFrame) -> DataFrame:
             .select("code", *[F.col(f"w.v.{c}").alias(c) for c in EVALUATION_COLUMNS]))
 
 
+def forecast_skill(evaluation: DataFrame) -> DataFrame:
+    """Per code, how much nearer forecasts come than today's close would have.
+
+    skill is 1 for perfect forecasts, 0 for those no better than assuming no
+    change, and null where the close never changed. Rows whose close today is 0, a
+    failed reading, do not count.
+    """
+    rows = evaluation.where(F.col("today_close") > 0)
+    actual = F.col("actual_close")
+    return (rows.groupBy(code_of_ticker(F.col("symbol")).alias("code"))
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(F.col("predicted_close") - actual)).alias("mae"),
+                 F.avg(F.abs(F.col("today_close") - actual)).alias("naive_mae"))
+            .withColumn("skill", 1 - F.try_divide("mae", "naive_mae")))
+
+
 def ledger_listing(evaluation: DataFrame) -> DataFrame:
     """All evaluations, newest target date first, with a global position."""
     ranked = global_positions(evaluation.withColumn("code", code_of_ticker(F.col("symbol"))),

@@ -7,6 +7,7 @@ distributed ``transform`` and a saved model carries its ordered feature list.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +86,50 @@ def score(classifier: PipelineModel, regressor: PipelineModel, rows: DataFrame)
     return predicted_return(regressor, class_probability(classifier, rows))
 
 
+def feature_importance(classifier: PipelineModel, rows: DataFrame, features: list[str], seed: int = 42) -> DataFrame:
+    """How much accuracy is lost when one feature's values change places within each date.
+
+    Values are dealt anew among all rows of a date by a hash of the code, so reruns
+    agree. Rows and values are numbered within each date and joined by number: no
+    date has more rows than there are securities. ``rows`` has one row per code and
+    date with the features and ``target``, and is read twice, so it should be
+    stored. Columns: feature, rank, importance, baseline_accuracy.
+    """
+    right = F.avg((F.when(F.col("prob_up") > 0.5, 1).otherwise(0) == F.col("target")).cast("double"))
+    named = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                                for f in features])).alias("x")
+    group = Window.partitionBy("feature", "date")
+    dealt = (rows.select("code", "date", named).select("code", "date", "x.*")
+             .select("feature", "date", "value", F.row_number().over(
+                 group.orderBy(F.xxhash64(F.lit(seed), "feature", "date", "code"), "code")).alias("place")))
+    taken = (rows.select("*", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+             .withColumn("place", F.row_number().over(group.orderBy("code")))
+             .join(dealt, ["feature", "date", "place"]))
+    mixed = taken.select("feature", "target", *[
+        F.when(F.col("feature") == f, F.col("value")).otherwise(F.col(f)).alias(f) for f in features])
+    after = class_probability(classifier, mixed).groupBy("feature").agg(right.alias("after"))
+    before = class_probability(classifier, rows.select("target", *features)).agg(right).first()[0]
+    lost = after.select("feature", (F.lit(before) - F.col("after")).alias("importance"))
+    order = Window.orderBy(F.desc("importance"), "feature")  # one row per feature
+    return lost.select("feature", F.row_number().over(order).alias("rank"), "importance",
+                       F.lit(before).alias("baseline_accuracy"))
+
+
+def learning_curve(regressor: PipelineModel, train: DataFrame, test: DataFrame) -> list[tuple[int, float, float]]:
+    """Root mean squared error on both tables of the model cut off after each tree.
+
+    The first row, without trees, predicts the training rows' mean return.
+    """
+    assembler, trees = regressor.stages
+    mean = train.agg(F.avg("target_return")).first()[0]
+
+    def errors(rows: DataFrame) -> list[float]:
+        constant = rows.agg(F.avg((F.col("target_return") - F.lit(mean)) ** 2)).first()[0]
+        return [math.sqrt(x) for x in [constant, *trees.evaluateEachIteration(assembler.transform(rows), "squared")]]
+
+    return [(n, *pair) for n, pair in enumerate(zip(errors(train), errors(test)))]
+
+
 @dataclass
 class ModelSet:
     classifier: PipelineModel

@@ -164,6 +164,29 @@ def train_regressor(spark: SparkSession, tables: str,
         "code", "date", "raw_pred_return")
 
 
+def feature_importance(spark: SparkSession, tables: str,
+                       settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+    """The classifier's features, ranked by the holdout accuracy that is lost
+    when a feature's values change places among the securities of each day."""
+    folder, models = trained_models(spark, tables, settings)
+    rows = _test_rows(spark, folder).select("code", "date", "target", *models.features)
+    return mdl.feature_importance(models.classifier, write_and_read(spark, rows, "test_rows"), models.features)
+
+
+def regressor_learning_curve(spark: SparkSession, tables: str,
+                             settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+    """Error of the return regressor cut off after each of its trees, and which
+    number of trees does best on the holdout."""
+    folder, models = trained_models(spark, tables, settings)
+    split = write_and_read(spark, _with_split(spark.read.parquet(f"{folder}/dataset_clean"))
+                           .select("split", "target_return", *models.features), "split_rows")
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    curve = mdl.learning_curve(models.regressor, train, test)
+    best = min(curve, key=lambda row: (row[2], row[0]))[0]
+    return spark.createDataFrame([(*row, row[0] == best) for row in curve],
+                                 "trees int, train_rmse double, test_rmse double, best boolean")
+
+
 def score_panel(spark: SparkSession, tables: str, models_path: str | None = None,
                 settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Every cleaned dataset row scored by the saved models."""

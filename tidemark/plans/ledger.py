@@ -113,6 +113,11 @@ def latest_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return led.latest_evaluation(evaluation(spark, tables))
 
 
+def forecast_skill(spark: SparkSession, tables: str) -> DataFrame:
+    """Per security, whether forecasts beat assuming that the close stays as it is."""
+    return led.forecast_skill(evaluation(spark, tables))
+
+
 def ledger_listing(spark: SparkSession, tables: str) -> DataFrame:
     """All reconciled forecasts, newest target date first."""
     return led.ledger_listing(evaluation(spark, tables))

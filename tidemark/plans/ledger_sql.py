@@ -127,3 +127,10 @@ SELECT prediction_date, target_date, settled_date, CAST(settled_date - target_da
        abs(predicted_close - actual_close) / NULLIF(actual_close, 0) AS pct_error
 FROM s WHERE n = 1
 """
+
+FORECAST_SKILL = f"""
+SELECT regexp_replace(symbol, '\\.TWO?$', '') AS code, count(*) AS forecasts,
+       avg(abs(predicted_close - actual_close)) AS mae, avg(abs(today_close - actual_close)) AS naive_mae,
+       1 - avg(abs(predicted_close - actual_close)) / NULLIF(avg(abs(today_close - actual_close)), 0) AS skill
+FROM ({EVALUATION}) WHERE today_close > 0 GROUP BY code
+"""

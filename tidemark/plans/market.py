@@ -21,6 +21,7 @@ from tidemark.operators import monitoring as mon
 from tidemark.operators import scan
 from tidemark.operators import sessions
 from tidemark.operators import universe as uni
+from tidemark.operators.similarity import similar_securities as similar
 from tidemark.plans.common import load, write_and_read
 from tidemark.schemas import BAR_COLUMNS, FEATURES
 from tidemark.session import checkpoint_root
@@ -185,6 +186,13 @@ def return_quantiles_by_date(spark: SparkSession, tables: str) -> DataFrame:
     return mon.return_quantiles_by_date(feature_table(spark, tables))
 
 
+def similar_securities(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """For every listed security, the ``k`` whose daily returns move most closely with it."""
+    listed = F.broadcast(universe(spark, tables).select("code"))
+    returns = feature_table(spark, tables).select("code", "date", "return").join(listed, "code")
+    return similar(write_and_read(spark, returns, "returns"), k)
+
+
 def download_coverage_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Per fetch day: rows, runs and approximate distinct tickers."""
     return mon.download_coverage(_downloads(spark, tables))
