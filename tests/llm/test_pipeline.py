@@ -1,5 +1,7 @@
 """The corpus pipeline on a small copy of the tables with odd rows."""
 
+from collections import Counter
+
 import corpus_pipeline
 from tidemark.llm.tables import keep
 
@@ -27,3 +29,19 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(left, key=str) == sorted(
         [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("d")), (2, text("e")),
          (None, None), (7, "")], key=str)
+
+
+def test_all_columns_survive_whatever_their_names(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(150)
+    extra = docs.selectExpr("*", "'mine' score", "'x' `a b`", "1 _row", "2 _text", "3 size", "4 _key", "5 component_id")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = keep(stage(spark, extra, odd), "stage")
+        assert out.columns == extra.columns, name
+        assert {tuple(r)[-7:] for r in out.collect()} == {("mine", "x", 1, 2, 3, 4, 5)}, name
+
+
+def test_the_mix_does_not_depend_on_partitions(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    mixes = [Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mix_sources(spark, rows, odd).collect())
+             for rows in (docs, docs.repartition(7), docs.orderBy("text").coalesce(2))]
+    assert mixes[0] == mixes[1] == mixes[2]

@@ -166,6 +166,18 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(docs.limit(0), some).count() == 0
 
 
+def test_token_ids_with_marks_equal_the_tokenizers():
+    from tokenizers import Tokenizer
+    with open(VOCABULARY, encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, ours = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    rng = random.Random(11)
+    letters = "aAeEoO.\u0391\u03a9\u1fbc\u1fcc\u1ffc\u00c5\u0130\u1e9e ,\n" + "".join(map(chr, [*range(0x300, 0x346), 0x345]))
+    texts = ["\u1fbc\u0342", *("".join(rng.choices(letters, k=rng.randint(1, 8))) for _ in range(5000))]
+    for text, encoded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ours.ids(text), "<u4").tolist() == encoded.ids, ascii(text)
+
+
 def test_language_model_prefers_the_target(spark):
     rng = random.Random(2)
     make = lambda letters: "".join(rng.choices(letters, k=200))

@@ -154,11 +154,15 @@ def mix_texts(docs: DataFrame) -> DataFrame:
 
     Rows keep their columns; ``text`` holds the words that the pass takes, in
     order and with the white space after them, or the whole text if it takes
-    all. Documents that no pass draws from, and those without words, go.
+    all. Documents that no pass draws from, and those without words, go. What is
+    taken follows from the rows' values alone, not from files or partitions
+    (columns that hold maps don't count).
     """
-    rows = keep(docs.drop("_row").withColumn("_row", F.monotonically_increasing_id()), "mixed-rows")
-    spans, _ = draw_spans(keep(with_words(rows).select("_row", "source", "size"), "document-words"),
-                          ["_row"])
+    values = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind]
+    rows = keep(docs.select(F.struct(*docs.columns).alias("row"), "text", "source", F.xxhash64(*values).alias("_key"),
+                            F.monotonically_increasing_id().alias("_row")), "mixed-rows")
+    spans, _ = draw_spans(keep(with_words(rows).select("_row", "_key", "source", "size"), "document-words"),
+                          ["_key"])
     parts = (spans.select("_row", F.col("size").alias("_size"), "from", "words",
                           F.explode("passes").alias("_pass"))
              .groupBy("_row", "_pass", "_size")
@@ -170,5 +174,5 @@ def mix_texts(docs: DataFrame) -> DataFrame:
     whole = F.col("_words") == F.col("_size")
     return (rows.join(parts, "_row")
             .withColumn("_pieces", F.when(~whole, pieces))
-            .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
-            .select(*docs.columns))
+            .withColumn("row", F.col("row").withField("text", F.when(whole, F.col("text")).otherwise(cut)))
+            .select("row.*"))

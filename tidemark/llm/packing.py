@@ -120,8 +120,11 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        if text.isascii() or (is_normalized("NFC", text) and not SPECIAL_CASE.search(text)):
-            text = text.lower()
+        lower = text.lower()
+        # Small letters can join with a mark after them where capitals did not.
+        if text.isascii() or (is_normalized("NFC", text) and not SPECIAL_CASE.search(text)
+                              and is_normalized("NFC", lower)):
+            text = lower
         words = WORD_END.sub(r" \1", text).replace("\n", " ").split(" ")
         parts = list(map(self.known.get, words))
         if None in parts:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.additive_model import fit_additive_model
 from tidemark.llm.tables import read
@@ -85,8 +86,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(chance)],
                                              [*kept, "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
-    return docs.select(*kept, text_col).mapInArrow(score, f"{fields}, score double")
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField("score", T.DoubleType())])
+    return docs.select(*kept, text_col).mapInArrow(score, schema)
 
 
 def held_out(doc_id: Column | str) -> Column:
