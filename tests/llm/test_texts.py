@@ -268,6 +268,6 @@ def test_language_model_scores_equal_a_plain_version(spark, monkeypatch, words_a
         assert r["score"] == pytest.approx(background[text] - target[text], abs=1e-5)
 
 
-def test_language_model_takes_texts_alone(spark):
-    docs = spark.createDataFrame([("a b",), ("c",)], "text string")
-    assert language_model.score_by_cross_entropy(docs, docs).columns == language_model.ADDED
+def test_language_model_takes_null_ids(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, "c")], "id int, text string")
+    assert language_model.score_by_cross_entropy(docs, docs).columns == ["id", *language_model.ADDED]

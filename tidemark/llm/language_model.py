@@ -7,15 +7,16 @@ every word has a chance, each model's chances add up to 1, and a text gains
 nothing from rare words that only it and one of the models have seen. Counts come
 from all texts, and the vocabulary grows with them.
 
-Texts are handled in chunks of about a million words. A chunk's distinct words
-and pairs are counted before they are shuffled, packed by ranges of their hashes,
-and the counts over all texts come back in the same order. So neither model ever
-stands in one place, and what is shuffled is a few bytes for each word of text.
+Texts are handled in chunks of about a million words, stored as numbers into a
+list of the chunk's words. Its distinct words and pairs are counted before they
+are shuffled, packed by ranges of their hashes, and the counts over all texts come
+back in the same order. So neither model ever stands in one place, texts are never
+shuffled, and what is shuffled is a few bytes for each word of text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.shingles import PLACES, WHITE, mix, word_hashes
-from tidemark.llm.tables import keep, read
+from tidemark.llm.tables import keep, keep_by, read
 
 BYTES = 256
 SPACE = 32
@@ -40,10 +41,10 @@ KNOWN_FROM = 2
 ADDED = ["n_tokens", "target_loss", "background_loss", "score"]
 CHUNK_FIELDS = [
     ("chunk", T.LongType()), ("bytes", T.ArrayType(T.LongType())), ("lengths", T.ArrayType(T.LongType())),
-    ("tokens", T.ArrayType(T.IntegerType())), ("words", T.ArrayType(T.LongType())),
-    ("target_bits", T.ArrayType(T.FloatType())), ("background_bits", T.ArrayType(T.FloatType()))]
+    ("tokens", T.ArrayType(T.IntegerType())), ("words", T.BinaryType())]
 
 ONE = np.uint64(1)
+KEY_SHIFT = np.uint64(8)  # keys of 56 bits are distinct enough, and take less room
 PLAIN = np.arange(BYTES, dtype="uint8")
 PLAIN[ord("A"):ord("Z") + 1] += 32
 PLAIN[WHITE] = SPACE
@@ -67,25 +68,31 @@ def spelling_codes(data: np.ndarray) -> Iterator[np.ndarray]:
         before = part[-2:].astype("uint8")
 
 
-def count_spellings(texts: DataFrame) -> DataFrame:
-    """How often each such code occurs, by whether a text is a target.
+def count_spellings(chunks: DataFrame) -> DataFrame:
+    """How often each such code occurs in all texts, and in those of the target.
 
-    ``texts`` has ``text`` and ``target``. There are at most 256 ** 3 codes.
+    ``chunks`` comes from ``chunked`` and has ``places`` besides. A word is looked at
+    once for each chunk, and counts as often as it occurs. There are at most 256 ** 3
+    codes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BYTES ** 3), "int64")
-        for batch in batches:
-            for text, target in zip(batch.column(0), batch.column(1).to_pylist()):
-                for codes in spelling_codes(plain_bytes(text)):
-                    found, many = np.unique(codes, return_counts=True)
-                    totals[int(target), found] += many
+        for chunk in (Chunk(batch, i) for batch in batches for i in range(batch.num_rows)):
+            data, word = chunk.words, np.repeat(np.arange(1, len(chunk.hashes)), np.diff(
+                np.flatnonzero(chunk.words == SPACE), prepend=-1))
+            many = [np.bincount(t, minlength=len(chunk.hashes)) for t in (chunk.tokens, chunk.tokens[chunk.wanted])]
+            for at, codes in enumerate(spelling_codes(data)):
+                own = word[at * SLICE_BYTES:at * SLICE_BYTES + len(codes)]
+                found, at = np.unique(codes, return_inverse=True)
+                for total, counts in zip(totals, many):
+                    total[found] += np.bincount(at, counts[own]).astype("int64")
         seen = np.flatnonzero(totals.any(axis=0))
         for at in range(0, len(seen), 100_000):
             part = seen[at:at + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, *totals[:, part])],
                                              ["code", "background", "target"])
 
-    return (texts.select("text", "target")
+    return (chunks.select("lengths", "tokens", "words", "places")
             .mapInArrow(count, "code bigint, background bigint, target bigint")
             .groupBy("code").agg(F.sum("background").alias("background"), F.sum("target").alias("target")))
 
@@ -113,9 +120,8 @@ def distinct_keys(words: np.ndarray) -> tuple[np.ndarray, ...]:
     next one's first word. Also returns how often each key occurs, and the places
     among the keys of every word and of every pair.
     """
-    words = words.astype("uint64")
-    pairs = mix(np.roll(words, 1) * PLACES[0] + words * PLACES[1] + np.uint64(1)) | ONE
-    words = words & ~ONE  # the last bit tells words and pairs apart
+    pairs = mix(np.roll(words, 1) * PLACES[0] + words * PLACES[1] + ONE) >> KEY_SHIFT | ONE
+    words = words >> KEY_SHIFT & ~ONE  # the last bit tells words and pairs apart
     keys, at, counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
     return keys, counts, at[:len(words)], at[len(words):]
 
@@ -130,45 +136,52 @@ def unpacked(data: bytes, dtype: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def range_rows(chunk: int | None, words: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """A chunk's keys and counts, one row for each of the equal ranges of hashes."""
-    keys, counts, *_ = distinct_keys(words)
-    numbers = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    found, starts = np.unique(numbers, return_index=True)
-    cut = lambda values: [packed(part) for part in np.split(values, starts[1:])]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found.astype("int64")), pa.array([chunk] * len(found), pa.int64()),
-         pa.array(cut(keys), pa.binary()), pa.array(cut(counts.astype("int64")), pa.binary())],
-        ["range", "chunk", "keys", "counts"])
+RANGE_SCHEMA = "range bigint, chunk bigint, keys binary, target binary, background binary"
+
 
+def chunk_ranges(chunks: DataFrame, ranges: int) -> DataFrame:
+    """Each chunk's keys with their counts in the target's texts and in all, one row
+    for each of so many equal ranges of hashes."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                chunk = Chunk(batch, i)
+                if not len(chunk.tokens):
+                    continue
+                keys, counts, word, pair = distinct_keys(chunk.hashes[chunk.tokens])
+                wanted = np.bincount(np.concatenate([word[chunk.wanted], pair[chunk.wanted]]), minlength=len(keys))
+                numbers = (keys >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(32)
+                found, starts = np.unique(numbers, return_index=True)
+                cut = lambda values: pa.array([packed(part) for part in np.split(values, starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype("int64")), pa.array([batch["chunk"][i].as_py()] * len(found), pa.int64()),
+                     cut(keys), cut(wanted.astype("int64")), cut(counts.astype("int64"))],
+                    ["range", "chunk", "keys", "target", "background"])
 
-RANGE_SCHEMA = "range bigint, chunk bigint, keys binary, counts binary"
+    return chunks.select("chunk", "lengths", "tokens", "words", "places").mapInArrow(rows, RANGE_SCHEMA)
 
 
 def count_keys(rows: pa.Table) -> pa.Table:
-    """One range's counts over all texts, for each chunk of the background.
+    """One range's counts over all texts, for each chunk.
 
-    Rows without a chunk come from target texts. Keys outside the vocabulary have
-    count 0. One more row holds ``sums``: for the target and the background, all
-    words, and the occurrences of known words and of known pairs.
+    Keys outside the vocabulary have count 0. One more row holds ``sums``: for the
+    target and the background, all words, and the occurrences of known words and of
+    known pairs.
     """
-    chunks = rows["chunk"].to_pylist()
     keys = [unpacked(k, "uint64") for k in rows["keys"].to_pylist()]
-    counts = np.concatenate([unpacked(c, "int64") for c in rows["counts"].to_pylist()])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    wanted = np.repeat([c is None for c in chunks], [len(k) for k in keys])
-    totals = np.stack([np.bincount(at, counts * own, len(distinct)).astype("int64") for own in (wanted, ~wanted)])
+    totals = np.stack([np.bincount(at, np.concatenate([unpacked(c, "int64") for c in rows[name].to_pylist()]))
+                       for name in ("target", "background")]).astype("int64")
     known, pair = totals[0] >= KNOWN_FROM, (distinct & ONE).astype(bool)
     sums = [int(t[which].sum()) for t in totals for which in (~pair, known & ~pair, known & pair)]
     totals = (totals * known)[:, at]
-    ends = np.cumsum([len(k) for k in keys])
-    own = [(chunk, end - len(k), end) for chunk, k, end in zip(chunks, keys, ends) if chunk is not None]
+    edges = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({
-        "range": pa.array([rows["range"][0].as_py()] * (len(own) + 1), pa.int64()),
-        "chunk": pa.array([*[c for c, *_ in own], None], pa.int64()),
-        **{name: pa.array([*[packed(total[a:b]) for _, a, b in own], None], pa.binary())
+        "range": pa.array([rows["range"][0].as_py()] * (len(keys) + 1), pa.int64()),
+        "chunk": pa.array([*rows["chunk"].to_pylist(), None], pa.int64()),
+        **{name: pa.array([*map(packed, np.split(total, edges)), None], pa.binary())
            for name, total in zip(("target", "background"), totals)},
-        "sums": pa.array([*[None] * len(own), sums], pa.list_(pa.int64()))})
+        "sums": pa.array([*[None] * len(keys), sums], pa.list_(pa.int64()))})
 
 
 COUNT_SCHEMA = "range bigint, chunk bigint, target binary, background binary, sums array<bigint>"
@@ -206,9 +219,9 @@ class Spellings:
         order = np.argsort(codes)
         wanted, usual = (np.append(counted[c].to_numpy(), 0)[order].astype("float64") for c in ("target", "background"))
         self.codes = codes[order].astype("int32")
-        self.words = int(wanted[self.codes % BYTES == SPACE].sum() + usual[self.codes % BYTES == SPACE].sum())
+        self.words = int(usual[self.codes % BYTES == SPACE].sum())
         usual *= wanted.sum() / max(usual.sum(), 1.0)
-        self.bits = np.stack([spelling_bits(self.codes, x) for x in (wanted, usual)]).astype("float32")
+        self.bits = np.stack([spelling_bits(self.codes, x) for x in (wanted, usual)])
         self.end = self.bits[:, np.searchsorted(self.codes, end)]
 
     def places(self) -> np.ndarray:
@@ -217,12 +230,12 @@ class Spellings:
         place[self.codes] = np.arange(len(self.codes), dtype="int32")
         return place
 
-    def token_bits(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Losses of a text's words and its end, by model."""
+    def word_bits(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Losses of the end of a text and of the words in ``data``, by model."""
         space = data == SPACE
-        word = np.cumsum(space) - space
+        word = np.cumsum(space) - space + 1
         total = np.zeros((2, np.count_nonzero(space) + 1))
-        total[:, -1] = self.end
+        total[:, 0] = self.end
         for at, codes in enumerate(spelling_codes(data)):
             inside = word[at * SLICE_BYTES:at * SLICE_BYTES + len(codes)]
             for model, bits in enumerate(self.bits):
@@ -231,39 +244,58 @@ class Spellings:
         return total
 
 
-def chunked(docs: DataFrame, kept: list[str], text_col: str, spellings: Callable[[], Spellings]) -> DataFrame:
+class Chunk:
+    """A stored chunk: its words, number 0 being the end of a text, and its tokens."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int) -> None:
+        array = lambda name: batch[name][row].values.to_numpy()
+        self.tokens, self.lengths = array("tokens"), array("lengths")
+        self.words = np.frombuffer(batch["words"][row].as_buffer() or b"", "uint8")
+        self.hashes = np.append(np.uint64(0), word_hashes(self.words))
+        places = batch["places"][row] if "places" in batch.schema.names else None
+        wanted = np.zeros(len(self.lengths), bool)
+        if places is not None and places.is_valid:
+            wanted[places.values.to_numpy()] = True
+        self.wanted = np.repeat(wanted, self.lengths)
+
+
+def chunked(docs: DataFrame, kept: list[str], text_col: str) -> DataFrame:
     """Rows of up to about a million words: texts as numbers into a list of distinct words.
 
     ``docs`` holds the kept columns of those texts, ``bytes`` and ``lengths`` their
-    sizes in bytes and tokens. A text without words has no tokens.
+    sizes in bytes and tokens, ``words`` each distinct word followed by a space. A
+    text's tokens are its words and its end; a text without words has none.
     """
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number = spellings(), TaskContext.get().partitionId() << 32
-        place = known.places()
-        pieces, sizes, words, bits, held = [], [], [], [], 0
+        number = TaskContext.get().partitionId() << 32
+        pieces, sizes, texts, held = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
             one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
             rows = pa.Table.from_batches(pieces).combine_chunks().to_struct_array().combine_chunks()
-            distinct, first, tokens = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-            numbers = [np.asarray(sizes, "int64"), np.asarray([len(w) for w in words], "int64"), tokens.astype("int32"),
-                       distinct.view("int64"), *np.concatenate(bits, axis=1)[:, first].astype("float32")]
-            return pa.RecordBatch.from_arrays([one(rows), pa.array([number]), *[one(pa.array(x)) for x in numbers]],
-                                              ["docs", *[name for name, _ in CHUNK_FIELDS]])
+            data = np.concatenate(texts)
+            ends = np.flatnonzero(data == SPACE)
+            _, first, tokens = np.unique(word_hashes(data), return_index=True, return_inverse=True)
+            counts = np.asarray([np.count_nonzero(t == SPACE) for t in texts], "int64")
+            tokens = np.insert(tokens + 1, np.cumsum(counts)[counts > 0], 0).astype("int32")
+            long = np.diff(ends, prepend=-1)[first]
+            starts = ends[first] + 1 - long
+            spans = np.arange(long.sum()) + np.repeat(starts - np.cumsum(long) + long, long)
+            return pa.RecordBatch.from_arrays(
+                [one(rows), pa.array([number]), one(pa.array(sizes, pa.int64())), one(pa.array(counts + (counts > 0))),
+                 one(pa.array(tokens)), pa.array([data[spans].tobytes()])], ["docs", *[name for name, _ in CHUNK_FIELDS]])
 
         for batch in batches:
             rows, start = batch.select(range(len(kept))), 0
             for i, text in enumerate(batch.column(len(kept))):
-                data = plain_bytes(text)
+                texts.append(plain_bytes(text))
                 sizes.append(text.as_buffer().size if text.is_valid and text.as_buffer() else 0)
-                words.append(np.append(word_hashes(data), np.uint64(0)) if len(data) else np.zeros(0, "uint64"))
-                bits.append(known.token_bits(data, place)[:, :len(words[-1])])
-                held += len(words[-1])
+                held += 1 + np.count_nonzero(texts[-1] == SPACE)
                 if held >= CHUNK_WORDS:
                     pieces.append(rows.slice(start, i + 1 - start))
                     yield flush()
                     start, number = i + 1, number + 1
-                    pieces, sizes, words, bits, held = [], [], [], [], 0
+                    pieces, sizes, texts, held = [], [], [], 0
             if start < batch.num_rows:
                 pieces.append(rows.slice(start))
         if sizes:
@@ -274,92 +306,67 @@ def chunked(docs: DataFrame, kept: list[str], text_col: str, spellings: Callable
     return docs.select(*kept, text_col).mapInArrow(chunks, schema)
 
 
-def target_ranges(target: DataFrame, ranges: int) -> DataFrame:
-    """Keys and counts of all target texts, see ``range_rows``."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                found = word_hashes(plain_bytes(text))
-                if len(found):
-                    words.append(np.append(found, np.uint64(0)))
-                    held += len(found)
-                if held >= CHUNK_WORDS:
-                    yield range_rows(None, np.concatenate(words), ranges)
-                    words, held = [], 0
-        if words:
-            yield range_rows(None, np.concatenate(words), ranges)
-
-    return target.select("text").mapInArrow(rows, RANGE_SCHEMA)
-
+def target_places(chunks: DataFrame, target: DataFrame, id_col: str) -> DataFrame:
+    """Where in each chunk the target's texts stand. Only ids are shuffled."""
+    ids = chunks.select("chunk", F.posexplode(F.col(f"docs.{id_col}")).alias("place", "id"))
+    return (ids.join(target.select(F.col(id_col).alias("id")), "id", "left_semi")
+            .groupBy("chunk").agg(F.collect_list("place").alias("places")))
 
-def chunk_ranges(chunks: DataFrame, ranges: int) -> DataFrame:
-    """Keys and counts of all chunks, see ``range_rows``."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, tokens, words in zip(batch["chunk"].to_pylist(), batch["tokens"], batch["words"]):
-                if len(tokens):
-                    yield range_rows(chunk, words.values.to_numpy()[tokens.values.to_numpy()], ranges)
 
-    return chunks.select("chunk", "tokens", "words").mapInArrow(rows, RANGE_SCHEMA)
-
-
-def score_by_cross_entropy(docs: DataFrame, target: DataFrame, text_col: str = "text") -> DataFrame:
+def score_by_cross_entropy(docs: DataFrame, target: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Score every row by the difference of two language models' losses.
 
-    The target model learns from the texts in ``target``, the background model
-    from all of ``docs``. Both have the same smoothing, and background counts are
-    scaled to the target's number of words, so neither gains from having seen more
-    text.
+    The target model learns from the rows whose id is in ``target``, the background
+    model from all of ``docs``. Both have the same smoothing, and background counts
+    are scaled to the target's number of words, so neither gains from having seen
+    more text.
 
     The text column is replaced by ``n_tokens`` (the text's bytes),
     ``target_loss``, ``background_loss`` (mean bits a byte, over all its words and
     its end) and ``score``, background less target: above 0, the text is more like
     the target's. Texts that are null or have no words score 0, as all do when
-    there is no target text. Repeated rows count each time; columns with one of
-    these names are replaced. A text longer than a chunk is a chunk of its own.
+    there is no target. Repeated rows count each time, and null ids are no targets;
+    columns with one of these names are replaced. A text longer than a chunk is a
+    chunk of its own.
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c != text_col and c.lower() not in ADDED]
-    docs = docs.select(*kept, text_col) if kept else docs.select(F.lit(0).alias("none"), text_col)
-    target = keep(target.select(F.col(text_col).alias("text")), "target-texts")
-    known = Spellings(count_spellings(
-        docs.select(F.col(text_col).alias("text"), F.lit(False).alias("target"))
-        .union(target.select("text", F.lit(True)))).toArrow())
-    shared = spark.sparkContext.broadcast(known)
-    chunks = keep(chunked(docs, docs.columns[:-1], text_col, lambda: shared.value), "text-chunks")
+    chunks = keep_by(chunked(docs, kept, text_col), "chunk", "text-chunks")
+    places = keep(target_places(chunks, target, id_col), "target-places")
+    marked = chunks.join(places, "chunk", "left")
+    known = Spellings(count_spellings(marked).toArrow())
     ranges = 1 + known.words // RANGE_WORDS
-    counted = keep(chunk_ranges(chunks, ranges).unionByName(target_ranges(target, ranges)).groupBy("range")
-                   .applyInArrow(count_keys, COUNT_SCHEMA), "word-counts")
+    counted = keep(chunk_ranges(marked, ranges).groupBy("range").applyInArrow(count_keys, COUNT_SCHEMA), "word-counts")
     sums = counted.agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(6)]).first()
     models = [(list(sums[:3]), "target"), (list(sums[3:]), "background")]
-    carried = docs.columns[:-1]
-    counted = counted.where("chunk is not null").groupBy("chunk").agg(
+    counts = counted.where("chunk is not null").groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("range", "target", "background"))).alias("counts"))
+    shared = spark.sparkContext.broadcast(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        place = known.places()
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = {name: batch[name][at] for name in batch.schema.names}
-                array = lambda name: row[name].values.to_numpy()
-                sizes, lengths, tokens = array("bytes"), array("lengths"), array("tokens")
+            for row in range(batch.num_rows):
+                chunk, sizes = Chunk(batch, row), batch["bytes"][row].values.to_numpy()
                 losses = np.zeros((2, len(sizes)))
-                if len(tokens):
-                    keyed = distinct_keys(array("words")[tokens])
-                    found = row["counts"].as_py()
-                    has = lengths > 0
-                    starts = (np.cumsum(lengths) - lengths)[has]
-                    for i, (own, name) in enumerate(models):
-                        counts = np.concatenate([unpacked(part[name], "int64") for part in found])
-                        bits = token_bits(keyed, counts, array(f"{name}_bits")[tokens], own, models[0][0])
+                if len(chunk.tokens):
+                    keyed = distinct_keys(chunk.hashes[chunk.tokens])
+                    found = batch["counts"][row].as_py()
+                    has = chunk.lengths > 0
+                    starts = (np.cumsum(chunk.lengths) - chunk.lengths)[has]
+                    for i, spelled in enumerate(known.word_bits(chunk.words, place)):
+                        own, name = models[i]
+                        totals = np.concatenate([unpacked(part[name], "int64") for part in found])
+                        bits = token_bits(keyed, totals, spelled[chunk.tokens], own, models[0][0])
                         losses[i, has] = np.add.reduceat(bits, starts) / sizes[has]
                 yield pa.RecordBatch.from_arrays(
-                    [*row["docs"].values.flatten(), pa.array(sizes), *map(pa.array, losses), pa.array(losses[1] - losses[0])],
-                    [*carried, *ADDED])
+                    [*batch["docs"][row].values.flatten(), pa.array(sizes), *map(pa.array, losses),
+                     pa.array(losses[1] - losses[0])], [*kept, *ADDED])
 
-    schema = T.StructType([*docs.schema.fields[:-1], T.StructField("n_tokens", T.LongType()),
+    schema = T.StructType([*docs.select(*kept).schema, T.StructField("n_tokens", T.LongType()),
                            *[T.StructField(name, T.DoubleType()) for name in ADDED[1:]]])
-    return chunks.join(counted, "chunk", "left").mapInArrow(score, schema).select(*kept, *ADDED)
+    return chunks.join(counts, "chunk", "left").mapInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,5 +375,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     Labels grow with the documents, so they are never broadcast to join them.
     """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return score_by_cross_entropy(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
+    return score_by_cross_entropy(docs, read(spark, folder, "labels").where("quality = 1"), "doc_id")

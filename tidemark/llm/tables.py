@@ -20,3 +20,13 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_by(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Like ``keep``, in buckets of ``column``: joins on it leave the table in place."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(table)
+    return spark.table(table)
