@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
+
 
 def _order_key():
     return F.struct(F.col("event_time").alias("t"), F.col("event_id").alias("i"))
@@ -63,3 +65,27 @@ def watchlist_snapshot(state: DataFrame, universe: DataFrame, predictions: DataF
         F.coalesce("_w", F.lit(1.0)).alias("weight"),
         (F.col("prob_up") * F.coalesce("_w", F.lit(1.0))).alias("weighted_score"),
         "last_direction_correct", "last_abs_error")
+
+
+def watchlist_performance(pinned: DataFrame, bars: DataFrame) -> DataFrame:
+    """How each pinned security has done since it was pinned.
+
+    ``pinned`` comes from ``pinned_codes``. A pin starts from the last close of a
+    day before its own. Many sessions pin the same popular security, so the start is
+    found once for each security and day: closes and those days are merged into one
+    list per security, in which each day takes the last close passed before it.
+    """
+    pins = pinned.select("session_id", "code", F.col("pinned_at.t").alias("pinned_at"),
+                         utc_day(F.col("pinned_at.t")).alias("_day"))
+    closes = bars.where(F.col("close").isNotNull()).select("code", F.col("date").alias("_day"), F.struct("date", "close").alias("_bar"))
+    # On one date the day itself comes first, so it does not see its own close.
+    before = (Window.partitionBy("code").orderBy("_day", F.col("_bar").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    starts = (pins.select("code", "_day").distinct().unionByName(closes, allowMissingColumns=True)
+              .withColumn("_start", F.last("_bar", ignorenulls=True).over(before)).where(F.col("_bar").isNull()).drop("_bar"))
+    latest = closes.groupBy("code").agg(F.max("_bar").alias("_last"))
+    return (pins.join(starts, ["code", "_day"], "left").join(latest, "code", "left")
+            .select("session_id", "code", "pinned_at", F.col("_start.date").alias("pin_date"),
+                    F.col("_start.close").alias("pin_close"), F.col("_last.date").alias("latest_date"),
+                    F.col("_last.close").alias("latest_close"),
+                    (F.try_divide("_last.close", "_start.close") - 1).alias("return_since")))

@@ -18,6 +18,7 @@ from tidemark.plans import jobs
 from tidemark.plans.common import load, write_and_read, write_table
 from tidemark.plans.ledger import evaluation
 from tidemark.plans.market import checkpointed_bars, universe
+from tidemark.plans.refresh import levelled_bars
 from tidemark.session import new_output_dir
 
 
@@ -34,6 +35,14 @@ def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame,
                                  led.latest_evaluation(evaluation(spark, tables, bar_table)))
 
 
+def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """What each session's pinned securities have gained since they were pinned,
+    on one price level, so that dividends and splits don't count as losses."""
+    pinned = wl.pinned_codes(load(spark, tables, "pin_events"), universe(spark, tables))
+    closes = write_and_read(spark, levelled_bars(spark, tables).select("code", "date", "close"), "levelled_closes")
+    return wl.watchlist_performance(pinned, closes)
+
+
 def security_detail(spark: SparkSession, tables: str, predictions: DataFrame,
                     bar_table: DataFrame | None = None) -> DataFrame:
     """Detail view for every security from its best price source."""

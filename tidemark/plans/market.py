@@ -21,6 +21,7 @@ from tidemark.operators import monitoring as mon
 from tidemark.operators import scan
 from tidemark.operators import sessions
 from tidemark.operators import universe as uni
+from tidemark.operators.drift import feature_drift
 from tidemark.operators.similarity import similar_securities as similar
 from tidemark.plans.common import load, write_and_read
 from tidemark.schemas import BAR_COLUMNS, FEATURES
@@ -232,6 +233,15 @@ def clean_dataset(spark: SparkSession, tables: str, bar_table: DataFrame | None
     return ds.clean_dataset(data, active)
 
 
+def feature_drift_job(spark: SparkSession, tables: str, cutoff: str = "2026-01-01",
+                      out: str | None = None) -> DataFrame:
+    """Month by month from ``cutoff`` on, how far each model feature has moved from
+    the earlier rows; written."""
+    clean = write_and_read(spark, clean_dataset(spark, tables), "dataset_clean")
+    active, _ = ds.resolve_active_features(clean.columns)
+    return write_and_read(spark, feature_drift(clean.select("date", *active), active, cutoff), "feature_drift", out)
+
+
 def train_test_split(spark: SparkSession, tables: str, bar_table: DataFrame | None = None) -> DataFrame:
     """80/20 split of the cleaned dataset in listing-then-date order."""
     clean = write_and_read(spark, clean_dataset(spark, tables, bar_table), "dataset_clean")
