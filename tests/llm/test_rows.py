@@ -121,6 +121,45 @@ def test_host_words_judge_hosts_that_no_rule_names(spark):
     assert found == dict.fromkeys(block, "block") | dict.fromkeys(allow, "allow")
 
 
+def test_ordinary_hosts_with_such_words_are_allowed(spark):
+    """Hosts as parcel services, hospitals and shops have them, and made-up ones that
+    give themselves away."""
+    allow = """tracking.fedex.com issue-tracker.example.com pharmacy.example.edu rx.health.gov national-lottery.co.uk
+        ford-escort-parts.co.uk track.parcels.example.net bingo-hall.example.org prescriptions.clinic.example.com
+        telemetry.satellites.example.org advertising-museum.example.com""".split()
+    block = """free-bingo-bonus.biz hot-escort-girls.biz cheap-pharmacy.biz click-tracking.biz lotto-win.example.biz
+        buy-steroids-online.biz pixel.tracker.example.biz""".split()
+    pages = spark.createDataFrame([(f"https://{h}/a",) for h in allow + block], "url string")
+    found = {r["host"]: r["verdict"] for r in urls.judge_urls(pages, urls.rule_table(spark)).collect()}
+    assert found == dict.fromkeys(block, "block") | dict.fromkeys(allow, "allow")
+
+
+def test_unrelated_texts_get_no_license(spark):
+    texts = {
+        "The general public has no license to enter. A gnu is a lesser antelope.": "",
+        "GNU General Public License version 3. Built with version 2 of the tool.": "gpl-3",
+        "Public domain; the creative team of the commons gives attribution, noncommercial or not.": "",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 2 of the License, or (at your option) any later version": "gpl-2",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", "text as own")
+    assert {r["own"]: r["labels"] for r in licenses.scan_licenses(docs).collect()} == texts
+
+
+def test_notices_and_phrases_of_any_length(spark):
+    long = [f"w{i}" for i in range(200)]
+    texts = [" ".join(["x"] * 50 + long + ["y"] * 40), " ".join(long[90:150]), " ".join(long[::7]), "x y z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    scan = lambda **given: {r["id"]: (r["labels"], r["n_base"], r["first_word"]) for r in
+                            licenses.scan_licenses(docs, **given).collect()}
+    none = ("", 0, None)
+    assert scan(phrases={}, notices={" ".join(long): "long"}) == {
+        0: ("long", 0, None), 1: ("long", 0, None), 2: none, 3: none}
+    assert scan(phrases={" ".join(long): "long"}, notices={}) == {0: ("long", 1, 50), 1: none, 2: none, 3: none}
+
+
 def test_license_findings(spark):
     far = "word " * 500
     texts = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,22 +29,31 @@ SPAM_RULES = [
 # Words of hosts by category. They count when no letter touches them, so digits
 # may: bet365 is a bet, alphabet is not.
 HOST_WORDS = {
-    "gambling": """baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers casino casinos
-        craps gamble gambler gambling jackpot jackpots keno lottery lotto poker roulette slots sportsbook
-        sweepstakes wager wagers wagering""",
-    "adult": """adult adults camgirl camgirls cams erotic erotica escort escorts fetish hentai hookup hookups
-        lingerie milf milfs naked nsfw nude nudes playmates porn porno pornography sex sexcam sexo sexy
-        striptease stripper strippers swingers webcams xxx""",
-    "advertising and tracking": """adclick adclicks adnetwork ads adserver adservers adservice adtech advert
-        advertise advertiser advertisers advertising adverts affiliate affiliates banners
-        clickstream popads popunder popunders remarketing retargeting telemetry track tracker
-        trackers tracking""",
-    "pharmacy": """cialis levitra meds painkillers pharmacies pharmacy phentermine pill pills
-        prescriptions rx sildenafil steroids tadalafil tramadol valium viagra xanax""",
+    "gambling": """baccarat bet bets betting blackjack bookie bookies bookmaker bookmakers casino casinos gamble
+        gambler gambling jackpot jackpots keno poker roulette sportsbook wagering""",
+    "adult": """adult adults camgirl camgirls erotic erotica fetish hentai hookups milf milfs nsfw nude nudes porn
+        porno pornography sex sexcam sexo sexy striptease strippers swingers xxx""",
+    "advertising and tracking": """adclick adclicks adnetwork ads adserver adservers adservice adtech adverts
+        clickstream popads popunder popunders remarketing retargeting""",
+    "pharmacy": """cialis levitra phentermine sildenafil tadalafil tramadol valium viagra xanax""",
     "spam": """clickbait crackz giveaway giveaways keygen keygens linkfarm malware payday phishing replica
         replicas serialz spam spammer spammers spyware warez""",
 }
 
+# Words that ordinary hosts have too: parcels and issues are tracked, hospitals have
+# a pharmacy, states a lottery. They count only beside a part that gives them away.
+BESIDE = [
+    ("bingo craps lottery lotto slots sweepstakes wager wagers",
+     "win free bonus lucky online vegas best big play 4u cash"),
+    ("cams escort escorts hookup lingerie naked playmates stripper webcams",
+     "girl sexy hot live free adult night vip dating babe"),
+    ("advert advertise advertiser advertisers advertising affiliate affiliates banners telemetry track trackers tracking",
+     "ads. ads- -ads click pixel banner popup beacon tracker"),
+    ("tracker", "ads. ads- -ads click pixel banner popup beacon tracking"),
+    ("meds painkillers pharmacies pharmacy pill pills prescriptions rx steroids",
+     "cheap buy discount online canad best order 4u noprescription generic"),
+]
+
 # Words that mean the same within longer ones, as in bestcasinoclub.
 HOST_PARTS = {
     "gambling": "baccarat blackjack bookmaker casino gambling jackpot poker roulette sportsbook",
@@ -78,9 +89,11 @@ def runs(word: str) -> list[str]:
 
 
 def host_rules() -> list[tuple[None, str, list[str], str, int]]:
-    """Rules for words, parts of words and harmless phrases in hosts."""
+    """Rules for words, words beside others, parts of words and harmless phrases in hosts."""
     whole = r"^([^/]*[^a-z/])?{}([^a-z]|$)"
     rows = [(None, whole.format(w), [w], "block", 0) for words in HOST_WORDS.values() for w in words.split()]
+    rows += [(None, rf"^(?=([^/]*[^a-z/])?{w}([^a-z]|$))[^/]*({'|'.join(map(re.escape, beside.split()))})", [w], "block", 0)
+             for words, beside in BESIDE for w in words.split()]
     rows += [(None, rf"^[^/]*{w}", runs(w), "block", 0) for words in HOST_PARTS.values() for w in words.split()]
     return rows + [(None, whole.format(p), p.split("-"), "allow", 1) for p in HARMLESS]
 
