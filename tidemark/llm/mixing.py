@@ -159,20 +159,21 @@ def mix_texts(docs: DataFrame) -> DataFrame:
     (columns that hold maps don't count).
     """
     values = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind]
-    rows = keep(docs.select(F.struct(*docs.columns).alias("row"), "text", "source", F.xxhash64(*values).alias("_key"),
+    rows = keep(docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(*values).alias("_key"),
                             F.monotonically_increasing_id().alias("_row")), "mixed-rows")
-    spans, _ = draw_spans(keep(with_words(rows).select("_row", "_key", "source", "size"), "document-words"),
-                          ["_key"])
+    words = with_words(rows.select("_row", "_key", "row.source", "row.text")).drop("text")
+    spans, _ = draw_spans(keep(words, "document-words"), ["_key"])
     parts = (spans.select("_row", F.col("size").alias("_size"), "from", "words",
                           F.explode("passes").alias("_pass"))
              .groupBy("_row", "_pass", "_size")
              .agg(F.sum("words").alias("_words"),
                   F.sort_array(F.collect_list(F.struct("from", "words"))).alias("_spans")))
-    pieces = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    text = F.col("row.text")
+    pieces = F.regexp_extract_all(text, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform(F.col("_spans"), lambda s: F.slice(
         F.col("_pieces"), (s["from"] + 1).cast("int"), s["words"].cast("int")))), "")
     whole = F.col("_words") == F.col("_size")
-    return (rows.join(parts, "_row")
+    return (rows.select("_row", "row").join(parts, "_row")
             .withColumn("_pieces", F.when(~whole, pieces))
-            .withColumn("row", F.col("row").withField("text", F.when(whole, F.col("text")).otherwise(cut)))
+            .withColumn("row", F.col("row").withField("text", F.when(whole, text).otherwise(cut)))
             .select("row.*"))
