@@ -32,11 +32,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Ids may be null or repeated, so rows are told apart by a stored number. Texts
     that are null or have no words are like no other, so all of them stay.
     """
-    rows = keep(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text",
-                            F.monotonically_increasing_id().alias("_row")), "numbered-documents")
-    groups = near_duplicates.near_duplicates(rows.drop("row"), "_row").select("_row", "component_id")
+    rows = keep(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("_row")),
+                "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select("_row", "row.text"), "_row").select("_row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    firsts = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+    firsts = (rows.select("_row", "row.doc_id").join(groups, "_row").groupBy("component_id")
               .agg(F.min_by("_row", order).alias("_row")).select("_row"))
     return rows.join(firsts, "_row", "left_semi").select("row.*")
 
