@@ -17,20 +17,28 @@ from tidemark.operators import watchlist as wl
 from tidemark.plans import jobs
 from tidemark.plans.common import load, write_and_read, write_table
 from tidemark.plans.ledger import evaluation
-from tidemark.plans.market import checkpointed_bars, universe
+from tidemark.plans.market import checkpointed_bars, saved_or_built_universe, universe
 from tidemark.plans.refresh import levelled_bars
 from tidemark.session import new_output_dir
 
 
+def _listed(spark: SparkSession, tables: str, saved: str | None) -> DataFrame:
+    """The saved universe, or one built and saved: plans read it several times."""
+    if saved:
+        return saved_or_built_universe(spark, tables, saved)
+    return write_and_read(spark, universe(spark, tables), "universe")
+
+
 def watchlist_state(spark: SparkSession, tables: str) -> DataFrame:
     """Each dashboard session's pinned codes, rebuilt from pin events."""
     return wl.watchlist_state(load(spark, tables, "pin_events"), universe(spark, tables))
 
 
-def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame,
-                       bar_table: DataFrame | None = None) -> DataFrame:
+def watchlist_snapshot(spark: SparkSession, tables: str, predictions: DataFrame, bar_table: DataFrame | None = None,
+                       saved_universe: str | None = None) -> DataFrame:
     """Card data for every pinned security of every session."""
-    return wl.watchlist_snapshot(watchlist_state(spark, tables), universe(spark, tables),
+    u = _listed(spark, tables, saved_universe)
+    return wl.watchlist_snapshot(wl.watchlist_state(load(spark, tables, "pin_events"), u), u,
                                  predictions, load(spark, tables, "industry_weights"),
                                  led.latest_evaluation(evaluation(spark, tables, bar_table)))
 
@@ -43,10 +51,10 @@ def watchlist_performance(spark: SparkSession, tables: str) -> DataFrame:
     return wl.watchlist_performance(pinned, closes)
 
 
-def security_detail(spark: SparkSession, tables: str, predictions: DataFrame,
-                    bar_table: DataFrame | None = None) -> DataFrame:
+def security_detail(spark: SparkSession, tables: str, predictions: DataFrame, bar_table: DataFrame | None = None,
+                    saved_universe: str | None = None) -> DataFrame:
     """Detail view for every security from its best price source."""
-    u = write_and_read(spark, universe(spark, tables), "universe")
+    u = _listed(spark, tables, saved_universe)
     stored = load(spark, tables, "stored_bars")
     # Saved: the choice of source and the indicators both read it.
     latest_run = write_and_read(spark, bar_ops.latest_run_bars(u, load(spark, tables, "bar_downloads")),
@@ -80,9 +88,10 @@ def dashboard_job(spark: SparkSession, tables: str, out: str | None = None,
              else jobs.daily_scan_job(spark, tables, f"{out}/scan"))
     merged = checkpointed_bars(spark, tables)
     ev = evaluation(spark, tables, merged)
-    write_table(security_detail(spark, tables, preds, merged), f"{out}/detail")
+    write_table(universe(spark, tables), f"{out}/universe")
+    write_table(security_detail(spark, tables, preds, merged, f"{out}/universe"), f"{out}/detail")
     write_table(led.accuracy_summary(ev), f"{out}/accuracy")
     write_table(led.ledger_listing(ev), f"{out}/ledger")
     write_table(industry_weight_table(spark, tables), f"{out}/industries")
-    return write_and_read(spark, watchlist_snapshot(spark, tables, preds, merged), "cards",
+    return write_and_read(spark, watchlist_snapshot(spark, tables, preds, merged, f"{out}/universe"), "cards",
                           f"{out}/cards")
