@@ -8,7 +8,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tidemark.llm import language_model, near_duplicates, packing, quality, shingles

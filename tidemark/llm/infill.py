@@ -83,8 +83,10 @@ def fill_in_middle(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     part = lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int"))
     prefix, middle = part(F.lit(0), first), part(first, second)
     suffix = part(second, F.length(text))
-    output = (F.when(F.col("form") == "psm", F.concat(F.lit(PREFIX), prefix, F.lit(SUFFIX), suffix, F.lit(MIDDLE), middle))
-              .when(F.col("form") == "spm", F.concat(F.lit(SUFFIX), suffix, F.lit(PREFIX), prefix, F.lit(MIDDLE), middle))
+    first_part, second_part = F.concat(F.lit(PREFIX), prefix), F.concat(F.lit(SUFFIX), suffix)
+    last_part = F.concat(F.lit(MIDDLE), middle)
+    output = (F.when(F.col("form") == "psm", F.concat(first_part, second_part, last_part))
+              .when(F.col("form") == "spm", F.concat(second_part, first_part, last_part))
               .otherwise(text))
     moved = F.col("form") != "plain"
     return cut.withColumn("form", form).select(
