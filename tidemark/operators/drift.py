@@ -38,7 +38,8 @@ def feature_drift(rows: DataFrame, features: list[str], cutoff: str, bins: int =
         """Twice the number of quantiles at or below the value, less one if it is the last of them."""
         at = F.col(f"_{f}").cast("int")
         own = F.get(F.array(*map(F.lit, cuts[f])), at - 1)
-        return F.struct(F.lit(f).alias("feature"), (2 * at - F.coalesce((F.col(f) == own).cast("int"), F.lit(0))).alias("place"))
+        on_it = F.coalesce((F.col(f) == own).cast("int"), F.lit(0))
+        return F.struct(F.lit(f).alias("feature"), (2 * at - on_it).alias("place"))
 
     month = F.when(~early, F.trunc("date", "month"))
     counted = (binned.select(month.alias("month"), F.explode(F.array(*map(place, features))).alias("x"))

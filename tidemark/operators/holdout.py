@@ -90,7 +90,8 @@ def strategy_confidence(holdout: DataFrame, draws: int = 2000, level: float = 0.
             .select("*", (F.row_number().over(Window.orderBy("date")) - 1).alias("day"),
                     F.count(F.lit(1)).over(every).alias("days")))
     taken = F.pmod(F.xxhash64(F.lit(seed), "draw", "slot"), F.col("days")).cast("int")
-    drawn = (days.select(F.col("day").alias("slot"), "days", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
+    each = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")
+    drawn = (days.select(F.col("day").alias("slot"), "days", each)
              .select("draw", taken.alias("day")).join(F.broadcast(days), "day").groupBy("draw"))
     cells = range(len(STRATEGIES))
     means = drawn.agg(*[F.try_divide(F.sum(f"s{i}"), F.sum(f"n{i}")).alias(f"m{i}") for i in cells])

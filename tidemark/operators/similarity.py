@@ -59,7 +59,8 @@ def similar_securities(returns: DataFrame, k: int = 5, min_days: int = 60, block
               .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "return"))).alias("days")))
     blocks = -(-returns.select("code").distinct().count() // block)
     own = F.pmod(F.xxhash64("code"), F.lit(max(blocks, 1))).cast("int")
-    tiles = (series.select("code", own.alias("block"), F.col("days.day").alias("day"), F.col("days.return").alias("value"))
+    tiles = (series.select("code", own.alias("block"), F.col("days.day").alias("day"),
+                           F.col("days.return").alias("value"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 

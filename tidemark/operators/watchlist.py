@@ -77,12 +77,14 @@ def watchlist_performance(pinned: DataFrame, bars: DataFrame) -> DataFrame:
     """
     pins = pinned.select("session_id", "code", F.col("pinned_at.t").alias("pinned_at"),
                          utc_day(F.col("pinned_at.t")).alias("_day"))
-    closes = bars.where(F.col("close").isNotNull()).select("code", F.col("date").alias("_day"), F.struct("date", "close").alias("_bar"))
+    closes = bars.where(F.col("close").isNotNull()).select(
+        "code", F.col("date").alias("_day"), F.struct("date", "close").alias("_bar"))
     # On one date the day itself comes first, so it does not see its own close.
     before = (Window.partitionBy("code").orderBy("_day", F.col("_bar").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     starts = (pins.select("code", "_day").distinct().unionByName(closes, allowMissingColumns=True)
-              .withColumn("_start", F.last("_bar", ignorenulls=True).over(before)).where(F.col("_bar").isNull()).drop("_bar"))
+              .withColumn("_start", F.last("_bar", ignorenulls=True).over(before))
+              .where(F.col("_bar").isNull()).drop("_bar"))
     latest = closes.groupBy("code").agg(F.max("_bar").alias("_last"))
     return (pins.join(starts, ["code", "_day"], "left").join(latest, "code", "left")
             .select("session_id", "code", "pinned_at", F.col("_start.date").alias("pin_date"),

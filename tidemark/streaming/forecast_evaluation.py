@@ -116,7 +116,8 @@ def events(downloads: DataFrame, log: DataFrame, stored: DataFrame, keep_days: i
     delay = f"{keep_days} days"
     missing = sum((F.col(c).isNull().cast("int") for c in [*bar_ops.PRICE_COLUMNS, "volume"]), F.lit(0))
     prices = [finite_or_null(F.col(c)).alias(c) for c in bar_ops.PRICE_COLUMNS]
-    bars = (downloads.withWatermark("fetched_at", delay).where(F.col("date").isNotNull()).select("ticker", "date", "fetched_at", "run_id", "volume", *prices)
+    bars = (downloads.withWatermark("fetched_at", delay).where(F.col("date").isNotNull())
+            .select("ticker", "date", "fetched_at", "run_id", "volume", *prices)
             .select(code_of_ticker(F.col("ticker")).alias("code"), F.unix_date("date").alias("day"),
                     F.col("fetched_at").alias("seen_at"), F.unix_micros("fetched_at").alias("bar_time"),
                     F.col("run_id").alias("bar_run"), missing.alias("bar_missing"), F.col("close").alias("bar_close")))
