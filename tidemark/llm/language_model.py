@@ -7,7 +7,7 @@ every word has a chance, each model's chances add up to 1, and a text gains
 nothing from rare words that only it and one of the models have seen. Counts come
 from all texts, and the vocabulary grows with them.
 
-Texts are handled in chunks of about a million words, stored as numbers into a
+Texts are handled in chunks of about half a million words, stored as numbers into a
 list of the chunk's words. Its distinct words and pairs are counted before they
 are shuffled, packed by ranges of their hashes, and the counts over all texts come
 back in the same order. So neither model ever stands in one place, texts are never
@@ -31,9 +31,9 @@ from tidemark.llm.tables import keep, keep_by, read
 BYTES = 256
 SPACE = 32
 SLICE_BYTES = 1 << 20
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
 # Words of text for each range of hashes; a range is counted in one task.
-RANGE_WORDS = 1 << 21
+RANGE_WORDS = 1 << 20
 # How many observations a coarser estimate counts for.
 SMOOTHING = 8.0
 KNOWN_FROM = 2
@@ -76,21 +76,16 @@ def count_spellings(chunks: DataFrame) -> DataFrame:
     codes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BYTES ** 3), "int64")
         for chunk in (Chunk(batch, i) for batch in batches for i in range(batch.num_rows)):
             data, word = chunk.words, np.repeat(np.arange(1, len(chunk.hashes)), np.diff(
                 np.flatnonzero(chunk.words == SPACE), prepend=-1))
             many = [np.bincount(t, minlength=len(chunk.hashes)) for t in (chunk.tokens, chunk.tokens[chunk.wanted])]
             for at, codes in enumerate(spelling_codes(data)):
                 own = word[at * SLICE_BYTES:at * SLICE_BYTES + len(codes)]
-                found, at = np.unique(codes, return_inverse=True)
-                for total, counts in zip(totals, many):
-                    total[found] += np.bincount(at, counts[own]).astype("int64")
-        seen = np.flatnonzero(totals.any(axis=0))
-        for at in range(0, len(seen), 100_000):
-            part = seen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (part, *totals[:, part])],
-                                             ["code", "background", "target"])
+                found, place = np.unique(codes, return_inverse=True)
+                totals = [np.bincount(place, counts[own], len(found)).astype("int64") for counts in many]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found.astype("int64"), *totals)],
+                                                 ["code", "background", "target"])
 
     return (chunks.select("lengths", "tokens", "words", "places")
             .mapInArrow(count, "code bigint, background bigint, target bigint")
@@ -260,7 +255,7 @@ class Chunk:
 
 
 def chunked(docs: DataFrame, kept: list[str], text_col: str) -> DataFrame:
-    """Rows of up to about a million words: texts as numbers into a list of distinct words.
+    """Rows of up to about half a million words: texts as numbers into a list of distinct words.
 
     ``docs`` holds the kept columns of those texts, ``bytes`` and ``lengths`` their
     sizes in bytes and tokens, ``words`` each distinct word followed by a space. A
