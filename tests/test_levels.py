@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import bars, levels
 
@@ -57,3 +58,13 @@ def test_unusable_closes_neither_count_nor_break(spark):
     assert found["1111", 1]["close"] == 0 and found["1111", 4]["close"] is None
     assert found["1111", 20]["close"] == pytest.approx(100)
     assert levelled(spark, [], []) == {}
+
+
+def test_closes_stay_spread_however_small_they_are(spark):
+    runs = [row for run in range(1, 41) for row in download(run, 0, 25, 1.0)]
+    closes = levels.source_closes(spark.createDataFrame([], "code string, date string, open double, high double, "
+                                                            "low double, close double, volume bigint"),
+                                  spark.createDataFrame(runs, DOWNLOADS), partitions=16)
+    held = closes.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 1000 and max(r["count"] for r in held) < 300
+    assert levels.partitions_for(1, least=4) == 4 and levels.partitions_for(5_000_001) == 11

@@ -24,23 +24,34 @@ from tidemark.schemas import BAR_COLUMNS
 
 MIN_DATES = 20  # a source with fewer usable closes says too little about adjustments
 
+# Every download carries a year, so closes are many. Their number of partitions is
+# given outright: adaptive execution would join them to about one per core, and a
+# task would hold more the longer downloads go on.
+CLOSES_PER_PARTITION = 500_000
+
 
 def _run() -> Column:
     """Sources in order: stored rows (both null) first, then downloads as fetched."""
     return F.struct("fetched_at", "run_id").alias("run")
 
 
-def source_closes(stored: DataFrame, downloads: DataFrame) -> DataFrame:
+def partitions_for(closes: int, least: int = 1) -> int:
+    """How many partitions keep a task's share of so many closes small."""
+    return max(least, -(-closes // CLOSES_PER_PARTITION))
+
+
+def source_closes(stored: DataFrame, downloads: DataFrame, partitions: int = 1) -> DataFrame:
     """Each source's close per date: code, run, date, close.
 
     A close that is not a finite number above 0 is null. Of several usable closes
-    for one date of a source, the least counts.
+    for one date of a source, the least counts. ``partitions`` comes from
+    ``partitions_for``.
     """
     rows = (stored_candidates(stored).select("code", _run(), "date", "close").unionByName(
         downloads.where(F.col("date").isNotNull()).select(
             code_of_ticker(F.col("ticker")).alias("code"), _run(), "date",
             finite_or_null(F.col("close")).alias("close"))))
-    return (rows.repartition("code", "run").groupBy("code", "run", "date")
+    return (rows.repartition(partitions, "code", "run").groupBy("code", "run", "date")
             .agg(F.min(F.when(F.col("close") > 0, F.col("close"))).alias("close")))
 
 
@@ -56,22 +67,26 @@ def with_next_source(sources: DataFrame) -> DataFrame:
             .select("code", "run", F.coalesce("_next", "_later").alias("next")))
 
 
-def source_levels(closes: DataFrame, min_dates: int = MIN_DATES) -> DataFrame:
+def source_levels(closes: DataFrame, partitions: int = 1, min_dates: int = MIN_DATES) -> DataFrame:
     """What each source's prices must be multiplied by: code, run, level.
 
     The newest source has level 1. Between two neighbours, the median ratio of
     their closes on common dates counts, 1 if they have none. Sources with usable
     closes on fewer than ``min_dates`` dates are skipped, and take the level of
-    the next one that is not.
+    the next one that is not. ``closes`` is read three times, so it should be stored;
+    ``partitions`` is what it was made with.
     """
     sources = closes.groupBy("code", "run").agg(F.count("close").alias("_dates"))
     pairs = with_next_source(sources.where(F.col("_dates") >= min_dates).select("code", "run")).where(
         F.col("next").isNotNull())
-    own = closes.where("close is not null").join(pairs, ["code", "run"])
-    later = closes.where("close is not null").select("code", F.col("run").alias("next"), "date",
-                                                     F.col("close").alias("_later"))
-    steps = (own.join(later, ["code", "next", "date"]).groupBy("code", "run")
-             .agg(F.median(F.col("_later") / F.col("close")).alias("_step")))
+    usable = closes.where("close is not null")
+    same_date = [partitions, "code", "next", "date"]
+    own = usable.repartition(partitions, "code", "run").join(pairs, ["code", "run"]).repartition(*same_date)
+    later = usable.select("code", F.col("run").alias("next"), "date",
+                          F.col("close").alias("_later")).repartition(*same_date)
+    ratios = (own.join(later, ["code", "next", "date"])
+              .select("code", "run", (F.col("_later") / F.col("close")).alias("_ratio")))
+    steps = ratios.repartition(partitions, "code", "run").groupBy("code", "run").agg(F.median("_ratio").alias("_step"))
     steps = (sources.select("code", "run", utc_day(F.col("run.fetched_at")).alias("_day"))
              .join(steps, ["code", "run"], "left").withColumn("_step", F.coalesce("_step", F.lit(1.0))))
     # Backwards in time: this day's steps from the source on, then all later days'.

@@ -74,8 +74,10 @@ def feature_refresh_increment_job(spark: SparkSession, tables: str, since: str =
 def levelled_bars(spark: SparkSession, tables: str) -> DataFrame:
     """First-seen bars with prices on their security's newest level (not written)."""
     stored, downloads = load(spark, tables, "stored_bars"), load(spark, tables, "bar_downloads")
-    return levels.level_prices(bar_ops.merge_first_seen(stored, downloads),
-                               levels.source_levels(levels.source_closes(stored, downloads)))
+    # With fewer than the session's own number, Spark would shuffle again before each join.
+    partitions = levels.partitions_for(downloads.count(), least=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    closes = write_and_read(spark, levels.source_closes(stored, downloads, partitions), "source_closes")
+    return levels.level_prices(bar_ops.merge_first_seen(stored, downloads), levels.source_levels(closes, partitions))
 
 
 def price_level_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
