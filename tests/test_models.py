@@ -103,6 +103,13 @@ def test_walk_forward_trains_on_earlier_years_only(spark, small, scratch):
     assert mdl.PipelineModel.load(f"{scratch}/all/models/{first + 1}/classifier")
 
 
+def test_small_training_tables_take_few_tasks(spark):
+    data = planted(spark).withColumnRenamed("i", "date")
+    dealt = jobs.training_input(data, 600, ["f0", "f1"])
+    assert dealt.rdd.getNumPartitions() == 4 and dealt.count() == 600
+    assert [jobs.training_partitions(n) for n in (0, 85_000, 10_000_000)] == [4, 8, 16]
+
+
 def test_importance_of_a_planted_feature(spark):
     rng = np.random.default_rng(4)
     rows = []
